@@ -1,0 +1,67 @@
+"""Fixtures for all tests. `TEST_DATA_DIR` names the folder that holds the sample tables."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from tallyweir.scaling.frames import GROUP_LIMIT_SETTING
+from tallyweir.session import build_session
+from tests.support import tangled
+from tests.support.data import Dataset, session_settings
+
+
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="which tables of TEST_DATA_DIR to use")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving exposes any result that depends on the session's zone.
+        "spark.sql.session.timeZone": "Australia/Sydney",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample(request):
+    """Realistic tables."""
+    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample"))
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory):
+    """Small tables crowded with ties, nulls, boundary values and damaged text."""
+    return Dataset.write(tmp_path_factory.mktemp("odd"), tangled.tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """Tables without a row."""
+    return Dataset.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data(request):
+    """Each kind of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def tiny_tasks(spark):
+    """Treat a few dozen rows as too many for one task, to take the paths meant for huge groups."""
+    settings = {
+        GROUP_LIMIT_SETTING: "24",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
