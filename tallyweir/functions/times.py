@@ -45,8 +45,7 @@ def day_number(time: str = "posted_at") -> Column:
 
 def epoch_micros(time: str = "posted_at") -> Column:
     """Microseconds since 1970-01-01 00:00 on the same wall clock."""
-    seconds = f"cast({time} - timestamp_ntz'{EPOCH}' as decimal(18,6))"
-    return F.expr(f"bigint({seconds} * 1000000)")
+    return F.expr(f"({time} - timestamp_ntz'{EPOCH}') div INTERVAL 1 MICROSECOND")
 
 
 def month_of(moment: datetime) -> str:

@@ -16,7 +16,9 @@ from tallyweir.operators.exports.outcomes import file_outcomes, read_records
 from tallyweir.operators.recurring import flag_recurring, merchant_month_hits
 from tallyweir.operators.rules import RuleSet
 from tallyweir.operators.transfers.pairing import flag_pairs
-from tallyweir.scaling.workspace import materialise, run_together
+from tallyweir.operators.transfers.partners import PairingRule
+from tallyweir.scaling.frames import values_if_few
+from tallyweir.scaling.workspace import materialise
 from tallyweir.schema import LEDGER
 from tallyweir.settings import Settings
 from tallyweir.sources.export_folder import read_export_folder
@@ -34,45 +36,48 @@ class LoadResult:
 
     outcomes: DataFrame
     new_rows: int
-    transfers: int
     rejected_by_reason: dict[str, int]
+    transfers: int
 
 
 def load_folder(
     spark: SparkSession, raw_folder: str, ledger_folder: str, settings: Settings, now: datetime
 ) -> LoadResult:
-    """Load the exports waiting in `<raw_folder>/<owner id>/<source>/`; see `load_exports`."""
-    files = read_export_folder(spark, raw_folder)
-    return load_exports(files, Ledger(spark, ledger_folder), settings, now)
+    """Run `load_exports` on the files in `<raw_folder>/<owner id>/<source>/`, and sum it up."""
+    ledger = Ledger(spark, ledger_folder)
+    outcomes = load_exports(read_export_folder(spark, raw_folder), ledger, settings, now)
+    return LoadResult(outcomes, *report_outcomes(outcomes), count_transfers(ledger))
 
 
-def load_exports(files: DataFrame, ledger: Ledger, settings: Settings, now: datetime) -> LoadResult:
+def load_exports(files: DataFrame, ledger: Ledger, settings: Settings, now: datetime) -> DataFrame:
     """Add the files' new transactions, then flag transfer pairs and recurring merchants.
 
-    Files that an earlier load archived are skipped, while rejected and empty ones are tried again.
-    New rows and changed flags are stored in one write, and the manifest after it. A rerun after a
-    stop therefore either does the whole load or finds nothing but duplicates.
+    Returns the manifest entry of each file. Files that an earlier load archived are skipped, while
+    rejected and empty ones are tried again. New rows and changed flags are stored in one write,
+    and the manifest after it, so a rerun after a stop either does the whole load or finds nothing
+    but duplicates.
     """
     manifest = Manifest(ledger)
     waiting = manifest.without_archived(files)
     records = materialise(read_records(waiting, settings.profiles))
-    stored = ledger.read()
+    label, is_flagged_already = _label_load(ledger, settings.pairing, now)
+    stored = _of_delivering_owners(ledger.read(), records) if is_flagged_already else ledger.read()
+
     fresh = materialise(new_transactions(identify(records), stored, _DELIVERY_ORDER))
     added = materialise(as_ledger_rows(fresh, settings.rules, time_literal(now), settings.wording))
-    ledger.upsert(_new_and_reflagged(stored, added, settings, now), is_new=F.col("is_new"))
+    ledger.upsert(_new_and_reflagged(stored, added, settings.pairing, now), label, F.col("is_new"))
+    return manifest.record(file_outcomes(records, fresh, waiting.where(~is_export())), now)
+
 
-    outcomes, transfers = run_together(
-        ledger.spark,
-        lambda: manifest.record(file_outcomes(records, fresh, waiting.where(~is_export())), now),
-        lambda: count_transfers(ledger),
-    )
+def report_outcomes(outcomes: DataFrame) -> tuple[int, dict[str, int]]:
+    """Log and return a load's number of new rows, and its number of rejected files by reason."""
     totals = outcomes.groupBy("reason").agg(F.count("*"), F.sum("new_rows")).collect()
-    rejected = {reason: files for reason, files, _ in totals if reason}
     new_rows = sum(rows for _, _, rows in totals)
+    rejected = {reason: files for reason, files, _ in totals if reason}
+    logger.info("Loaded %d new rows", new_rows)
     if rejected:
         logger.warning("Rejected files, listed in the manifest: %s", rejected)
-    logger.info("Loaded %d new rows", new_rows)
-    return LoadResult(outcomes, new_rows, transfers, rejected)
+    return new_rows, rejected
 
 
 def append_staged(staged: DataFrame, ledger: Ledger, rules: RuleSet, now: datetime) -> DataFrame:
@@ -83,10 +88,28 @@ def append_staged(staged: DataFrame, ledger: Ledger, rules: RuleSet, now: dateti
     return added
 
 
+def _label_load(ledger: Ledger, pairing: PairingRule, now: datetime) -> tuple[str, bool]:
+    """A label for this load's write, and whether the ledger's last change was such a load.
+
+    After an earlier load with the same pairing rule, flags can change only for the owners that
+    gain rows. After any other change, all owners must be flagged.
+    """
+    changes = ledger.labels()
+    kind = f"load_{pairing.window_days}_{pairing.tolerance_cents}_"
+    label = f"{kind}{now:%Y%m%d%H%M%S%f}_{len(changes):09d}"
+    return label, bool(changes) and changes[-1].startswith(kind) and changes[-1] < label
+
+
+def _of_delivering_owners(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Skip the other owners' rows, so that a small load stays small in a huge ledger."""
+    owners = values_if_few(records.select("owner_id").distinct())
+    return stored if owners is None else stored.where(F.col("owner_id").isin(owners))
+
+
 def _new_and_reflagged(
-    stored: DataFrame, added: DataFrame, settings: Settings, now: datetime
+    stored: DataFrame, added: DataFrame, pairing: PairingRule, now: datetime
 ) -> DataFrame:
     """Run both flag passes over old and new rows together, and keep what must be written."""
     whole = stored.selectExpr(*LEDGER, "false AS is_new").union(added.selectExpr(*LEDGER, "true"))
-    flagged = flag_recurring(flag_pairs(whole, settings.pairing), merchant_month_hits(whole, now))
+    flagged = flag_recurring(flag_pairs(whole, pairing), merchant_month_hits(whole, now))
     return flagged.where("is_new OR newly_flagged OR newly_recurring")

@@ -31,9 +31,8 @@ class MigrationResult:
 
 
 def pair_transfers(ledger: Ledger, rule: PairingRule = PairingRule()) -> DataFrame:
-    """Flag and store transfer pairs. Returns every row, with `newly_flagged`."""
-    flagged = flag_pairs(ledger.read(), rule)
-    ledger.upsert(flagged.where("newly_flagged"))
+    """Flag the transfer pairs of the whole ledger. Returns the rows that this flagged."""
+    flagged = ledger.upsert(flag_pairs(ledger.read(), rule).where("newly_flagged"))
     count_transfers(ledger)
     return flagged
 

@@ -107,5 +107,5 @@ def _export_csv(table: DataFrame, path: str, months: Sequence[str]) -> DataFrame
 
 def _publish_all(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(Output(spark, f"{folder}/{name}").publish, rows) for name, rows in tables.items()]
+    writes = [partial(Output(spark, f"{folder}/{name}").publish, tables[name]) for name in tables]
     return dict(zip(tables, run_together(spark, *writes)))

@@ -1,12 +1,13 @@
 """Catching up on the weekly load schedule, with the result that running each week would give."""
 
 import logging
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.times import DAY_MICROS, EPOCH, epoch_micros, month_label, time_literal
+from tallyweir.functions.times import DAY_MICROS, EPOCH, epoch_micros, time_literal
 from tallyweir.operators.dedupe import new_transactions
 from tallyweir.operators.enrich import as_ledger_rows, identify
 from tallyweir.operators.rules import RuleSet
@@ -34,8 +35,7 @@ _LABEL = "through_week_"
 
 def run_log(ledger: Ledger) -> KeyedTable:
     """Per run and owner: the rows delivered, added and newly paired."""
-    columns = {**RUN_LOG, "month": "string"}
-    return KeyedTable(ledger.spark, f"{ledger.folder}/run_log", columns, ["run_at", "owner_id"])
+    return KeyedTable(ledger.spark, f"{ledger.folder}/run_log", RUN_LOG, ["run_at", "owner_id"])
 
 
 def catch_up(
@@ -54,30 +54,35 @@ def catch_up(
     after a stop, work continues with the first run that was not written.
     """
     rows = identify(staged).withColumn("step", _first_run_from("arrived_at"))
-    done = [int(label.removeprefix(_LABEL)) for label in ledger.labels() if label.startswith(_LABEL)]
-    last_due = (until - _RUN_ZERO) // timedelta(weeks=1)
-    steps = sorted(row.step for row in rows.select("step").distinct().collect())
-    pending = [step for step in steps if step <= last_due and not (done and step <= max(done))]
+    pending = _pending_steps(rows, ledger, until)
     for start in range(0, len(pending), runs_per_write):
-        first, last = pending[start], pending[start : start + runs_per_write][-1]
-        _do_runs(rows.where(F.col("step").between(first, last)), first, last, ledger, rules, pairing)
-        logger.info("Finished the runs through %s", _RUN_ZERO + timedelta(weeks=last))
-    return run_log(ledger).read().select(*RUN_LOG)
+        _do_runs(pending[start : start + runs_per_write], rows, ledger, rules, pairing)
+    return run_log(ledger).read()
+
+
+def _pending_steps(rows: DataFrame, ledger: Ledger, until: datetime) -> list[int]:
+    labels = [label for label in ledger.labels() if label.startswith(_LABEL)]
+    last_done = int(labels[-1].removeprefix(_LABEL)) if labels else -math.inf
+    last_due = (until - _RUN_ZERO) // timedelta(weeks=1)
+    steps = (row.step for row in rows.select("step").distinct().collect())
+    return sorted(step for step in steps if last_done < step <= last_due)
 
 
 def _do_runs(
-    rows: DataFrame, first: int, last: int, ledger: Ledger, rules: RuleSet, pairing: PairingRule
+    steps: list[int], rows: DataFrame, ledger: Ledger, rules: RuleSet, pairing: PairingRule
 ) -> None:
-    stored = ledger.read()
-    fresh = materialise(new_transactions(rows, stored, ["step", "row_id"]))
+    stored, delivered = ledger.read(), rows.where(F.col("step").isin(steps))
+    fresh = materialise(new_transactions(delivered, stored, ["step", "row_id"]))
     added = materialise(as_ledger_rows(fresh, rules, _run_time()))
-    whole = stored.selectExpr(*LEDGER, f"bigint({first}) AS step", "false AS is_new").union(
+    whole = stored.selectExpr(*LEDGER, f"bigint({steps[0]}) AS step", "false AS is_new").union(
         added.selectExpr(*LEDGER, "step", "true")
     )
-    written = materialise(flag_pairs_in_steps(whole, pairing).where("is_new OR flagged_in IS NOT NULL"))
+    paired = flag_pairs_in_steps(whole, pairing)
+    written = materialise(paired.where("is_new OR flagged_in IS NOT NULL"))
     # The log goes first: if the job stops in between, the rerun replaces it with equal rows.
-    run_log(ledger).upsert(_log_entries(rows, written))
-    ledger.upsert(written, f"{_LABEL}{last}", is_new=F.col("is_new"))
+    run_log(ledger).upsert(_log_entries(delivered, written))
+    ledger.upsert(written, f"{_LABEL}{steps[-1]}", is_new=F.col("is_new"))
+    logger.info("Finished the runs through %s", _RUN_ZERO + timedelta(weeks=steps[-1]))
 
 
 def _log_entries(delivered: DataFrame, written: DataFrame) -> DataFrame:
@@ -87,12 +92,9 @@ def _log_entries(delivered: DataFrame, written: DataFrame) -> DataFrame:
         .union(written.where("is_new").selectExpr("step", "owner_id", "'new'"))
         .union(paired.selectExpr("flagged_in", "owner_id", "'paired'"))
     )
-    counts = [f"count_if(event = '{name}') AS {name}_rows" for name in ("delivered", "new", "paired")]
-    return (
-        events.groupBy(_run_time().alias("run_at"), "owner_id")
-        .agg(*map(F.expr, counts))
-        .withColumn("month", month_label("run_at"))
-    )
+    kinds = ("delivered", "new", "paired")
+    counts = [F.expr(f"count_if(event = '{kind}') AS {kind}_rows") for kind in kinds]
+    return events.groupBy(_run_time().alias("run_at"), "owner_id").agg(*counts)
 
 
 def _first_run_from(time: str) -> Column:

@@ -33,7 +33,8 @@ def learn_categories(
     accuracy = predictions.join(verdicts, TXN_KEY).selectExpr(
         "count(*) AS held_out_rows", "avg(int(predicted_category <=> verdict)) AS accuracy"
     )
-    logger.info("Learned categories: %s", Output(spark, f"{folder}/accuracy").publish(accuracy).first())
+    stored = Output(spark, f"{folder}/accuracy").publish(accuracy)
+    logger.info("On %d held-out verdicts the accuracy is %s", *stored.first())
     return predictions
 
 

@@ -14,7 +14,7 @@ from tallyweir.sources.outputs import Output
 from tallyweir.sources.tables import literal_table
 
 MAX_CLASSES = 1_000
-VOCABULARY_SIZE = 50_000
+VOCABULARY_SIZE = 20_000
 
 _EXAMPLES_PER_TASK = 20_000
 _ITERATIONS = 25
@@ -53,7 +53,8 @@ class TokenClassifier:
         regression = LogisticRegression(
             maxIter=_ITERATIONS, regParam=_PENALTY / size, standardization=False
         )
-        return cls(classes, PipelineModel([vectoriser, regression.fit(vectoriser.transform(training))]))
+        fitted = regression.fit(vectoriser.transform(training))
+        return cls(classes, PipelineModel([vectoriser, fitted]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TokenClassifier":

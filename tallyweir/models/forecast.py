@@ -14,7 +14,9 @@ logger = logging.getLogger(__name__)
 HISTORY_MONTHS = 6
 
 
-def forecast_spend(ledger: DataFrame, month: str, history_months: int = HISTORY_MONTHS) -> DataFrame:
+def forecast_spend(
+    ledger: DataFrame, month: str, history_months: int = HISTORY_MONTHS
+) -> DataFrame:
     """Predict a month from earlier ones only, beside the previous and the actual spending.
 
     The forecast is the median over the owner's latest months with any expense. A median keeps the
@@ -25,6 +27,8 @@ def forecast_spend(ledger: DataFrame, month: str, history_months: int = HISTORY_
     spend = F.col("spend")
     past = F.expr(f"if(month_number < {target}, month_number, NULL)")
     active = F.sort_array(F.collect_set(past).over(Window.partitionBy("owner_id")), asc=False)
+    in_basis = F.array_contains("basis", F.col("month_number"))
+    with_zeros = "concat(array_repeat(0D, months - size(seen)), sort_array(seen))"
     series = (
         monthly_spend(ledger)
         .withColumn("basis", F.slice(active, 1, history_months))
@@ -32,12 +36,12 @@ def forecast_spend(ledger: DataFrame, month: str, history_months: int = HISTORY_
         .agg(
             F.count(past).alias("past_months"),
             F.expr("max(size(basis)) AS months"),
-            F.expr("collect_list(double(spend)) FILTER (WHERE array_contains(basis, month_number)) AS seen"),
+            F.collect_list(F.when(in_basis, spend.cast("double"))).alias("seen"),
             sum_where(F.expr(f"month_number = {target - 1}"), spend).alias("previous_spend"),
             sum_where(F.expr(f"month_number = {target}"), spend).alias("actual_spend"),
         )
         .where("past_months > 0")
-        .withColumn("ranked", F.expr("concat(array_repeat(0D, months - size(seen)), sort_array(seen))"))
+        .withColumn("ranked", F.expr(with_zeros))
     )
     median = "(ranked[int((months - 1) / 2)] + ranked[int(months / 2)]) / 2 AS forecast"
     return series.selectExpr(*OWNER_CATEGORY, median, "previous_spend", "actual_spend")

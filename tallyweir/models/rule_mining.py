@@ -69,7 +69,8 @@ def _phrases_of_reviewed_merchants(
         .agg(F.count("*").alias("n"))
     )
     tidy = F.regexp_replace(F.lower("merchant"), r"(?U)\s+", " ")
-    phrases = F.array_union(*(F.regexp_extract_all(tidy, F.lit(kind)) for kind in (_WORD, _TWO_WORDS)))
+    words, word_pairs = (F.regexp_extract_all(tidy, F.lit(kind)) for kind in (_WORD, _TWO_WORDS))
+    phrases = F.array_union(words, word_pairs)
     return rules.categorise_each(merchants).select(
         "merchant",
         "verdict",
@@ -91,11 +92,12 @@ def _score_proposals(evidence: DataFrame) -> DataFrame:
         tallies.where("NOT is_right")
         .join(met, "phrase")
         .where("met.place >= place")
+        .withColumn("agrees", F.expr("met.verdict = verdict"))
         .groupBy(*_PROPOSAL)
         .agg(
             F.expr("sum(met.n) AS won_rows"),
-            F.expr("sum(if(met.verdict = verdict AND NOT met.is_right, met.n, 0)) AS corrected_rows"),
-            F.expr("sum(if(met.verdict != verdict AND met.is_right, met.n, 0)) AS broken_rows"),
-            F.expr("sum(if(met.verdict = verdict, met.n, 0)) / sum(met.n) AS precision"),
+            F.expr("sum(if(agrees AND NOT met.is_right, met.n, 0)) AS corrected_rows"),
+            F.expr("sum(if(NOT agrees AND met.is_right, met.n, 0)) AS broken_rows"),
+            F.expr("sum(if(agrees, met.n, 0)) / sum(met.n) AS precision"),
         )
     )

@@ -47,7 +47,8 @@ def segment_owners(ledger: DataFrame, segments: int = 5) -> Segmentation:
         "segment",
         f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
     )
-    return Segmentation(members, centres.withColumn("centre", F.map_from_arrays(categories, "centre")))
+    named_centre = F.map_from_arrays(categories, "centre")
+    return Segmentation(members, centres.withColumn("centre", named_centre))
 
 
 def _categories(counts: DataFrame) -> list[str]:
@@ -62,9 +63,9 @@ def _assign(profiles: DataFrame, segments: int) -> DataFrame:
     if owners < 2:
         return profiles.withColumn("segment", F.lit(0))
     # The seeded start depends on where each row lies, so that is made to depend on the data alone.
-    arranged = materialise(
-        profiles.repartition(owners // _OWNERS_PER_TASK + 1, "owner_id").sortWithinPartitions("owner_id")
-    ).withColumn("features", array_to_vector("profile"))
+    placed = profiles.repartition(owners // _OWNERS_PER_TASK + 1, "owner_id")
+    arranged = materialise(placed.sortWithinPartitions("owner_id"))
+    arranged = arranged.withColumn("features", array_to_vector("profile"))
     kmeans = KMeans(k=segments, seed=_SEED, maxIter=100, tol=1e-4, predictionCol="segment")
     return kmeans.fit(arranged).transform(arranged)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.predicates import is_transfer
 from tallyweir.functions.text import words_of
+from tallyweir.functions.times import time_literal
 from tallyweir.models.classifier import TokenClassifier, trait
 from tallyweir.models.labels import latest_verdicts
 from tallyweir.operators.periods import before, since
@@ -29,11 +30,10 @@ def learn_transfers(
     """
     spark = ledger.sparkSession
     verdicts = latest_verdicts(reviews, "is_transfer")
-    rows = with_evidence(ledger)
-    examples = before(rows, cutoff).join(verdicts, TXN_KEY)
-    classifier = TokenClassifier.fit(
-        materialise(_with_tokens(examples).selectExpr("tokens", "string(verdict) AS verdict"))
-    )
+    is_needed = F.col("verdict").isNotNull() | (F.col("posted_at") >= time_literal(cutoff))
+    rows = materialise(with_evidence(ledger).join(verdicts, TXN_KEY, "left").where(is_needed))
+    examples = _with_tokens(before(rows, cutoff)).selectExpr("tokens", "string(verdict) AS verdict")
+    classifier = TokenClassifier.fit(materialise(examples))
     classifier.save(spark, folder)
     scores = materialise(score_transfers(since(rows, cutoff), classifier))
     quality = Output(spark, f"{folder}/quality").publish(_quality(scores.join(verdicts, TXN_KEY)))
@@ -42,8 +42,9 @@ def learn_transfers(
 
 
 def with_evidence(ledger: DataFrame) -> DataFrame:
-    """Add `has_partner`: whether the opposite amount is in another account, flagged or not."""
-    legs = as_legs(ledger)
+    """What the model reads of each row, including whether it has a partner, flagged or not."""
+    texts = ("merchant", "description_raw", "category", "account")
+    legs = as_legs(ledger.select(*TXN_KEY, *texts, "posted_at", "amount", "internal_transfer"))
     return mark_partnered(legs, legs, PairingRule())
 
 

@@ -55,4 +55,5 @@ def _typo_links(merchants: DataFrame) -> DataFrame:
     sharing = Window.partitionBy("remainder")
     uncut = F.max(F.expr("if(cut = 0, node, NULL)")).over(sharing.orderBy("cut"))
     first_cut_alike = F.min("node").over(sharing.orderBy("cut").rangeBetween(0, 0))
-    return remainders.select(F.col("node").alias("a"), F.coalesce(uncut, first_cut_alike).alias("b"))
+    partner = F.coalesce(uncut, first_cut_alike)
+    return remainders.select(F.col("node").alias("a"), partner.alias("b"))

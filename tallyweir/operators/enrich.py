@@ -35,10 +35,8 @@ def with_merchant(rows: DataFrame) -> DataFrame:
 
 def text_flags(wording: TransferWording = TransferWording()) -> dict[str, Column]:
     """`internal_transfer` and `is_refund` as a row's own wording and amount suggest them."""
-    return {
-        "internal_transfer": transfer_tier("description_raw", "merchant", "amount", wording).isNotNull(),
-        "is_refund": mentions_refund("description_raw"),
-    }
+    tier = transfer_tier("description_raw", "merchant", "amount", wording)
+    return {"internal_transfer": tier.isNotNull(), "is_refund": mentions_refund("description_raw")}
 
 
 def as_ledger_rows(

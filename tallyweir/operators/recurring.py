@@ -80,7 +80,7 @@ def cadences(ledger: DataFrame) -> DataFrame:
         f"WHEN 3 * count_if(gap BETWEEN {low} AND {high}) >= 2 * count(gap) THEN '{name}'"
         for name, (low, high) in CADENCES.items()
     )
-    median_gap = F.expr("int(percentile_disc(0.5) WITHIN GROUP (ORDER BY gap))")
+    median_gap = F.expr("get(sort_array(collect_list(gap)), int((count(gap) - 1) div 2))")
     return (
         days.withColumn("gap", F.datediff("day", previous_day))
         .groupBy(*OWNER_MERCHANT)
@@ -106,7 +106,8 @@ def price_changes(ledger: DataFrame) -> DataFrame:
         OrderedGroups.of(charges, OWNER_MERCHANT, ["posted_at", "txn_id"])
         .trailing("earlier", new, STEADY_CHARGES)
         .rows.withColumn("old_price", F.array_min("earlier"))
-        .where((F.size("earlier") == STEADY_CHARGES) & (F.array_max("earlier") == old) & (new != old))
+        .where(f"size(earlier) = {STEADY_CHARGES} AND array_max(earlier) = old_price")
+        .where(new != old)
         .select(*TXN_KEY, "merchant", "posted_at", old, new)
         .withColumn("change_ratio", ratio(new - old, old))
     )

@@ -18,9 +18,8 @@ def gross_by_year_month(ledger: DataFrame) -> DataFrame:
             sum_where(F.expr("amount > 0")).alias("inflow"),
             sum_where(F.expr("amount < 0")).alias("outflow"),
         )
-        .selectExpr(
-            "owner_id", "left(month, 4) AS year", "right(month, 2) AS month", "n", "inflow", "outflow"
-        )
+        .withColumns({"year": F.expr("left(month, 4)"), "month": F.expr("right(month, 2)")})
+        .select("owner_id", "year", "month", "n", "inflow", "outflow")
     )
 
 

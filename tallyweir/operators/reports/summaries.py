@@ -61,9 +61,8 @@ def opening_view(summary: DataFrame, current_month: str) -> DataFrame:
     of_owner = Window.partitionBy("owner_id")
     preference = of_owner.orderBy(F.col("month") != current_month, F.desc("month"))
     return (
-        summary.withColumns(
-            {"months_available": F.count("*").over(of_owner), "place": F.row_number().over(preference)}
-        )
+        summary.withColumn("months_available", F.count("*").over(of_owner))
+        .withColumn("place", F.row_number().over(preference))
         .where("place = 1")
         .select("owner_id", "months_available", *summary.drop("owner_id").columns)
     )

@@ -42,8 +42,8 @@ class RuleSet:
             try:
                 compile_pattern(_FLAGS + rule["pattern"])
             except IllegalArgumentException as error:
-                self.malformed[rule["rule_no"]] = problem = str(error).splitlines()[0]
-                logger.warning("Skipping rule %s, %r: %s", rule["rule_no"], rule["pattern"], problem)
+                self.malformed[rule["rule_no"]] = str(error).splitlines()[0]
+                logger.warning("Skipping rule %s: %s", rule["rule_no"], error)
             else:
                 self.usable.append({**rule, "fixed": bool(rule.get("fixed"))})
 
@@ -74,7 +74,8 @@ class RuleSet:
         """As `categorise_each`, but trying the patterns only once per distinct merchant."""
         named = rows.drop(*_VERDICT).withColumn("_name", or_empty("merchant"))
         verdicts = self.categorise_each(named.selectExpr("_name AS merchant").distinct())
-        return look_up(named, verdicts.withColumnRenamed("merchant", "_name"), ["_name"]).drop("_name")
+        by_name = verdicts.withColumnRenamed("merchant", "_name")
+        return look_up(named, by_name, ["_name"]).drop("_name")
 
 
 def recategorised_rows(ledger: DataFrame, rules: RuleSet) -> DataFrame:
@@ -125,10 +126,12 @@ def uncategorised_merchants(ledger: DataFrame, rules: RuleSet, limit: int = 100)
             F.max("posted_at").alias("last_at"),
         )
     )
-    tried = evaluate_once(merchants.withColumn("rule", rules.first_match(F.col("merchant"))), "rule")
+    # The patterns are tried after the aggregation, once per merchant instead of once per row.
+    tried = merchants.withColumn("rule", rules.first_match(F.col("merchant")))
+    uncovered = evaluate_once(tried, "rule").where("rule IS NULL")
     order = [F.desc("spend"), "merchant"]
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
-    return tried.where("rule IS NULL").orderBy(*order).limit(limit).select(position, *merchants.columns)
+    return uncovered.orderBy(*order).limit(limit).select(position, *merchants.columns)
 
 
 def taxonomy_violations(

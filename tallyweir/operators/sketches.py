@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.predicates import category_label, has_merchant, is_expense, is_real
 from tallyweir.operators.periods import with_month
+from tallyweir.scaling.workspace import materialise
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -14,8 +15,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most this fraction of the rows.
 _RANK_ERROR = 0.001
-# Tracking this many merchants keeps each count within 0.03% of all rows.
-_TRACKED_MERCHANTS = 10_000
+# Merchants are sketched in parts, so that no task merges a sketch from every split of the input.
+_PARTS = 512
 
 
 def distinct_activity(ledger: DataFrame) -> DataFrame:
@@ -46,26 +47,31 @@ def distinct_activity(ledger: DataFrame) -> DataFrame:
 def spend_quantiles(ledger: DataFrame) -> DataFrame:
     """Estimated `QUANTILES` of the size of expenses per category and month."""
     estimates = F.percentile_approx(F.abs("amount"), list(QUANTILES.values()), int(1 / _RANK_ERROR))
-    return (
-        with_month(ledger.where(is_expense()))
-        .groupBy(category_label(), "month")
-        .agg(F.count("*").alias("n"), *(estimates[i].alias(name) for i, name in enumerate(QUANTILES)))
-    )
+    quantiles = [estimates[place].alias(name) for place, name in enumerate(QUANTILES)]
+    expenses = with_month(ledger.where(is_expense()))
+    return expenses.groupBy(category_label(), "month").agg(F.count("*").alias("n"), *quantiles)
 
 
 def frequent_merchants(ledger: DataFrame, least_share: float = 0.005) -> DataFrame:
     """The merchants with at least a given share of all real rows, with estimated counts.
 
-    The cut is made a tenth lower, so that the sketch's error cannot hide any of them.
+    Each part of the input gives its most frequent merchants, and their counts are added up. The
+    cut is made a tenth below the share, which is more than sketching and listing can lose.
     """
-    cut = 0.9 * least_share
-    most = math.ceil(1 / cut)
-    tracked = max(_TRACKED_MERCHANTS, 40 * most)
-    return (
+    listed = math.ceil(25 / least_share)
+    top = F.expr(f"approx_top_k(merchant, {listed}, {2 * listed}) AS top")
+    parts = materialise(
         ledger.where(is_real() & has_merchant())
-        .selectExpr(f"approx_top_k(merchant, {most}, {tracked}) AS top", "count(*) AS total_rows")
-        .selectExpr("inline(top) AS (merchant, approx_rows)", "total_rows")
-        .where(F.col("approx_rows") >= F.col("total_rows") * cut)
+        .withColumn("part", F.spark_partition_id() % _PARTS)
+        .groupBy("part")
+        .agg(top, F.count("*").alias("n"))
+    )
+    total_rows = parts.agg(F.sum("n")).first()[0] or 0
+    return (
+        parts.selectExpr("inline(top) AS (merchant, n)")
+        .groupBy("merchant")
+        .agg(F.sum("n").alias("approx_rows"), F.lit(total_rows).cast("bigint").alias("total_rows"))
+        .where(F.col("approx_rows") >= 0.9 * least_share * total_rows)
     )
 
 

@@ -22,7 +22,7 @@ from tallyweir.operators.transfers.partners import (
     nearest_partners,
     partnered,
 )
-from tallyweir.scaling.frames import crowded_groups, group_limit, look_up
+from tallyweir.scaling.frames import group_limit, split_by_group_size
 from tallyweir.scaling.ordered import OrderedGroups
 from tallyweir.scaling.workspace import materialise
 from tallyweir.schema import TXN_KEY
@@ -56,13 +56,11 @@ def match_one_to_one(ledger: DataFrame, rule: PairingRule = PairingRule()) -> Da
 def _accepted_pairs(legs: DataFrame, rule: PairingRule) -> DataFrame:
     accepted = []
     while True:
-        crowded = materialise(crowded_groups(legs, ["owner_id"]))
-        if crowded.isEmpty():
-            accepted.append(_settle_whole_owners(legs, rule))
+        small, large = split_by_group_size(legs, ["owner_id"])
+        accepted.append(_settle_whole_owners(small, rule))
+        if large is None:
             break
-        accepted.append(_settle_whole_owners(look_up(legs, crowded, ["owner_id"], "anti"), rule))
-        legs = look_up(legs, crowded, ["owner_id"], "semi")
-        blocks = materialise(_cut_into_blocks(legs))
+        blocks = materialise(_cut_into_blocks(large))
         pairs = _settle_blocks(blocks, rule, apart="block")
         if pairs.isEmpty():
             # Looking beyond blocks ignores accounts and can stall; true best candidates cannot.
@@ -71,7 +69,7 @@ def _accepted_pairs(legs: DataFrame, rule: PairingRule) -> DataFrame:
             break
         accepted.append(pairs)
         used = pairs.selectExpr("owner_id", "explode(array(out_txn_id, in_txn_id)) AS txn_id")
-        legs = partnered(materialise(legs.join(used, TXN_KEY, "anti")), rule)
+        legs = partnered(materialise(large.join(used, TXN_KEY, "left_anti")), rule)
     return reduce(DataFrame.unionByName, accepted)
 
 
@@ -101,11 +99,12 @@ def _settle_blocks(blocks: DataFrame, rule: PairingRule, apart: str) -> DataFram
         abs(leg.cents + partner.cents) AS gap,
         if(leg.cents < 0, leg.txn_id, partner.txn_id) AS out_txn_id,
         if(leg.cents < 0, partner.txn_id, leg.txn_id) AS in_txn_id)"""
+    rival = f"struct({rank} AS rank, leg.account != partner.account AS fits)"
     outside = (
         nearest_partners(blocks, blocks, rule, apart)
         .where("(leg.cents < 0) != (partner.cents < 0)")
         .groupBy("owner_id", "leg.txn_id")
-        .agg(F.expr(f"min(struct({rank} AS rank, leg.account != partner.account AS fits)) AS outside"))
+        .agg(F.expr(f"min({rival}) AS outside"))
     )
     votes = _votes(blocks.join(outside, TXN_KEY, "left"), rule)
     agreed = votes.groupBy(*_PAIR).agg(F.sum("votes").alias("votes")).where("votes = 2")

@@ -56,7 +56,7 @@ def join_facing(
     """Join rows whose spots face each other, giving the right one as the struct `other`.
 
     This is an equi-join on bands of amounts and days; a left row probes at most four of them.
-    Accounts are not compared. Both sides must be aggregates, not single transactions.
+    Accounts are not compared. The right side must be spots or cells, not single transactions.
     """
     slack, window = rule.tolerance_cents, rule.window_days
     amounts, days = 4 * slack + 1, 4 * window + 1
@@ -146,15 +146,14 @@ def nearest_partners(
 def partner_pairs(legs: DataFrame, among: DataFrame, rule: PairingRule) -> DataFrame:
     """Every leg with each of its partners in `among`, as the structs `leg` and `partner`.
 
-    Only for results that are the pairs themselves. Cells are matched first, so no row meets a row
-    that is not its partner, and large cells are sharded so that their pairs spread over tasks.
+    Only for results that are the pairs themselves. Legs are matched with cells first, so no row
+    meets a row that is not its partner. Large cells are sharded to spread their pairs over tasks.
     """
     shards = among.groupBy(*CELL).agg(F.expr(f"int(ceil(count(*) / {_SHARD_ROWS})) AS shards"))
-    facing = join_facing(legs.select(*CELL).distinct(), shards, rule)
-    links = materialise(facing.where("account != other.account"))
-    asks = look_up(legs.selectExpr(*CELL, "struct(*) AS leg"), links, CELL, "inner").selectExpr(
-        "other.*", "leg", "explode(sequence(0, other.shards - 1)) AS shard"
-    )
+    facing = join_facing(legs.selectExpr(*CELL, "struct(*) AS leg"), shards, rule)
+    links = materialise(facing.where("account != other.account").select("leg", "other"))
+    every_shard = F.expr("explode(sequence(0, shards - 1))")
+    asks = links.select("other.*", "leg").withColumn("shard", every_shard)
     offers = look_up(
         among.selectExpr(*CELL, "txn_id", "struct(*) AS partner"),
         links.select("other.*").distinct(),

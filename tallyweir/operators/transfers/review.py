@@ -76,7 +76,8 @@ def closest_pairs(ledger: DataFrame, limit: int = 10) -> DataFrame:
         .groupBy("owner_id", "leg.txn_id")
         .agg(F.min("elapsed").alias("elapsed"))
     )
-    leading = inflows.join(top_rows(closest, ["owner_id"], ["elapsed", "txn_id"], limit), TXN_KEY, "semi")
+    best = top_rows(closest, ["owner_id"], ["elapsed", "txn_id"], limit)
+    leading = inflows.join(best, TXN_KEY, "left_semi")
     others = outflows.selectExpr("owner_id", "-cents AS cents", "struct(*) AS other")
     pairs = (
         look_up(others, leading, ["owner_id", "cents"], "inner")

@@ -22,7 +22,8 @@ def first_run_report(spark: SparkSession, data_dir: str, now: datetime = LOAD_TI
     """From raw exports and no ledger to monthly spending by category, also published as CSV."""
     tables = Tables(spark, data_dir)
     ledger = Ledger(spark, scratch_folder(spark, "ledger"))
-    load.load_exports(tables.export_files(), ledger, Settings.from_tables(tables), now)
+    outcomes = load.load_exports(tables.export_files(), ledger, Settings.from_tables(tables), now)
+    load.report_outcomes(outcomes)
     totals = materialise(category_sums(ledger.read()))
     MonthlyOutput(spark, scratch_folder(spark, "totals")).publish(totals, ["owner_id", "total"])
     return totals
@@ -34,10 +35,9 @@ def ingest_file_outcomes(
     """The manifest of one load: what became of each file, and how many rows it added."""
     tables = Tables(spark, data_dir)
     settings = Settings(tables.profiles(), RuleSet(spark))
-    result = load.load_exports(tables.export_files(), working_ledger(spark, data_dir), settings, now)
-    return result.outcomes.select(
-        "file_id", "owner_id", "status", "valid_rows", "new_rows", "archived_as"
-    )
+    ledger = working_ledger(spark, data_dir)
+    outcomes = load.load_exports(tables.export_files(), ledger, settings, now)
+    return outcomes.select("file_id", "owner_id", "status", "valid_rows", "new_rows", "archived_as")
 
 
 def weekly_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,10 @@ def transfer_pair_flag(
     spark: SparkSession, data_dir: str, rule: PairingRule = PairingRule()
 ) -> DataFrame:
     """Every row's transfer flag after opposite amounts have been paired in the stored ledger."""
-    flagged = pair_transfers(working_ledger(spark, data_dir), rule)
-    return flagged.select(*TXN_KEY, "internal_transfer", "newly_flagged")
+    ledger = working_ledger(spark, data_dir)
+    paired = pair_transfers(ledger, rule).selectExpr(*TXN_KEY, "true AS newly_flagged")
+    flags = ledger.read().select(*TXN_KEY, "internal_transfer")
+    return flags.join(paired, TXN_KEY, "left").fillna({"newly_flagged": False})
 
 
 def transfer_pair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

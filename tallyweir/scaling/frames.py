@@ -8,16 +8,35 @@ from pyspark.sql import functions as F
 GROUP_LIMIT_SETTING = "spark.tallyweir.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
+_MOST_LISTED_VALUES = 10_000
+
 
 def group_limit(spark: SparkSession) -> int:
     """How many rows of one group a single task may take. It never affects results."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def crowded_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The keys of the groups that are too large for one task."""
-    sizes = rows.groupBy(*group).count()
-    return sizes.where(f"count > {group_limit(rows.sparkSession)}").drop("count")
+def values_if_few(rows: DataFrame) -> list | None:
+    """The first column as a list to filter by, or None if there are too many rows for that."""
+    values = [row[0] for row in rows.limit(_MOST_LISTED_VALUES + 1).collect()]
+    return values if len(values) <= _MOST_LISTED_VALUES else None
+
+
+def split_by_group_size(
+    rows: DataFrame, group: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and those of the rest, if there are any.
+
+    Groups are told apart by a hash, so a small one may be counted among the large, but never the
+    other way round. If the large ones are too many to list, all are treated as large.
+    """
+    digest = F.xxhash64(*group)
+    sizes = rows.groupBy(digest).count().where(f"count > {group_limit(rows.sparkSession)}")
+    large = values_if_few(sizes)
+    if large == []:
+        return rows, None
+    is_large = F.lit(True) if large is None else digest.isin(large)
+    return rows.where(~is_large), rows.where(is_large)
 
 
 def top_rows(
@@ -60,6 +79,6 @@ def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores, ahead of heavy text work."""
+    """Spread a scan that would leave most cores idle, ahead of heavy text work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -1,50 +1,58 @@
 """Running values over ordered groups of any size.
 
-A window function gives each group to one task. Where a group is too large for that, the rows are
-range-partitioned by group and order instead, which cuts it into slices of even size. The window
+A window function gives each group to one task. The rows of groups that are too large for that are
+range-partitioned by group and order instead, which cuts them into slices of even size. The window
 then runs within each slice, and a summary of the earlier slices is carried in.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyweir.scaling.frames import crowded_groups
+from tallyweir.scaling.frames import split_by_group_size
 from tallyweir.scaling.workspace import materialise
 
 _START = Window.unboundedPreceding
 
 
+class _RunningValue(NamedTuple):
+    """How to compute a value over a whole group, and how to piece it together from slices."""
+
+    within: Callable[[WindowSpec], Column]
+    # Aggregate: what a slice hands on, as the column `_carry`.
+    summary: Column
+    # What all the earlier slices hand on together, given a window over a group's slices.
+    combine: Callable[[WindowSpec], Column]
+    # A row's value, from what was handed on and its value within its slice.
+    merge: Callable[[Column, Column], Column]
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups with an order. Each method adds one column; `rows` gives the result."""
 
-    _rows: DataFrame
     _group: Sequence[str]
-    _window: WindowSpec
-    _is_sliced: bool
+    _order: Sequence[Column | str]
+    _whole: DataFrame
+    _sliced: DataFrame | None
 
     @classmethod
     def of(
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
     ) -> "OrderedGroups":
-        """Measure the groups, and slice them if any is too large for one task."""
-        if crowded_groups(rows, group).isEmpty():
-            return cls(rows, group, Window.partitionBy(*group).orderBy(*order), False)
-        slices = materialise(
-            rows.repartitionByRange(*group, *order)
-            .sortWithinPartitions(*group, *order)
-            .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-        )
-        slices = slices.repartitionById(slices.rdd.getNumPartitions(), "_slice")
-        return cls(slices, group, Window.partitionBy("_slice", *group).orderBy("_row"), True)
+        """Measure the groups, and slice those that are too large for one task."""
+        small, large = split_by_group_size(rows, group)
+        return cls(group, order, small, None if large is None else _slice(large, [*group, *order]))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._rows.drop("_slice", "_row")
+        if self._sliced is None:
+            return self._whole
+        return self._whole.unionByName(self._sliced.drop("_slice", "_row"))
 
     def numbered(self, name: str) -> "OrderedGroups":
         """Add each row's place in its group, counted from 1."""
@@ -52,67 +60,71 @@ class OrderedGroups:
 
     def running_total(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum of a non-null `value` up to and including each row."""
-        return self._with(name, F.sum(value).over(self._window.rowsBetween(_START, 0)))._carry(
-            name,
+        running = _RunningValue(
+            within=lambda rows: F.sum(value).over(rows.rowsBetween(_START, 0)),
             summary=F.sum(value),
             combine=lambda slices: F.sum("_carry").over(slices.rowsBetween(_START, -1)),
             merge=lambda carry, own: carry + own,
         )
+        return self._add(name, running)
 
     def previous(self, name: str, value: Column) -> "OrderedGroups":
         """Add the `value` of the nearest earlier row where it is not null."""
-        earlier = self._window.rowsBetween(_START, -1)
-        return self._with(name, F.last(value, ignorenulls=True).over(earlier))._carry(
-            name,
+        running = _RunningValue(
+            within=lambda rows: F.last(value, ignorenulls=True).over(rows.rowsBetween(_START, -1)),
             summary=F.max_by(value, F.when(value.isNotNull(), F.col("_row"))),
             combine=lambda slices: F.last("_carry", True).over(slices.rowsBetween(_START, -1)),
             merge=lambda carry, own: F.coalesce(own, carry),
         )
+        return self._add(name, running)
 
     def trailing(self, name: str, value: Column, count: int) -> "OrderedGroups":
-        """Add an array of a non-null `value` from up to `count` direct predecessors, oldest first."""
+        """Add an array of a non-null `value` from up to `count` rows just before, oldest first."""
 
-        def newest(values: Column) -> Column:
-            return F.reverse(F.slice(F.reverse(values), 1, count))
+        def preceding(column: Column | str, window: WindowSpec) -> Column:
+            return F.collect_list(column).over(window.rowsBetween(-count, -1))
 
-        earlier = self._window.rowsBetween(-count, -1)
-        return self._with(name, F.collect_list(value).over(earlier))._carry(
-            name,
+        running = _RunningValue(
+            within=lambda rows: preceding(value, rows),
             summary=F.max_by(F.array_append(name, value), "_row"),
-            combine=lambda slices: F.flatten(
-                F.collect_list("_carry").over(slices.rowsBetween(-count, -1))
-            ),
-            merge=lambda carry, own: newest(F.concat(carry, own)),
+            combine=lambda slices: F.flatten(preceding("_carry", slices)),
+            merge=lambda carry, own: F.reverse(F.slice(F.reverse(F.concat(carry, own)), 1, count)),
+        )
+        return self._add(name, running)
+
+    def _add(self, name: str, running: _RunningValue) -> "OrderedGroups":
+        in_group = Window.partitionBy(*self._group).orderBy(*self._order)
+        return replace(
+            self,
+            _whole=self._whole.withColumn(name, running.within(in_group)),
+            _sliced=None if self._sliced is None else self._add_to_slices(name, running),
         )
 
-    def _with(self, name: str, value: Column) -> "OrderedGroups":
-        return replace(self, _rows=self._rows.withColumn(name, value))
-
-    def _carry(
-        self,
-        name: str,
-        summary: Column,
-        combine: Callable[[WindowSpec], Column],
-        merge: Callable[[Column, Column], Column],
-    ) -> "OrderedGroups":
-        """Extend a column computed within slices to whole groups.
-
-        `summary` aggregates one slice, `combine` folds the summaries of the earlier slices, and
-        `merge` joins the outcome with a row's own value.
-        """
-        if not self._is_sliced:
-            return self
+    def _add_to_slices(self, name: str, running: _RunningValue) -> DataFrame:
+        in_slice = Window.partitionBy("_slice", *self._group).orderBy("_row")
         slices = Window.partitionBy(*self._group).orderBy("_slice")
-        place = F.struct("_slice", *self._group)
+        place = F.struct("_slice", *self._group).alias("_place")
+        rows = self._sliced.withColumn(name, running.within(in_slice))
         carries = (
-            self._rows.groupBy("_slice", *self._group)
-            .agg(summary.alias("_carry"))
-            .withColumns({"_carry": combine(slices), "_nth": F.row_number().over(slices)})
+            rows.groupBy("_slice", *self._group)
+            .agg(running.summary.alias("_carry"))
+            .withColumns({"_carry": running.combine(slices), "_nth": F.row_number().over(slices)})
             .where("_nth > 1")
-            .select(place.alias("_place"), "_carry")
+            .select(place, "_carry")
         )
         # Only the first group of a slice can have begun earlier: at most one row per partition.
-        joined = self._rows.withColumn("_place", place).join(F.broadcast(carries), "_place", "left")
+        joined = rows.select("*", place).join(F.broadcast(carries), "_place", "left")
         carry, own = F.col("_carry"), F.col(name)
-        whole = F.when(carry.isNull(), own).otherwise(merge(carry, own))
-        return replace(self, _rows=joined.withColumn(name, whole).drop("_place", "_carry"))
+        value = F.when(carry.isNull(), own).otherwise(running.merge(carry, own))
+        return joined.withColumn(name, value).drop("_place", "_carry")
+
+
+def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number ranges of rows as `_slice`, and the rows in order as `_row`.
+
+    The ranges come from a sample, so they are materialised for every reader to see the same ones.
+    """
+    numbers = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    slices = materialise(ranged.withColumns(numbers))
+    return slices.repartitionById(slices.rdd.getNumPartitions(), "_slice")

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
     A session on a single machine may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = _new_temporary_folder()
-    if context.getCheckpointDir() is None:
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

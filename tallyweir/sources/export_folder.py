@@ -11,13 +11,17 @@ from tallyweir.functions.times import EPOCH, time_literal
 from tallyweir.sources.folders import Folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark sizes splits as if no file were below 4 MB, while most exports have a few kilobytes.
+_SPLITS_PER_TASK = 16
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?/"
 
 
 def read_export_folder(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Every file of every owner as a row of `schema.EXPORT_FILES`, with arrival times in UTC."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(raw_folder)
-    return _as_export_files(files, raw_folder)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, cores)
+    return _as_export_files(files.coalesce(tasks), raw_folder)
 
 
 def stream_export_folder(

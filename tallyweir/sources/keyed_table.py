@@ -18,30 +18,36 @@ class KeyedTable:
 
     A load changes a few flags in almost every month, so rewriting months would mean rewriting
     everything. Reading applies the replacements with one anti-join, and `compact` folds them in.
-    A table with a `month` column is partitioned by it, and a row's month must never change.
+    A row's values in the `partitions` columns must never change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Schema, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Schema,
+        key: Sequence[str],
+        partitions: Sequence[str] = (),
+    ):
         self.spark = spark
         self._runs = Runs(spark, path)
         self._columns = columns
-        self._partitions = ["month"] if "month" in columns else []
-        self._key = list(dict.fromkeys([*key, *self._partitions]))
+        self._partitions = partitions
+        self._key = list(dict.fromkeys([*key, *partitions]))
 
     def read(self) -> DataFrame:
-        """The current rows, unaffected by later writes. A filter on `month` skips other months."""
+        """The current rows, unaffected by later writes. Filters prune partitions as usual."""
         runs = self._live_runs()
-        rows = self._scan(runs)
-        replacing = set(self._runs.matching("run=*/kind=replaced"))
-        if any(f"{run.path}/kind=replaced" in replacing for run in runs):
-            replacements = rows.where("kind = 'replaced'")
-            untouched = rows.where("kind = 'added'").join(replacements, self._key, "left_anti")
+        rows = self._scan(self._having("added", runs)).where("kind = 'added'")
+        if replacing := self._having("replaced", runs):
+            replacements = self._scan(replacing).where("kind = 'replaced'")
+            untouched = rows.join(replacements, self._key, "left_anti")
             rows = untouched.unionByName(first_rows(replacements, self._key, [F.desc("run")]))
         return rows.select(*self._columns)
 
     def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
-        return [run.label for run in self._runs.finished()]
+        """The labels of all finished changes, oldest first. Compaction is not a change."""
+        return [run.label for run in self._runs.finished() if run.label != _SNAPSHOT]
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """As `upsert`, for rows whose keys the table does not hold yet."""
@@ -58,9 +64,9 @@ class KeyedTable:
         runs = earlier or [self._write(rows, label, F.lit(False) if is_new is None else is_new)]
         return self._scan(runs).select(*self._columns)
 
-    def compact(self, beyond_runs: int = 1) -> None:
-        """Rewrite the table as one snapshot if reading it takes more than so many runs."""
-        if len(self._live_runs()) > beyond_runs:
+    def compact(self, beyond_runs: int = 0) -> None:
+        """Rewrite the table as one snapshot if more than so many runs have replaced rows."""
+        if len(self._having("replaced", self._live_runs())) > beyond_runs:
             self._write(self.read(), _SNAPSHOT, F.lit(True))
 
     def superseded_folders(self) -> list[str]:
@@ -72,13 +78,19 @@ class KeyedTable:
         kind = F.when(is_new, "added").otherwise("replaced").alias("kind")
         folders = ["kind", *self._partitions]
         arranged = rows.select(*self._columns, kind).hint("rebalance", *folders)
-        return self._runs.write(arranged.write.format("parquet").partitionBy(*folders), label)
+        # Sorting by the leading key lets a filter on it skip most of each file.
+        writer = arranged.sortWithinPartitions(*folders, self._key[0]).write.format("parquet")
+        return self._runs.write(writer.partitionBy(*folders), label)
 
     def _live_runs(self) -> list[Run]:
         runs = self._runs.finished()
         start = max((i for i, run in enumerate(runs) if run.label == _SNAPSHOT), default=0)
         return runs[start:]
 
+    def _having(self, kind: str, runs: Sequence[Run]) -> list[Run]:
+        present = set(self._runs.matching(f"run=*/kind={kind}"))
+        return [run for run in runs if f"{run.path}/kind={kind}" in present]
+
     def _scan(self, runs: Sequence[Run]) -> DataFrame:
         columns = {**self._columns, "run": "string", "kind": "string"}
         if not runs:

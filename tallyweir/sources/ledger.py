@@ -14,7 +14,8 @@ class Ledger(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, f"{folder}/transactions", ledger_columns(*LEDGER, "month"), TXN_KEY)
+        columns = ledger_columns(*LEDGER, "month")
+        super().__init__(spark, f"{folder}/transactions", columns, TXN_KEY, partitions=["month"])
         self.folder = folder
 
     def upsert(self, rows: DataFrame, label: str = "", is_new: Column | None = None) -> DataFrame:

@@ -75,8 +75,12 @@ class MonthlyOutput:
     def folders(self) -> dict[str, str]:
         """The folder that holds the current edition of each month."""
         finished = {run.path for run in self._runs.finished()}
-        editions = (path.rpartition("/month=") for path in self._runs.matching("run=*/month=*"))
-        return {month: run + link + month for run, link, month in sorted(editions) if run in finished}
+        current = {}
+        for path in sorted(self._runs.matching("run=*/month=*")):
+            run, _, month = path.rpartition("/month=")
+            if run in finished:
+                current[month] = path
+        return current
 
     def read(self, columns: Schema) -> DataFrame:
         """The current edition of every month. `columns` are those written, `month` included."""

@@ -9,8 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.schema import Schema, ddl
 from tallyweir.sources.keyed_table import KeyedTable
 
-# Tables are compacted once reading them would take more runs than this.
-_RUNS_BETWEEN_COMPACTIONS = 24
+_BATCHES_BETWEEN_COMPACTIONS = 24
+
+# State never expires here, so unless the session says otherwise it is kept on disk, not on heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(spark: SparkSession, folder: str, columns: Schema) -> DataFrame:
@@ -30,6 +37,8 @@ class StreamingJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress: at an interval such as `5 minutes`, or until caught up."""
+        for name, value in _STATE_SETTINGS.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, value))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(feed)
@@ -56,12 +65,18 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def _table(self, name: str, columns: Schema, key: Sequence[str]) -> KeyedTable:
-        table = KeyedTable(self.spark, f"{self.folder}/{name}", columns, key)
+    def _table(
+        self, name: str, columns: Schema, key: Sequence[str], partitions: Sequence[str] = ()
+    ) -> KeyedTable:
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", columns, key, partitions)
         self._tables.append(table)
         return table
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store(batch, f"batch_{batch_id}")
+        label = f"batch_{batch_id}"
+        if any(label in table.labels() for table in self._tables):
+            # A replayed batch is not written again, but Spark saves state only by computing it.
+            batch.write.format("noop").mode("append").save()
+        self.store(batch, label)
         for table in self._tables:
-            table.compact(beyond_runs=_RUNS_BETWEEN_COMPACTIONS)
+            table.compact(beyond_runs=_BATCHES_BETWEEN_COMPACTIONS)

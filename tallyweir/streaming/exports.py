@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.jobs.load import load_exports
+from tallyweir.jobs.load import load_exports, report_outcomes
 from tallyweir.settings import Settings
 from tallyweir.sources.ledger import Ledger
 from tallyweir.streaming.base import StreamingJob
@@ -15,7 +15,8 @@ class ExportWatcher(StreamingJob):
     """Runs a full load, with both flag passes, for each batch of `stream_export_folder`.
 
     The ledger is the state: a replayed batch finds its rows already there. Rejected files stay
-    where they are and are listed by `Manifest.awaiting_retry`; `load_folder` tries them again.
+    where they are and are listed by `Manifest.awaiting_retry`. The stream offers a path only once;
+    `load_folder` retries rejected files and takes those that were replaced under the same name.
     """
 
     def __init__(
@@ -31,7 +32,7 @@ class ExportWatcher(StreamingJob):
         self._clock = clock
 
     def store(self, batch: DataFrame, label: str) -> None:
-        load_exports(batch, self.ledger, self._settings, self._clock())
+        report_outcomes(load_exports(batch, self.ledger, self._settings, self._clock()))
 
     def result(self) -> DataFrame:
         return self.ledger.read()

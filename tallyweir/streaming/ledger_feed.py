@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.money import money_sum
 from tallyweir.functions.predicates import is_expense, is_real
-from tallyweir.operators.periods import months_in, with_month
+from tallyweir.functions.times import label_of_month_number, month_number
+from tallyweir.operators.periods import with_month
 from tallyweir.operators.recurring import OWNER_MERCHANT, RECURRING_MONTH_HITS, recent_rows
 from tallyweir.operators.reports.summaries import FLOWS, dashboard_summary
 from tallyweir.operators.transfers.partners import PairingRule, as_legs, partner_pairs
@@ -64,7 +65,7 @@ class TransferPairs(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, rule: PairingRule = PairingRule()):
         super().__init__(spark, folder)
         self._rule = rule
-        self._legs = self._table("legs", self._LEG, TXN_KEY)
+        self._legs = self._table("legs", self._LEG, TXN_KEY, partitions=["month"])
         self._pairs = self._table("pairs", self._PAIR, ["owner_id", "a_txn_id", "b_txn_id"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -72,10 +73,7 @@ class TransferPairs(StreamingJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         arrived = self._legs.append(batch, label)
-        window = self._rule.window_days
-        dates = arrived.selectExpr("date(posted_at) AS day").distinct()
-        reach = dates.selectExpr(f"explode(sequence(day - {window}, day + {window})) AS posted_at")
-        known = self._legs.read().where(F.col("month").isin(months_in(reach)))
+        known = self._legs.read().where(F.col("month").isin(self._months_in_reach(arrived)))
         ends = "struct(leg.txn_id, leg.amount), struct(partner.txn_id, partner.amount)"
         pairs = partner_pairs(as_legs(arrived), as_legs(known), self._rule).selectExpr(
             "owner_id",
@@ -91,6 +89,12 @@ class TransferPairs(StreamingJob):
     def result(self) -> DataFrame:
         return self._pairs.read()
 
+    def _months_in_reach(self, legs: DataFrame) -> list[str]:
+        window = self._rule.window_days
+        first, last = (month_number(f"date(posted_at) + {days}") for days in (-window, window))
+        reach = legs.select(F.explode(F.sequence(first, last)).alias("number")).distinct()
+        return [row[0] for row in reach.select(label_of_month_number(F.col("number"))).collect()]
+
 
 class RecurringMerchants(StreamingJob):
     """Announces a merchant as recurring for an owner once its second recent month arrives."""
@@ -176,8 +180,9 @@ class BudgetAlerts(StreamingJob):
             .where("spent > budget")
             .join(self._alerts.read(), self._GROUP, "left_anti")
         )
+        expenses = look_up(batch, crossing, self._GROUP, "inner")
         alerts = (
-            OrderedGroups.of(look_up(batch, crossing, self._GROUP, "inner"), self._GROUP, self._ORDER)
+            OrderedGroups.of(expenses, self._GROUP, self._ORDER)
             .running_total("in_batch", F.col("size"))
             .rows.withColumn("spent_then", F.expr("spent_before + in_batch").cast(MONEY_SUM))
             .where("spent_then > budget AND (in_batch = size OR spent_then - size <= budget)")

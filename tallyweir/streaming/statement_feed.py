@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators.enrich import identify, text_flags, with_merchant
-from tallyweir.operators.periods import with_month
 from tallyweir.operators.reports.breakdowns import category_sums
 from tallyweir.operators.rules import RuleSet
 from tallyweir.schema import MONEY_SUM, OWNER_MONTH, TXN_KEY, ledger_columns
@@ -30,16 +29,16 @@ class NewRows(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame):
         super().__init__(spark, folder)
         self._known = ledger.select(*TXN_KEY)
-        self._emitted = self._table("rows", ledger_columns(*self._COLUMNS, "month"), TXN_KEY)
+        self._emitted = self._table("rows", ledger_columns(*self._COLUMNS), TXN_KEY)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return first_arrivals(feed).select(*self._COLUMNS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self._emitted.append(with_month(batch.join(self._known, TXN_KEY, "left_anti")), label)
+        self._emitted.append(batch.join(self._known, TXN_KEY, "left_anti"), label)
 
     def result(self) -> DataFrame:
-        return self._emitted.read().select(*self._COLUMNS)
+        return self._emitted.read()
 
 
 class CategoryTotals(StreamingJob):

@@ -1,4 +1,7 @@
-"""Fixtures for all tests. `TEST_DATA_DIR` names the folder that holds the sample tables."""
+"""Fixtures for all tests.
+
+`TEST_DATA_DIR` names the folder that holds the sample tables, and `TEST_SAMPLE` may pick a size.
+"""
 
 import os
 from pathlib import Path
@@ -11,31 +14,27 @@ from tests.support import tangled
 from tests.support.data import Dataset, session_settings
 
 
-def pytest_addoption(parser):
-    parser.addoption("--sample", default="sf0.01", help="which tables of TEST_DATA_DIR to use")
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def sample(request):
+def sample():
     """Realistic tables."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample"))
+    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SAMPLE", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +60,7 @@ def tiny_tasks(spark):
     """Treat a few dozen rows as too many for one task, to take the paths meant for huge groups."""
     settings = {
         GROUP_LIMIT_SETTING: "24",
+        "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with session_settings(spark, settings):

@@ -98,14 +98,16 @@ def first_copies(rows, *order: str) -> list[dict]:
     firsts = {}
     for row in sorted(rows, key=lambda row: [row[name] for name in order]):
         if row["posted_at"] is not None and row["amount"] is not None:
-            row = row | {"txn_id": fingerprint(row), "description_raw": row["description_raw"] or ""}
+            row = row | {"description_raw": row["description_raw"] or ""}
+            row["txn_id"] = fingerprint(row)
             firsts.setdefault(key(row), row)
     return list(firsts.values())
 
 
 def new_ledger_rows(data, firsts, stored, now: datetime) -> list[dict]:
     known = set(map(key, stored))
-    named = [r | {"merchant": merchant(r["description_raw"])} for r in firsts if key(r) not in known]
+    fresh = [row for row in firsts if key(row) not in known]
+    named = [row | {"merchant": merchant(row["description_raw"])} for row in fresh]
     rest = {"method": "", "reference": "", "recurring": None, "imported_at": now}
     return [row | verdict(data, row["merchant"]) | text_flags(row) | rest for row in named]
 
@@ -122,7 +124,8 @@ def partner_pairs(rows, window_days: int = 3, tolerance_cents: int = 1):
 
 
 def newly_paired(rows, *rule: int) -> set:
-    return {key(a) for a, _ in partner_pairs([r for r in rows if not r["internal_transfer"]], *rule)}
+    unflagged = [row for row in rows if not row["internal_transfer"]]
+    return {key(row) for row, _ in partner_pairs(unflagged, *rule)}
 
 
 def one_to_one(rows, *rule: int) -> list[dict]:

@@ -50,6 +50,7 @@ DESCRIPTIONS = [
 ]
 AMOUNTS = ["0", "0.01", "12.5", "50", "99.99", "100", "100", "100", "100.01", "100.02", "100.5"]
 RARE_AMOUNTS = ["10000", "10000.01", "10000000", "31.99", "32", "64.01", "900000000000.01"]
+BUDGETS = [None, -1, 0, 200]
 CATEGORIES = [
     (None, None),
     (None, "Refunds"),
@@ -171,7 +172,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "legacy_txns": _legacy_rows(random, ledger),
         "txn_reviews": _reviews(random, ledger),
         "category_budgets": [
-            {"owner_id": owner, "category": name, "monthly_amount": random.choice([None, -1, 0, 200])}
+            {"owner_id": owner, "category": name, "monthly_amount": random.choice(BUDGETS)}
             for owner in (1, 2, 99)
             for name in ("Dining", "dining", "Income", "Uncategorised", "A|B", "")
         ],
@@ -313,7 +314,8 @@ def _csv_text(random: Random) -> str:
         return random.choice([quoted, quoted, "Café Müller", random.choice(TEXT_CELLS)])
 
     lines = [",".join(map(cell, header.split(","))) for _ in range(random.randint(0, 12))]
-    lines += random.choice([[], [], lines[:2], ["", "End of statement"], [" "], ['"cut'], ["," * 9]])
+    tails = [[], [], lines[:2], ["", "End of statement"], [" "], ['"cut'], ["," * 9]]
+    lines += random.choice(tails)
     ending = random.choice(["\n", "\r\n", "\r"])
     start = random.choice(["", "", "\ufeff", ending])
     return start + ending.join([header, *lines]) + random.choice(["", ending])

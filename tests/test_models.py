@@ -45,7 +45,8 @@ def reviews_of(spark, verdicts: dict[str, str]):
 @pytest.mark.parametrize("judged", ["category", "is_transfer"])
 def test_the_latest_given_verdict_counts(spark, odd, judged):
     verdicts = rows_of(latest_verdicts(Tables(spark, odd.folder).reviews(), judged))
-    assert sorted((key(row), row["verdict"]) for row in verdicts) == sorted(labels(odd, judged).items())
+    found = sorted((key(row), row["verdict"]) for row in verdicts)
+    assert found == sorted(labels(odd, judged).items())
 
 
 def test_every_newer_row_gets_a_category(spark, data):
@@ -59,7 +60,8 @@ def test_categories_are_accurate_and_ignore_held_out_verdicts(spark, sample, tmp
     tables, truth = Tables(spark, sample.folder), labels(sample, "category")
     ledger, folder = tables.ledger(), f"{tmp_path}/all"
     predictions = rows_of(learn_categories(ledger, tables.reviews(), TRAINING_CUTOFF, folder))
-    right = {key(r): r["predicted_category"] == truth[key(r)] for r in predictions if key(r) in truth}
+    judged = [row for row in predictions if key(row) in truth]
+    right = {key(row): row["predicted_category"] == truth[key(row)] for row in judged}
     assert statistics.mean(right.values()) >= 0.85
     if len(truth) > 7_000:
         unfiled = {key(row) for row in newer_rows(sample) if row["category"] is None}
@@ -79,14 +81,16 @@ def test_categories_are_accurate_and_ignore_held_out_verdicts(spark, sample, tmp
 )
 def test_categories_from_too_few_verdicts(spark, tmp_path, verdicts, expected):
     ledger = frame(spark, [txn("old", "2025-01-01", "-5"), txn("new", "2025-07-01", "-5")])
-    (row,) = learn_categories(ledger, reviews_of(spark, verdicts), TRAINING_CUTOFF, str(tmp_path)).collect()
+    reviews = reviews_of(spark, verdicts)
+    (row,) = learn_categories(ledger, reviews, TRAINING_CUTOFF, str(tmp_path)).collect()
     assert (row.predicted_category, row.confidence) == expected
 
 
 def test_every_newer_row_gets_a_transfer_score(spark, data):
     scores = rows_of(estimates.learned_transfers(spark, data.folder))
     assert sorted(map(key, scores)) == sorted(map(key, newer_rows(data)))
-    assert all(0 <= r["score"] <= 1 and r["predicted_transfer"] == (r["score"] >= 0.5) for r in scores)
+    assert all(0 <= row["score"] <= 1 for row in scores)
+    assert all(row["predicted_transfer"] == (row["score"] >= 0.5) for row in scores)
 
 
 def test_learned_transfers_beat_the_keyword_rule(spark, sample, tmp_path):
@@ -96,7 +100,8 @@ def test_learned_transfers_beat_the_keyword_rule(spark, sample, tmp_path):
         calls = [(bool(row[column]), truth[key(row)]) for row in rows if key(row) in truth]
         return 2 * sum(map(all, calls)) / sum(map(sum, calls))
 
-    scores = rows_of(learn_transfers(tables.ledger(), tables.reviews(), TRAINING_CUTOFF, str(tmp_path)))
+    result = learn_transfers(tables.ledger(), tables.reviews(), TRAINING_CUTOFF, str(tmp_path))
+    scores = rows_of(result)
     model, stored = f1(scores, "predicted_transfer"), f1(newer_rows(sample), "internal_transfer")
     assert model >= max(0.75, stored)
     reported = column_by(Output(spark, f"{tmp_path}/quality").latest(), "method", "f1")
@@ -117,7 +122,8 @@ def test_forecast_is_the_median_of_the_latest_active_months(spark, data):
             "owner_id": owner,
             "category": name,
             "forecast": statistics.median(
-                float(spend[owner, name, month]) for month in sorted({r["month"] for r in rows})[-6:]
+                float(spend[owner, name, month])
+                for month in sorted({row["month"] for row in rows})[-6:]
             ),
             "previous_spend": spend[owner, name, "2025-07"],
             "actual_spend": spend[owner, name, "2025-08"],
@@ -146,14 +152,17 @@ def test_segments_are_tight_around_their_means(spark, data):
     }
 
     def centre(members):
-        return [statistics.fmean(shares) for shares in zip(*(profiles[m["owner_id"]] for m in members))]
+        by_category = zip(*(profiles[member["owner_id"]] for member in members))
+        return [statistics.fmean(shares) for shares in by_category]
 
     result = rows_of(estimates.spending_segments(spark, data.folder))
-    centres = {number: centre(rows) for number, rows in grouped(result, lambda r: r["segment"]).items()}
+    segments = grouped(result, lambda row: row["segment"])
+    centres = {number: centre(members) for number, members in segments.items()}
     assert sorted(row["owner_id"] for row in result) == sorted(profiles)
     assert set(centres) <= set(range(5))
     for row in result:
-        distances = {number: math.dist(profiles[row["owner_id"]], c) for number, c in centres.items()}
+        profile = profiles[row["owner_id"]]
+        distances = {number: math.dist(profile, mean) for number, mean in centres.items()}
         assert row["expense_rows"] == len(of_owner[row["owner_id"]])
         assert row["distance"] == pytest.approx(distances[row["segment"]], abs=1e-9)
         assert row["distance"] <= min(distances.values()) + 1e-3
@@ -175,7 +184,11 @@ def test_owners_who_are_all_alike_share_a_segment(spark, owners):
 
 def test_a_suggested_rule_goes_before_the_rule_that_is_wrong(spark):
     filed = {"ZOOM EATS": "Dining", "ZOOM RIDE": "Travel", "OAK FRUIT BARN": "Food"}
-    rows = [txn(f"{name}{i}", "2025-01-01", "-5", merchant=f"{name} {i}") for name in filed for i in range(3)]
+    rows = [
+        txn(f"{name}{branch}", "2025-01-01", "-5", merchant=f"{name} {branch}")
+        for name in filed
+        for branch in range(3)
+    ]
     reviews = reviews_of(spark, {row["txn_id"]: filed[row["txn_id"][:-1]] for row in rows})
     rules = RuleSet(spark, [{"rule_no": 4, "pattern": "zoom", "category": "Travel"}])
     found = suggest_rules(frame(spark, rows), reviews, rules).collect()
@@ -201,7 +214,8 @@ def test_suggested_rules_help_on_held_out_verdicts(spark, sample):
         rules = sorted(rules, key=lambda rule: (rule["rule_no"], rule["pattern"]))
         wrong = 0
         for row in filter(lambda row: key(row) in truth, newer_rows(sample)):
-            hits = (r for r in rules if re.search(r["pattern"], row["merchant"] or "", re.IGNORECASE))
+            name = row["merchant"] or ""
+            hits = (rule for rule in rules if re.search(rule["pattern"], name, re.IGNORECASE))
             wrong += next(hits, {}).get("category") != truth[key(row)]
         return wrong
 

@@ -138,7 +138,8 @@ def test_weekly_ingest_runs(spark, data):
     for run_at, rows in sorted(grouped(filter(is_valid, data.rows("staged_rows")), run_of).items()):
         added = by_hand.new_ledger_rows(data, by_hand.first_copies(rows, "row_id"), ledger, run_at)
         paired = by_hand.newly_paired(ledger + added)
-        ledger = [r | {"internal_transfer": True} if key(r) in paired else r for r in ledger + added]
+        flag = {"internal_transfer": True}
+        ledger = [row | flag if key(row) in paired else row for row in ledger + added]
         counts = {
             "delivered_rows": Counter(row["owner_id"] for row in rows),
             "new_rows": Counter(row["owner_id"] for row in added),
@@ -234,10 +235,8 @@ def test_merchant_alias_clusters(spark, data):
             cluster += linked
         names = [name for letters in cluster for name in spellings[letters]]
         canonical = min(names, key=lambda name: (-counts[name], name))
-        expected += [
-            {"merchant": name, "n": counts[name], "canonical": canonical, "cluster_size": len(names)}
-            for name in names
-        ]
+        shared = {"canonical": canonical, "cluster_size": len(names)}
+        expected += [shared | {"merchant": name, "n": counts[name]} for name in names]
     assert_same_rows(merchants.merchant_alias_clusters(spark, data.folder), expected)
 
 

@@ -83,7 +83,8 @@ def test_frequent_merchants(spark, data):
     rows = data.sql(f"SELECT merchant FROM {REAL_ROWS} WHERE merchant <> ''")
     counts, total = Counter(row["merchant"] for row in rows), len(rows)
     result = rows_of(estimates.approx_frequent_merchants(spark, data.folder))
-    assert {name for name, n in counts.items() if n >= 0.005 * total} <= {r["merchant"] for r in result}
+    frequent = {name for name, n in counts.items() if n >= 0.005 * total}
+    assert frequent <= {row["merchant"] for row in result}
     for row in result:
         assert row["total_rows"] == total
         assert counts[row["merchant"]] >= 0.004 * total
@@ -92,7 +93,8 @@ def test_frequent_merchants(spark, data):
 
 def test_frequent_merchants_among_many_rare_ones(spark):
     names = "CASE WHEN id % 200 = 0 THEN 'common' WHEN id % 300 = 1 THEN 'less' ELSE string(id) END"
-    found = column_by(sketches.frequent_merchants(many_expenses(spark, names)), "merchant", "approx_rows")
+    result = sketches.frequent_merchants(many_expenses(spark, names))
+    found = column_by(result, "merchant", "approx_rows")
     assert list(found) == ["common"]
     assert abs(found["common"] - 1000) <= 200
 
