@@ -19,32 +19,30 @@ def forecast_spend(
 ) -> DataFrame:
     """Predict a month from earlier ones only, beside the previous and the actual spending.
 
-    The forecast is the median over the owner's latest months with any expense. A median keeps the
-    absolute error low and ignores one-off purchases, and a month without a single expense more
-    likely lacks its statements than shows thrift.
+    The forecast is the median over those of the latest months in which the owner had any expense,
+    or zero if there are none. A median keeps the absolute error low and ignores one-off purchases,
+    and a month without a single expense more likely lacks its statements than shows thrift.
     """
-    target = number_of_month(month)
-    spend = F.col("spend")
-    past = F.expr(f"if(month_number < {target}, month_number, NULL)")
-    active = F.sort_array(F.collect_set(past).over(Window.partitionBy("owner_id")), asc=False)
-    in_basis = F.array_contains("basis", F.col("month_number"))
-    with_zeros = "concat(array_repeat(0D, months - size(seen)), sort_array(seen))"
+    spend, age = F.col("spend"), number_of_month(month) - F.col("month_number")
+    is_recent = age.between(1, history_months)
+    active_months = F.collect_set(F.when(is_recent, age)).over(Window.partitionBy("owner_id"))
     series = (
         monthly_spend(ledger)
-        .withColumn("basis", F.slice(active, 1, history_months))
-        .groupBy(*OWNER_CATEGORY)
+        .withColumn("months", F.size(active_months))
+        .groupBy(*OWNER_CATEGORY, "months")
         .agg(
-            F.count(past).alias("past_months"),
-            F.expr("max(size(basis)) AS months"),
-            F.collect_list(F.when(in_basis, spend.cast("double"))).alias("seen"),
-            sum_where(F.expr(f"month_number = {target - 1}"), spend).alias("previous_spend"),
-            sum_where(F.expr(f"month_number = {target}"), spend).alias("actual_spend"),
+            F.max(age).alias("oldest"),
+            F.sort_array(F.collect_list(F.when(is_recent, spend.cast("double")))).alias("seen"),
+            sum_where(age == 1, spend).alias("previous_spend"),
+            sum_where(age == 0, spend).alias("actual_spend"),
         )
-        .where("past_months > 0")
-        .withColumn("ranked", F.expr(with_zeros))
+        .where("oldest > 0")
+        .withColumn("ranked", F.expr("concat(array_repeat(0D, months - size(seen)), seen)"))
+    )
+    median = "(get(ranked, int((months - 1) / 2)) + get(ranked, int(months / 2))) / 2"
+    return series.selectExpr(
+        *OWNER_CATEGORY, f"coalesce({median}, 0) AS forecast", "previous_spend", "actual_spend"
     )
-    median = "(ranked[int((months - 1) / 2)] + ranked[int(months / 2)]) / 2 AS forecast"
-    return series.selectExpr(*OWNER_CATEGORY, median, "previous_spend", "actual_spend")
 
 
 def report_errors(forecasts: DataFrame) -> dict[str, float]:

@@ -96,8 +96,9 @@ def mark_partnered(legs: DataFrame, among: DataFrame, rule: PairingRule) -> Data
 
 
 def partnered(legs: DataFrame, rule: PairingRule) -> DataFrame:
-    """The legs that have a partner among `legs`, materialised for the finer work that follows."""
-    return materialise(mark_partnered(legs, legs, rule).where("has_partner").drop("has_partner"))
+    """The legs that have a partner among `legs`, stored evenly for the finer work that follows."""
+    kept = mark_partnered(legs, legs, rule).where("has_partner").drop("has_partner")
+    return materialise(kept.hint("rebalance"))
 
 
 def count_partners(legs: DataFrame, among: DataFrame, rule: PairingRule) -> DataFrame:

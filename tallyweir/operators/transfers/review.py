@@ -73,24 +73,22 @@ def closest_pairs(ledger: DataFrame, limit: int = 10) -> DataFrame:
     inflows, outflows = legs.where("cents > 0"), legs.where("cents < 0")
     closest = (
         nearest_partners(inflows, outflows, _EXACT)
-        .groupBy("owner_id", "leg.txn_id")
+        .groupBy("owner_id", "leg.txn_id", "leg.account", "leg.cents", "leg.micros")
         .agg(F.min("elapsed").alias("elapsed"))
     )
-    best = top_rows(closest, ["owner_id"], ["elapsed", "txn_id"], limit)
-    leading = inflows.join(best, TXN_KEY, "left_semi")
-    others = outflows.selectExpr("owner_id", "-cents AS cents", "struct(*) AS other")
+    leading = top_rows(closest, ["owner_id"], ["elapsed", "txn_id"], limit)
+    renamed = [f"{name} AS other_{name}" for name in ("txn_id", "account", "micros")]
+    others = outflows.selectExpr("owner_id", "-cents AS cents", *renamed)
     pairs = (
         look_up(others, leading, ["owner_id", "cents"], "inner")
-        .withColumn("elapsed", F.expr("abs(micros - other.micros)"))
-        .where(f"account != other.account AND {_CLOSE_IN_TIME}")
+        .withColumn("elapsed", F.expr("abs(micros - other_micros)"))
+        .where(f"account != other_account AND {_CLOSE_IN_TIME}")
+        .select(*TXN_KEY, "other_txn_id", "other_account", "elapsed")
     )
-    return top_rows(pairs, ["owner_id"], ["elapsed", "txn_id", "other.txn_id"], limit).selectExpr(
-        "owner_id",
-        "position",
-        *_SHOWN,
-        "other.txn_id AS other_txn_id",
-        "other.account AS other_account",
-        _DAYS_DIFF,
+    return (
+        top_rows(pairs, ["owner_id"], ["elapsed", "txn_id", "other_txn_id"], limit)
+        .join(inflows, TXN_KEY)
+        .selectExpr("owner_id", "position", *_SHOWN, "other_txn_id", "other_account", _DAYS_DIFF)
     )
 
 

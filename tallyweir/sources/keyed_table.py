@@ -70,9 +70,10 @@ class KeyedTable:
             self._write(self.read(), _SNAPSHOT, F.lit(True))
 
     def superseded_folders(self) -> list[str]:
-        """The run folders whose data files a later snapshot has made unnecessary."""
-        live = self._live_runs()
-        return [run.path for run in self._runs.finished() if run not in live]
+        """The data folders that a snapshot has made unnecessary. The runs' markers must stay."""
+        superseded = {run.path for run in set(self._runs.finished()) - set(self._live_runs())}
+        folders = self._runs.matching("run=*/kind=*")
+        return [folder for folder in folders if folder.rpartition("/")[0] in superseded]
 
     def _write(self, rows: DataFrame, label: str, is_new: Column) -> Run:
         kind = F.when(is_new, "added").otherwise("replaced").alias("kind")

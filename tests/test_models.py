@@ -109,7 +109,7 @@ def test_learned_transfers_beat_the_keyword_rule(spark, sample, tmp_path):
     assert_same_rows(estimates.learned_transfers(spark, sample.folder), scores)
 
 
-def test_forecast_is_the_median_of_the_latest_active_months(spark, data):
+def test_forecast_is_the_median_of_the_recent_active_months(spark, data):
     spending = data.sql(
         """SELECT owner_id, coalesce(category, 'Uncategorised') AS category,
                   strftime(posted_at, '%Y-%m') AS month, sum(-amount) AS spend
@@ -117,13 +117,16 @@ def test_forecast_is_the_median_of_the_latest_active_months(spark, data):
     )
     spend = Counter({(r["owner_id"], r["category"], r["month"]): r["spend"] for r in spending})
     history = grouped((r for r in spending if r["month"] < "2025-08"), lambda r: r["owner_id"])
+    recent = {
+        owner: {row["month"] for row in rows if row["month"] >= "2025-02"}
+        for owner, rows in history.items()
+    }
     expected = [
         {
             "owner_id": owner,
             "category": name,
             "forecast": statistics.median(
-                float(spend[owner, name, month])
-                for month in sorted({row["month"] for row in rows})[-6:]
+                [float(spend[owner, name, month]) for month in recent[owner]] or [0.0]
             ),
             "previous_spend": spend[owner, name, "2025-07"],
             "actual_spend": spend[owner, name, "2025-08"],
