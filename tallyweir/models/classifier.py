@@ -10,8 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.functions.literals import literal_table
 from tallyweir.sources.outputs import Output
-from tallyweir.sources.tables import literal_table
 
 MAX_CLASSES = 1_000
 VOCABULARY_SIZE = 20_000

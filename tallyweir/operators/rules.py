@@ -7,12 +7,12 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyweir.functions.literals import literal_rows, literal_table
 from tallyweir.functions.money import money_sum, sum_where
 from tallyweir.functions.predicates import has_merchant, is_expense
 from tallyweir.functions.text import or_empty
 from tallyweir.scaling.frames import evaluate_once, look_up
 from tallyweir.schema import MERCHANT_RULES
-from tallyweir.sources.tables import literal_rows, literal_table
 
 logger = logging.getLogger(__name__)
 

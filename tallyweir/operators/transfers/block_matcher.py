@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
-VOTES = pa.schema(
+_VOTES = pa.schema(
     {
         "owner_id": pa.int64(),
         "out_txn_id": pa.string(),
@@ -18,12 +18,11 @@ VOTES = pa.schema(
 
 
 class _Leg(NamedTuple):
-    micros: int
     txn_id: str
-    owner_id: int
+    account: str
     cents: int
     day: int
-    account: str
+    micros: int
 
 
 class _Rank(NamedTuple):
@@ -33,34 +32,62 @@ class _Rank(NamedTuple):
     in_txn_id: str
 
 
-class _Unmatched:
-    """The legs still free, in time order per owner, amount and account."""
+class _Lane:
+    """The legs of one amount in one direction of time, those of one instant by lowest id.
+
+    A search remembers how far it got past matched legs and past runs of one account, so that
+    neither is walked twice.
+    """
+
+    def __init__(self, legs: list[_Leg], direction: int, matched: set[_Leg]):
+        self._legs = sorted(legs, key=lambda leg: (direction * leg.micros, leg.txn_id))
+        self._times = [direction * leg.micros for leg in self._legs]
+        self._direction = direction
+        self._matched = matched
+        self._past_matched: dict[int, int] = {}
+        self._past_account: dict[int, int] = {}
+
+    def nearest(self, leg: _Leg) -> _Leg | None:
+        """The first unmatched leg in another account, going from the given leg's time."""
+        at, passed = self._unmatched(bisect_left(self._times, self._direction * leg.micros)), []
+        while at < len(self._legs) and self._legs[at].account == leg.account:
+            passed.append(at)
+            at = self._unmatched(self._past_account.get(at, at + 1))
+        self._past_account.update(dict.fromkeys(passed, at))
+        return self._legs[at] if at < len(self._legs) else None
+
+    def _unmatched(self, at: int) -> int:
+        passed = []
+        while at < len(self._legs) and self._legs[at] in self._matched:
+            passed.append(at)
+            at = self._past_matched.get(at, at + 1)
+        self._past_matched.update(dict.fromkeys(passed, at))
+        return at
+
+
+class _Candidates:
+    """Each leg's closest candidates among the legs that are not `matched` yet."""
 
     def __init__(self, legs: list[_Leg], window_days: int, tolerance_cents: int):
+        self.matched: set[_Leg] = set()
         self._window, self._slack = window_days, tolerance_cents
-        self._lanes = defaultdict(lambda: defaultdict(list))
-        for leg in sorted(legs):
-            self._lanes[leg.owner_id, leg.cents][leg.account].append(leg)
-
-    def remove(self, leg: _Leg) -> None:
-        lane = self._lanes[leg.owner_id, leg.cents][leg.account]
-        del lane[bisect_left(lane, leg)]
+        by_amount = defaultdict(list)
+        for leg in legs:
+            by_amount[leg.cents].append(leg)
+        self._lanes = {
+            cents: [_Lane(alike, direction, self.matched) for direction in (1, -1)]
+            for cents, alike in by_amount.items()
+        }
 
-    def options(self, leg: _Leg) -> Iterator[tuple[_Rank, _Leg]]:
-        """A leg's best earlier and best later candidate in every lane that fits it."""
+    def of(self, leg: _Leg) -> Iterator[tuple[_Rank, _Leg]]:
+        """The best earlier and the best later candidate of every fitting amount."""
         for cents in range(-leg.cents - self._slack, -leg.cents + self._slack + 1):
-            for account, lane in self._lanes.get((leg.owner_id, cents), {}).items():
-                if account == leg.account or cents * leg.cents >= 0:
-                    continue
-                later = bisect_left(lane, (leg.micros,))
-                nearest = lane[later : later + 1]
-                if later:
-                    nearest.append(lane[bisect_left(lane, (lane[later - 1].micros,))])
-                for other in nearest:
-                    if abs(other.day - leg.day) <= self._window:
-                        out, into = (leg, other) if leg.cents < 0 else (other, leg)
-                        elapsed, gap = abs(out.micros - into.micros), abs(out.cents + into.cents)
-                        yield _Rank(elapsed, gap, out.txn_id, into.txn_id), other
+            for lane in self._lanes.get(cents, ()) if cents * leg.cents < 0 else ():
+                other = lane.nearest(leg)
+                if other and abs(other.day - leg.day) <= self._window:
+                    out, into = (leg, other) if leg.cents < 0 else (other, leg)
+                    elapsed, gap = abs(out.micros - into.micros), abs(out.cents + into.cents)
+                    yield _Rank(elapsed, gap, out.txn_id, into.txn_id), other
 
 
 def match_block(block: pa.Table, window_days: int, tolerance_cents: int) -> pa.Table:
@@ -70,9 +97,10 @@ def match_block(block: pa.Table, window_days: int, tolerance_cents: int) -> pa.T
     it waits for a later pass, as do the legs that lead to it. It gives the outside pair one vote
     if that `fits`, that is, lies in two accounts.
     """
+    owner = {"owner_id": block["owner_id"][0].as_py()}
     legs = [_Leg(*row) for row in zip(*(block[name].to_pylist() for name in _Leg._fields))]
     outside = dict(zip(legs, block["outside"].to_pylist()))
-    unmatched = _Unmatched(legs, window_days, tolerance_cents)
+    candidates = _Candidates(legs, window_days, tolerance_cents)
     visited: set[_Leg] = set()
     votes = []
     for start in legs:
@@ -80,18 +108,17 @@ def match_block(block: pa.Table, window_days: int, tolerance_cents: int) -> pa.T
         while chain:
             leg = chain[-1]
             visited.add(leg)
-            rank, best = min(unmatched.options(leg), default=(None, None))
+            rank, best = min(candidates.of(leg), default=(None, None))
             rival = outside[leg]
             if rival and (rank is None or _Rank(**rival["rank"]) <= rank):
                 if rival["fits"]:
-                    votes.append({"owner_id": leg.owner_id, **rival["rank"], "votes": 1})
+                    votes.append({**owner, **rival["rank"], "votes": 1})
                 break
             if len(chain) > 1 and best == chain[-2]:
-                votes.append({"owner_id": leg.owner_id, **rank._asdict(), "votes": 2})
-                unmatched.remove(chain.pop())
-                unmatched.remove(chain.pop())
+                votes.append({**owner, **rank._asdict(), "votes": 2})
+                candidates.matched.update((chain.pop(), chain.pop()))
             elif best is None or best in visited:
                 break
             else:
                 chain.append(best)
-    return pa.Table.from_pylist(votes, VOTES)
+    return pa.Table.from_pylist(votes, _VOTES)

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.literals import literal_rows, literal_table
 from tallyweir.functions.money import money_sum
 from tallyweir.functions.predicates import is_real
 from tallyweir.operators.transfers.partners import (
@@ -19,9 +20,8 @@ from tallyweir.operators.transfers.partners import (
     partnered,
 )
 from tallyweir.scaling.frames import look_up
-from tallyweir.scaling.workspace import materialise
+from tallyweir.scaling.workspace import materialise_for_next_pass
 from tallyweir.schema import MONEY
-from tallyweir.sources.tables import literal_rows, literal_table
 
 SWEEP_WINDOWS = (0, 1, 3, 7, 14)
 SWEEP_TOLERANCES = (Decimal("0.00"), Decimal("0.01"), Decimal("0.50"))
@@ -49,8 +49,8 @@ def flag_pairs_in_steps(ledger: DataFrame, rule: PairingRule = PairingRule()) ->
 
     Adds `flagged_in`, the step in which a row is paired, or null. Two partners meet in the later
     of their steps, unless one was flagged before. Starting from "none was", each pass settles at
-    least one more step, and usually all are settled after two or three. The passes touch only
-    cells that have a partner, so the ledger is not read again for every step.
+    least one more step, and often several. The passes touch only cells that have a partner, so
+    the ledger is not read again for every step.
     """
     legs = as_legs(ledger)
     node = [*CELL, "step"]
@@ -59,7 +59,7 @@ def flag_pairs_in_steps(ledger: DataFrame, rule: PairingRule = PairingRule()) ->
     while True:
         spots = cells.groupBy(*SPOT, "step", "flagged_in").agg(*account_range())
         meeting = "if(other.flagged_in < step, NULL, greatest(step, other.step))"
-        revised = materialise(
+        revised = materialise_for_next_pass(
             join_facing(cells, spots, rule)
             .where(_IN_OTHER_ACCOUNT)
             .groupBy(*node, F.col("flagged_in").alias("assumed"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.scaling.frames import group_limit, look_up
-from tallyweir.scaling.workspace import materialise
+from tallyweir.scaling.workspace import materialise, materialise_for_next_pass
 
 
 def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     Returns `node` and `component`, which is the name of one node of the component. Nodes that are
     linked only to themselves are left out.
     """
-    links = materialise(
+    links = materialise_for_next_pass(
         links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     )
     if links.count() <= group_limit(links.sparkSession):

@@ -42,6 +42,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_for_next_pass(rows: DataFrame) -> DataFrame:
+    """As `materialise`, for the rows that a loop carries from one pass to the next.
+
+    A checkpoint keeps its plan's size estimate, which joins raise to a power in every pass until
+    planning is spent on multiplying huge numbers. A written table starts again from its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

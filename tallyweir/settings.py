@@ -6,11 +6,12 @@ from pathlib import Path
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.functions.literals import literal_table
 from tallyweir.functions.text import TransferWording
 from tallyweir.operators.rules import RuleSet
 from tallyweir.operators.transfers.partners import PairingRule
 from tallyweir.schema import SOURCE_PROFILES
-from tallyweir.sources.tables import Tables, literal_table
+from tallyweir.sources.tables import Tables
 
 
 @dataclass(frozen=True)

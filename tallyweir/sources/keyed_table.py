@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.functions.literals import empty_table
 from tallyweir.scaling.frames import first_rows
 from tallyweir.schema import Schema, ddl
 from tallyweir.sources.folders import Run, Runs
-from tallyweir.sources.tables import empty_table
 
 _SNAPSHOT = "snapshot"
 

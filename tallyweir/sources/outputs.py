@@ -4,9 +4,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.functions.literals import empty_table
 from tallyweir.schema import Schema, ddl
 from tallyweir.sources.folders import Folder, Runs
-from tallyweir.sources.tables import empty_table
 
 _WRITE_OPTIONS = {
     "csv": {

@@ -14,6 +14,7 @@ from tallyweir.scaling.ordered import OrderedGroups
 from tallyweir.scaling.workspace import (
     CHECKPOINT_SETTING,
     materialise,
+    materialise_for_next_pass,
     scratch_folder,
     shared_folder,
 )
@@ -97,6 +98,13 @@ def test_components_of_a_chain_a_star_and_pairs(spark, request, in_passes):
         assert {row["node"].split()[0] for row in members} == {name.split()[0]}
 
 
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark):
+    rows = spark.range(10)
+    for _ in range(4):
+        rows = materialise_for_next_pass(rows.join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     named = Path(spark.conf.get(CHECKPOINT_SETTING))
     earlier = set(named.glob("*/rdd-*"))

@@ -2,11 +2,14 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from operator import itemgetter
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tallyweir.operators.transfers import review
+from tallyweir.operators.transfers.block_matcher import match_block
 from tallyweir.operators.transfers.matching import match_one_to_one
 from tallyweir.operators.transfers.pairing import flag_pairs
 from tallyweir.operators.transfers.partners import PairingRule
@@ -74,6 +77,8 @@ def test_a_billion_possible_pairs_are_never_listed(spark):
     assert [(int(row.txn_id), int(row.other_txn_id)) for row in closest] == [(0, 1), (0, 3), (0, 5)]
     clusters = review.clusters(ledger).select("cluster_id", "cluster_size", "cluster_net")
     assert [tuple(row) for row in clusters.distinct().collect()] == [("000000", 64_000, 0)]
+    neighbours = match_one_to_one(ledger).where("int(out_txn_id) = int(in_txn_id) + 1")
+    assert neighbours.count() == 32_000
 
 
 def test_the_pairs_of_large_cells_are_all_listed_once(spark):
@@ -91,6 +96,24 @@ def test_the_audit_needs_the_transfer_flag_but_not_the_refund_flag(spark):
     assert sections == [("transfer",)]
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_one_block_is_matched_as_in_rank_order(seed):
+    rows = [row | {"owner_id": 1} for row in tangled.ledger_rows(Random(seed), 500)]
+    legs = [
+        {name: row[name] for name in ("owner_id", "txn_id", "account")}
+        | {
+            "cents": int(row["amount"] * 100),
+            "day": row["posted_at"].toordinal(),
+            "micros": (row["posted_at"] - NOW) // timedelta(microseconds=1),
+            "outside": None,
+        }
+        for row in rows
+    ]
+    ids, rule = itemgetter("out_txn_id", "in_txn_id"), (seed % 5, seed % 3)
+    votes = match_block(pa.Table.from_pylist(legs), *rule).to_pylist()
+    assert sorted(map(ids, votes)) == sorted(map(ids, by_hand.one_to_one(rows, *rule)))
+
+
 def tangle() -> list[dict]:
     return tangled.ledger_rows(Random(5), 400)
 
