@@ -33,7 +33,8 @@ class Settings:
         """Settings from local YAML files that between them hold `sources` and `rules`.
 
         `sources` maps each folder name to its profile. `rules` is a list, best first, whose
-        entries have `match`, `category`, and optionally `subcategory` and `fixed`.
+        entries have `match`, `category`, and optionally `subcategory` and `fixed`. The optional
+        `transfer_wording` and `pairing` override fields of `TransferWording` and `PairingRule`.
         """
         merged = {}
         for path in paths:
@@ -44,4 +45,9 @@ class Settings:
             {**rule, "rule_no": number, "pattern": rule.get("match")}
             for number, rule in enumerate(merged.get("rules") or [], start=1)
         ]
-        return cls(literal_table(spark, profiles, SOURCE_PROFILES), RuleSet(spark, rules))
+        return cls(
+            literal_table(spark, profiles, SOURCE_PROFILES),
+            RuleSet(spark, rules),
+            TransferWording(**merged.get("transfer_wording", {})),
+            PairingRule(**merged.get("pairing", {})),
+        )

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Sydney",

@@ -103,6 +103,14 @@ def test_idle_owners_are_flagged_after_an_append_or_a_new_rule(spark, raw, ledge
     assert flagged_rows_of_idle_owner() == 4
 
 
+def test_later_settings_files_override_earlier_ones(spark, tmp_path):
+    overrides = tmp_path / "overrides.yaml"
+    overrides.write_text("pairing: {tolerance: 0.29}\ntransfer_wording: {whole_words: [to saver]}")
+    settings = Settings.from_yaml(spark, bank.SETTINGS_FILE, str(overrides))
+    assert (settings.pairing.tolerance_cents, settings.wording.whole_words) == (29, ["to saver"])
+    assert (settings.profiles.count(), len(settings.rules.usable)) == (2, 5)
+
+
 def test_malformed_rules_are_reported_and_skipped(spark, odd, caplog):
     rules = RuleSet.from_table(Tables(spark, odd.folder).rules())
     assert list(rules.malformed) == [6]
