@@ -47,7 +47,9 @@ def distinct_activity(ledger: DataFrame) -> DataFrame:
 def spend_quantiles(ledger: DataFrame) -> DataFrame:
     """Estimated `QUANTILES` of the size of expenses per category and month."""
     estimates = F.percentile_approx(F.abs("amount"), list(QUANTILES.values()), int(1 / _RANK_ERROR))
-    quantiles = [estimates[place].alias(name) for place, name in enumerate(QUANTILES)]
+    # The sketch works in doubles, in which the very largest amounts round up beyond their type.
+    largest = F.max(F.abs("amount"))
+    quantiles = [F.least(estimates[i], largest).alias(name) for i, name in enumerate(QUANTILES)]
     expenses = with_month(ledger.where(is_expense()))
     return expenses.groupBy(category_label(), "month").agg(F.count("*").alias("n"), *quantiles)
 

@@ -10,7 +10,7 @@ from tallyweir.operators.id_filter import build_id_filter, screen
 from tallyweir.plans import estimates
 from tallyweir.plans.sql import sql_for
 from tests.support.by_hand import key
-from tests.support.data import column_by, rows_of
+from tests.support.data import column_by, frame, rows_of, txn
 
 REAL_ROWS = f"""(SELECT * REPLACE (coalesce(category, 'Uncategorised') AS category)
                  FROM ({sql_for("ledger_rows")}) WHERE is_real)"""
@@ -79,6 +79,11 @@ def test_spend_quantiles_of_many_sizes(spark):
         assert abs(float(row[name]) / row.n - quantile) <= 0.005
 
 
+def test_spend_quantiles_of_the_largest_amount(spark):
+    expense = txn("a", "2025-08-01", "-9999999999999999.99")
+    assert sketches.spend_quantiles(frame(spark, [expense])).first().p99 == -expense["amount"]
+
+
 def test_frequent_merchants(spark, data):
     rows = data.sql(f"SELECT merchant FROM {REAL_ROWS} WHERE merchant <> ''")
     counts, total = Counter(row["merchant"] for row in rows), len(rows)
