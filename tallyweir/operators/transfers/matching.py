@@ -24,7 +24,7 @@ from tallyweir.operators.transfers.partners import (
 )
 from tallyweir.scaling.frames import group_limit, split_by_group_size
 from tallyweir.scaling.ordered import OrderedGroups
-from tallyweir.scaling.workspace import materialise, materialise_for_next_pass
+from tallyweir.scaling.workspace import materialise, as_table
 from tallyweir.schema import TXN_KEY
 
 # The matcher travels with its tasks, so executors need not have this package installed.
@@ -69,7 +69,7 @@ def _accepted_pairs(legs: DataFrame, rule: PairingRule) -> DataFrame:
             break
         accepted.append(pairs)
         used = pairs.selectExpr("owner_id", "explode(array(out_txn_id, in_txn_id)) AS txn_id")
-        legs = partnered(materialise_for_next_pass(large.join(used, TXN_KEY, "left_anti")), rule)
+        legs = partnered(as_table(large.join(used, TXN_KEY, "left_anti")), rule)
     return reduce(DataFrame.unionByName, accepted)
 
 

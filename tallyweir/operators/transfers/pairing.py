@@ -20,7 +20,7 @@ from tallyweir.operators.transfers.partners import (
     partnered,
 )
 from tallyweir.scaling.frames import look_up
-from tallyweir.scaling.workspace import materialise_for_next_pass
+from tallyweir.scaling.workspace import as_table
 from tallyweir.schema import MONEY
 
 SWEEP_WINDOWS = (0, 1, 3, 7, 14)
@@ -59,7 +59,7 @@ def flag_pairs_in_steps(ledger: DataFrame, rule: PairingRule = PairingRule()) ->
     while True:
         spots = cells.groupBy(*SPOT, "step", "flagged_in").agg(*account_range())
         meeting = "if(other.flagged_in < step, NULL, greatest(step, other.step))"
-        revised = materialise_for_next_pass(
+        revised = as_table(
             join_facing(cells, spots, rule)
             .where(_IN_OTHER_ACCOUNT)
             .groupBy(*node, F.col("flagged_in").alias("assumed"))

@@ -1,67 +1,76 @@
 """Connected components by repeated contraction.
 
-Each pass merges every node into the neighbour with the lowest pseudo-random priority, which
-shrinks chains and stars alike by a constant factor (Łącki, Mirrokni and Włodarczyk, "Connected
-Components at Scale via Local Contractions", 2018). Once the remaining links are counted to be few,
-one task finishes them.
+Each task contracts the links that it holds, a bounded number at a time, into the node with the
+lowest pseudo-random priority. A node that was given several roots links them in the next pass.
+Chains and stars alike shrink by at least a constant factor per pass (Łącki, Mirrokni and
+Włodarczyk, "Connected Components at Scale via Local Contractions", 2018), until no link is left.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.scaling.frames import group_limit, look_up
-from tallyweir.scaling.workspace import materialise, materialise_for_next_pass
+from tallyweir.scaling.workspace import as_table
 
 
 def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
-    """Label the nodes of undirected links between the strings `a` and `b`.
+    """Label the nodes of undirected links between `a` and `b`, which are strings or integers.
 
     Returns `node` and `component`, which is the name of one node of the component. Nodes that are
     linked only to themselves are left out.
     """
-    links = materialise_for_next_pass(
-        links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    )
-    if links.count() <= group_limit(links.sparkSession):
-        return _label_few(links)
-    leaders = materialise(_leaders(links, seed))
-    for end in ("a", "b"):
-        links = look_up(links, leaders.withColumnRenamed("node", end), [end], "inner")
-        links = links.drop(end).withColumnRenamed("leader", end)
-    labels = connected_components(links, seed + 1).withColumnRenamed("node", "leader")
-    return materialise(
-        look_up(leaders, labels, ["leader"]).selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
-    )
-
+    limit = group_limit(links.sparkSession)
+    stars = _contract_within_tasks(links.where("a != b"), seed, limit)
+    roots = as_table(stars.groupBy("node").agg(F.collect_set("root").alias("roots")))
+    leaders = roots.select("node", F.array_min("roots").alias("leader"))
+    remaining = roots.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
+    remaining = remaining.where("a != b")
+    count = remaining.count()
+    if not count:
+        return leaders.withColumnRenamed("leader", "component")
+    remaining = remaining.distinct().repartition(math.ceil(count / limit))
+    labels = connected_components(remaining, seed + 1).withColumnRenamed("node", "leader")
+    labelled = look_up(leaders, labels, ["leader"])
+    return as_table(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("name"))
-        for end in ("a", "b")
-    ]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("leader"))
 
+def _contract_within_tasks(links: DataFrame, seed: int, limit: int) -> DataFrame:
+    """Each `node` with its `root` among about `limit` links that lie together."""
 
-def _label_few(links: DataFrame) -> DataFrame:
-    def union_find(batches):
-        import pyarrow as pa
-
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
+    def contract(held: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays(held["a"].chunks + held["b"].chunks).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        priorities = np.empty(len(ends.dictionary), np.int64)
+        priorities[codes] = np.concatenate([held["priority_a"], held["priority_b"]])
+        by_priority = np.argsort(priorities)
+        a, b = np.argsort(by_priority)[codes].reshape(2, -1)
+        parents = np.arange(len(by_priority))
+        while (a != b).any():
+            np.minimum.at(parents, np.maximum(a, b), np.minimum(a, b))
+            while (parents != parents[parents]).any():
+                parents = parents[parents]
+            a, b = parents[a], parents[b]
+        nodes = ends.dictionary.take(by_priority)
+        return pa.record_batch({"node": nodes, "root": nodes.take(parents)})
 
+    def contract_in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        if parents:
-            nodes = list(parents)
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
+            for start in range(0, len(batch), limit):
+                held.append(batch.slice(start, limit))
+                if sum(map(len, held)) >= limit:
+                    yield contract(pa.Table.from_batches(held))
+                    held = []
+        if held:
+            yield contract(pa.Table.from_batches(held))
 
-    return links.coalesce(1).mapInArrow(union_find, "node string, component string")
+    priorities = [F.xxhash64(F.lit(seed), end).alias(f"priority_{end}") for end in ("a", "b")]
+    kind = links.schema["a"].dataType.simpleString()
+    return links.select("a", "b", *priorities).mapInArrow(
+        contract_in_portions, f"node {kind}, root {kind}"
+    )

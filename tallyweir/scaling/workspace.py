@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
@@ -42,17 +43,28 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise_for_next_pass(rows: DataFrame) -> DataFrame:
-    """As `materialise`, for the rows that a loop carries from one pass to the next.
+def as_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """As `materialise`, but compressed, readable by column and with a known size.
 
-    A checkpoint keeps its plan's size estimate, which joins raise to a power in every pass until
-    planning is spent on multiplying huge numbers. A written table starts again from its true size.
+    A checkpoint keeps its plan's size estimate, which the joins of a loop raise to a power in
+    every pass. A written table starts again from its true size.
     """
-    folder = scratch_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
+    folder = folder or scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give an `as_table` that writes to a new folder, which is removed when the block ends."""
+    folder = scratch_folder(spark, "temporary")
+    try:
+        yield lambda rows: as_table(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -14,7 +14,7 @@ from tallyweir.scaling.ordered import OrderedGroups
 from tallyweir.scaling.workspace import (
     CHECKPOINT_SETTING,
     materialise,
-    materialise_for_next_pass,
+    as_table,
     scratch_folder,
     shared_folder,
 )
@@ -101,7 +101,7 @@ def test_components_of_a_chain_a_star_and_pairs(spark, request, in_passes):
 def test_size_estimates_do_not_compound_from_pass_to_pass(spark):
     rows = spark.range(10)
     for _ in range(4):
-        rows = materialise_for_next_pass(rows.join(rows, "id").join(rows, "id"))
+        rows = as_table(rows.join(rows, "id").join(rows, "id"))
     assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
 
 
