@@ -31,6 +31,11 @@ class Ragged:
         """Cut `values` into consecutive rows."""
         return cls(values, offsets_of(lengths))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        """Rows that happen to be equally long."""
+        return cls(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
     @classmethod
     def of_bytes(cls, column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> "Ragged":
         """A string or binary column as numbers of one type. Null is empty."""
@@ -93,10 +98,15 @@ class Ragged:
 
     def distinct(self) -> "Ragged":
         """Each row as a sorted set."""
+        return self.tally()[0]
+
+    def tally(self) -> tuple["Ragged", np.ndarray]:
+        """Each row as a sorted set, and how often each of those values occurred in its row."""
         ordered = self.with_values(self.values.copy())
         for row in ordered:
             row.sort()
-        return ordered.select(np.flatnonzero(changes(ordered.values) | self.firsts))
+        starts, counts = groups(changes(ordered.values) | self.firsts)
+        return ordered.select(starts), counts
 
     def runs(self) -> tuple["Ragged", np.ndarray]:
         """The maximal runs of true values: their starts in `values` by row, and their lengths."""

@@ -81,9 +81,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Group documents that are connected by a Jaccard similarity of at least `threshold`.
 
-    Words are split at ASCII white space, with A to Z in lower case. A document's set is its distinct
-    runs of `shingle_words` words, or all its words as one shingle if it has fewer. Every link is
-    confirmed on the two full sets, whose shingles are compared as 64-bit hashes.
+    Words are split at ASCII white space, with A to Z in lower case. A document's set is its
+    distinct runs of `shingle_words` words, or all its words as one shingle if it has fewer. Every
+    link is confirmed on the two full sets, whose shingles are compared as 64-bit hashes.
 
     Returns per document `doc_id`, `n_shingles`, `component_id` (the lowest `doc_id` of its class)
     and `kept` (whether it is that one). A text that is null or has no words is linked with nothing.
@@ -128,11 +128,10 @@ def _signatures(rows: DataFrame, similarity: _Similarity, banding: Banding) -> D
             for multiplier in own:
                 half[:] = mix(half + sets.with_values(sets.values * multiplier).reduce(np.minimum))
         sums = [sets.reduce(np.add), sets.with_values(mix(sets.values)).reduce(np.add)]
-        steps = np.arange(len(sets) + 1)
         columns = [
             sets.lengths,
-            Ragged(np.column_stack(sums).ravel(), 2 * steps).to_binary(),
-            Ragged(halves.T.ravel().view(np.int64), n_halves * steps).to_lists(),
+            Ragged.of_matrix(np.column_stack(sums)).to_binary(),
+            Ragged.of_matrix(halves.view(np.int64).T).to_lists(),
         ]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "set_key", "halves"])
 
@@ -165,7 +164,8 @@ def _bucket_stars(shared: DataFrame) -> DataFrame:
         .withColumn("right", F.explode("right"))
         .select(F.xxhash64("left", "right").alias("key"), F.col("doc_id").alias("a"), "centrality")
     )
-    buckets = keys.groupBy("key").agg(F.max_by("a", "centrality").alias("b"), F.count("*").alias("n"))
+    centre = F.max_by("a", "centrality").alias("b")
+    buckets = keys.groupBy("key").agg(centre, F.count("*").alias("n"))
     stars = look_up(keys, buckets.where("n > 1"), ["key"], "inner")
     return stars.select("a", "b").where("a != b").distinct()
 
@@ -225,10 +225,9 @@ def _prefixes(texts: DataFrame, similarity: _Similarity) -> DataFrame:
         sets = similarity.sets(column)
         return sets.with_values(sets.values.view(np.int64)).to_lists()
 
-    sets = texts.select("doc_id", "component", per_text(shingle, "array<long>", "text").alias("set"))
-    shingles = sets.select(
-        "doc_id", "component", F.size("set").cast("long").alias("n"), F.explode_outer("set")
-    ).withColumnRenamed("col", "shingle")
+    shingles = texts.withColumn("own", per_text(shingle, "array<long>", "text")).selectExpr(
+        "doc_id", "component", "bigint(size(own)) AS n", "explode_outer(own) AS shingle"
+    )
     across = (
         shingles.groupBy("shingle")
         .agg(F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("mixed"))

@@ -60,7 +60,7 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """Assemble packed pieces into `sequence_id`, `ids`, and each piece's `doc_ids` and `offsets`."""
+    """Assemble pieces into `sequence_id`, `ids`, and the pieces' `doc_ids` and `offsets`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         pieces.groupBy("sequence_id")

@@ -1,17 +1,30 @@
 """Ready-made corpus queries, `query(spark, data_dir)`, over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.llm.decontamination import contamination
 from tallyweir.llm.near_duplicates import near_duplicate_classes
 from tallyweir.llm.packing import pack_documents
+from tallyweir.llm.quality import QualityModel
 from tallyweir.llm.repeated_passages import remove_repeated_passages
+from tallyweir.llm.revisits import captures_of_pages, deduplicate, resolve_revisits
 from tallyweir.llm.token_store import TokenStore
 from tallyweir.llm.tokens import Vocabulary, ids_crc32
-from tallyweir.scaling.workspace import scratch_folder
+from tallyweir.llm.toxicity import ToxicityTagger, spans_from_document_labels
+from tallyweir.llm.warc_files import read_archives, write_archives
+from tallyweir.scaling.workspace import as_table, scratch_folder
 
 SEQUENCE_TOKENS = 1024
 REPEAT_BYTES = 50
+QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.3
+
+# The documents whose labels a model never sees, so that it can be judged on them.
+QUALITY_HELD_OUT = "crc32(cast(doc_id AS string)) % 3 = 1"
+TOXICITY_HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +43,16 @@ def vocabulary() -> Vocabulary:
     return Vocabulary.named("byte_bpe_50k.json", end_id=2)
 
 
+def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> QualityModel:
+    """A model fitted to the `quality` labels that are not held out."""
+    return QualityModel.fit(documents, _labels(spark, data_dir, "quality", QUALITY_HELD_OUT))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or with other numbers and names."""
+    return contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies: five-word shingles, a similarity of 0.75 or more."""
     return near_duplicate_classes(_documents(spark, data_dir))
@@ -43,6 +66,13 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality."""
+    documents = _documents(spark, data_dir)
+    score = quality_model(spark, documents, data_dir).score()
+    return _predictions(documents, QUALITY_HELD_OUT, score, QUALITY_THRESHOLD)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier ones, with a digest of the bytes that remain."""
     cleaned = remove_repeated_passages(
@@ -64,5 +94,45 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages with each payload stored once, and read back what stands for each page."""
+    folder = scratch_folder(spark, "archives")
+    pages = read_table(spark, data_dir, "pages")
+    write_archives(deduplicate(captures_of_pages(pages, datetime.now(timezone.utc))), folder)
+    headers = read_archives(spark, folder).selectExpr(
+        "capture_id", "record_type", "payload_digest", "bigint(length(payload)) AS payload_bytes"
+    )
+    return resolve_revisits(as_table(headers), "payload_bytes").selectExpr(
+        "capture_id AS page_id",
+        "payload_bytes",
+        "substring_index(payload_digest, ':', -1) AS payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and the `spans` that offend."""
+    documents = _documents(spark, data_dir)
+    labels = _labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
+    tagger = ToxicityTagger.fit(spans_from_document_labels(documents, labels))
+    tagged = documents.withColumn("tags", tagger.tag(span_threshold=TOXICITY_THRESHOLD))
+    score, spans = F.col("tags.score"), F.col("tags.spans")
+    return _predictions(tagged, TOXICITY_HELD_OUT, score, TOXICITY_THRESHOLD, spans)
+
+
+def _labels(spark: SparkSession, data_dir: str, column: str, held_out: str) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(f"NOT ({held_out})")
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(
+    rows: DataFrame, held_out: str, score: Column, threshold: float, *more: Column
+) -> DataFrame:
+    predicted = (score >= threshold).cast("int").alias("predicted")
+    is_held_out = F.expr(held_out).alias("held_out")
+    return rows.select("doc_id", is_held_out, score.alias("score"), predicted, *more)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))

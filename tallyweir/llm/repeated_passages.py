@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already holds, found with suffix arrays.
 
-A *window* is a string of `min_bytes` bytes. One suffix array over a whole corpus fits no machine, so
-the suffixes are divided such that equal windows always meet:
+A *window* is a string of `min_bytes` bytes. One suffix array over a whole corpus fits no machine,
+so the suffixes are divided such that equal windows always meet:
 
 1. Documents are dealt into *blocks*. Each window picks an *anchor*, a substring chosen by its
    content alone. A block reports each of its distinct anchors once.

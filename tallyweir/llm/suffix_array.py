@@ -34,7 +34,7 @@ class SuffixSorter:
         self._ranks = self._rank_sample()
 
     def buckets(self, wanted: np.ndarray, size: int) -> Iterator[np.ndarray]:
-        """The positions marked in `wanted` by the order of their suffixes, about `size` at a time."""
+        """The positions marked in `wanted`, in suffix order and about `size` at a time."""
         count = -(-np.count_nonzero(wanted) // size)
         if not count:
             return
@@ -110,7 +110,8 @@ class SuffixSorter:
     def _rank_gaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Negative where the left suffix comes first, given equal first `PERIOD` bytes."""
         shifts = _SHIFTS[left & (PERIOD - 1), right & (PERIOD - 1)]
-        return self._ranks[_sample_index(left + shifts)] - self._ranks[_sample_index(right + shifts)]
+        ours, theirs = (self._ranks[_sample_index(side + shifts)] for side in (left, right))
+        return ours - theirs
 
     def _splitters_before(self, positions: np.ndarray, splitters: np.ndarray) -> np.ndarray:
         """How many of the sorted splitter suffixes come before each suffix."""
