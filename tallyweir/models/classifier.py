@@ -1,11 +1,12 @@
 """Logistic regression on the words and traits of a transaction."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,6 @@ from pyspark.sql import functions as F
 from tallyweir.functions.literals import literal_table
 from tallyweir.sources.outputs import Output
 
-MAX_CLASSES = 1_000
-VOCABULARY_SIZE = 20_000
-
 _EXAMPLES_PER_TASK = 20_000
 _ITERATIONS = 25
 # The penalty on the summed loss, so that it fades as examples grow.
@@ -37,37 +35,42 @@ class TokenClassifier:
     model: PipelineModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "TokenClassifier":
-        """Learn from materialised rows with `tokens` and `verdict`."""
-        counts = dict(examples.groupBy("verdict").count().limit(MAX_CLASSES + 1).collect())
-        if len(counts) > MAX_CLASSES:
-            raise ValueError(f"The verdicts name more than {MAX_CLASSES} classes")
+    def fit(cls, examples: DataFrame, hash_slots: int = 1 << 22) -> "TokenClassifier":
+        """Learn from materialised rows with `tokens` and `verdict`.
+
+        Every token counts, however rare. Tokens are hashed to `hash_slots`, which bounds the model,
+        and only the slots that occur get weights.
+        """
+        counts = dict(examples.groupBy("verdict").count().collect())
         classes, size = sorted(counts), sum(counts.values())
         if len(classes) < 2:
             return cls(classes, None)
-        vectoriser = CountVectorizerModel.from_vocabulary(
-            _commonest_tokens(examples), inputCol="tokens", outputCol="features", binary=True
+        slots = f"transform(tokens, token -> string(pmod(xxhash64(token), {hash_slots})))"
+        hashing = SQLTransformer(statement=f"SELECT *, {slots} AS slots FROM __THIS__")
+        vectoriser = CountVectorizer(
+            inputCol="slots", outputCol="features", binary=True, vocabSize=hash_slots
         )
-        label = F.array_position(F.lit(classes), F.col("verdict")) - 1.0
-        training = examples.repartition(size // _EXAMPLES_PER_TASK + 1).withColumn("label", label)
         regression = LogisticRegression(
             maxIter=_ITERATIONS, regParam=_PENALTY / size, standardization=False
         )
-        fitted = regression.fit(vectoriser.transform(training))
-        return cls(classes, PipelineModel([vectoriser, fitted]))
+        label = F.array_position(F.lit(classes), F.col("verdict")) - 1.0
+        training = examples.repartition(size // _EXAMPLES_PER_TASK + 1).withColumn("label", label)
+        return cls(classes, Pipeline(stages=[hashing, vectoriser, regression]).fit(training))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TokenClassifier":
-        """Read a classifier that `save` has stored."""
-        classes = Output(spark, f"{folder}/classes").latest().first().names
-        return cls(classes, PipelineModel.load(f"{folder}/model") if len(classes) > 1 else None)
+        """Read the classifier that `save` stored last."""
+        classes, model = Output(spark, f"{folder}/editions").latest().first()
+        return cls(classes, PipelineModel.load(f"{folder}/{model}") if model else None)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the classifier in a folder that does not hold one yet."""
+        """Store the classifier as the folder's next edition, which names its model's files."""
+        edition = {"classes": self.classes, "model": None}
         if self.model:
-            self.model.save(f"{folder}/model")
-        names = literal_table(spark, [{"names": self.classes}], {"names": "array<string>"})
-        Output(spark, f"{folder}/classes").publish(names)
+            edition["model"] = f"models/{uuid.uuid4().hex}"
+            self.model.save(f"{folder}/{edition['model']}")
+        columns = {"classes": "array<string>", "model": "string"}
+        Output(spark, f"{folder}/editions").publish(literal_table(spark, [edition], columns))
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add `probabilities`, an array with one entry for each of `classes`."""
@@ -76,9 +79,3 @@ class TokenClassifier:
             return rows.withColumn("probabilities", certain)
         rounded = F.transform(vector_to_array("probability"), lambda p: F.round(p, _DECIMALS))
         return self.model.transform(rows).select(*rows.columns, rounded.alias("probabilities"))
-
-
-def _commonest_tokens(examples: DataFrame) -> list[str]:
-    counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    commonest = counts.orderBy(F.desc("count"), "token").limit(VOCABULARY_SIZE)
-    return [row.token for row in commonest.collect()]

@@ -1,19 +1,25 @@
-"""Grouping owners whose purchases spread over the categories in a similar way."""
+"""Grouping owners whose purchases spread over the categories in a similar way.
+
+Profiles are sparse: an owner costs as much as the categories they use, however many there are.
+"""
 
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyweir.functions.predicates import category_label, is_expense
-from tallyweir.scaling.workspace import materialise
-
-MAX_CATEGORIES = 5_000
+from tallyweir.scaling.frames import look_up
+from tallyweir.scaling.ordered import OrderedGroups
+from tallyweir.scaling.workspace import materialise, scratch_folder
 
 _OWNERS_PER_TASK = 50_000
 _SEED = 7
+# Sums are taken over decimals, so that their order cannot matter.
+_EXACT = "decimal(38,24)"
 
 
 class Segmentation(NamedTuple):
@@ -25,60 +31,53 @@ class Segmentation(NamedTuple):
 
 def segment_owners(ledger: DataFrame, segments: int = 5) -> Segmentation:
     """Cluster owners with k-means by the share of their expense rows in each category."""
-    counts = materialise(ledger.where(is_expense()).groupBy("owner_id", category_label()).count())
-    categories = F.lit(_categories(counts)).cast("array<string>")
-    rows_by_category = F.map_from_entries(F.collect_list(F.struct("category", "count")))
-    profiles = (
-        counts.groupBy("owner_id")
-        .agg(F.sum("count").alias("expense_rows"), rows_by_category.alias("rows"))
-        .withColumn("categories", categories)
-        .selectExpr(
-            "owner_id",
-            "expense_rows",
-            "transform(categories, name -> coalesce(rows[name], 0) / expense_rows) AS profile",
-        )
+    counts = ledger.where(is_expense()).groupBy("owner_id", category_label()).count()
+    shares = counts.selectExpr("*", "sum(count) OVER (PARTITION BY owner_id) AS expense_rows")
+    shares = materialise(shares.withColumn("share", F.expr("count / expense_rows")))
+    assigned = materialise(_assign(shares, segments))
+    shares = shares.join(assigned, "owner_id")
+    means = materialise(
+        shares.groupBy("segment", "category")
+        .agg(F.sum(F.col("share").cast(_EXACT)).cast("double").alias("total"))
+        .join(assigned.groupBy("segment").agg(F.count("*").alias("owners")), "segment")
+        .withColumn("mean", F.expr("total / owners"))
+        .withColumn("square", F.pow("mean", 2).cast(_EXACT))
     )
-    assigned = _assign(materialise(profiles), segments)
-    centres = materialise(_centres(assigned))
-    squares = "zip_with(profile, centre, (own, mean) -> pow(own - mean, 2))"
-    members = assigned.join(F.broadcast(centres), "segment").selectExpr(
-        "owner_id",
-        "expense_rows",
-        "segment",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
+    # An owner without any expense would lie at this squared distance; each used category alters it.
+    from_origin = means.groupBy("segment").agg(F.sum("square").alias("from_origin"))
+    altered = F.sum(F.expr("pow(share - mean, 2)").cast(_EXACT) - F.col("square")).alias("altered")
+    members = (
+        look_up(shares, means, ["segment", "category"], "inner")
+        .groupBy("owner_id", "expense_rows", "segment")
+        .agg(altered)
+        .join(F.broadcast(from_origin), "segment")
+        .withColumn("distance", F.expr("sqrt(greatest(from_origin + altered, 0))"))
+        .select("owner_id", "expense_rows", "segment", "distance")
     )
-    named_centre = F.map_from_arrays(categories, "centre")
-    return Segmentation(members, centres.withColumn("centre", named_centre))
-
-
-def _categories(counts: DataFrame) -> list[str]:
-    found = counts.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"Profiles can span at most {MAX_CATEGORIES} categories")
-    return sorted(row.category for row in found)
+    centre = F.map_from_entries(F.sort_array(F.collect_list(F.struct("category", "mean"))))
+    return Segmentation(members, means.groupBy("segment", "owners").agg(centre.alias("centre")))
 
 
-def _assign(profiles: DataFrame, segments: int) -> DataFrame:
-    owners = profiles.count()
+def _assign(shares: DataFrame, segments: int) -> DataFrame:
+    owners, size = shares.agg(F.count_distinct("owner_id"), F.count_distinct("category")).first()
     if owners < 2:
-        return profiles.withColumn("segment", F.lit(0))
+        return shares.selectExpr("owner_id", "0 AS segment").distinct()
     # The seeded start depends on where each row lies, so that is made to depend on the data alone.
-    placed = profiles.repartition(owners // _OWNERS_PER_TASK + 1, "owner_id")
+    placed = _profiles(shares, size).repartition(owners // _OWNERS_PER_TASK + 1, "owner_id")
     arranged = materialise(placed.sortWithinPartitions("owner_id"))
-    arranged = arranged.withColumn("features", array_to_vector("profile"))
     kmeans = KMeans(k=segments, seed=_SEED, maxIter=100, tol=1e-4, predictionCol="segment")
-    return kmeans.fit(arranged).transform(arranged)
-
-
-def _centres(assigned: DataFrame) -> DataFrame:
-    """The mean profile of each segment, summed as decimals so that order cannot matter."""
-    return (
-        assigned.selectExpr("segment", "posexplode(profile) AS (place, share)")
-        .groupBy("segment", "place")
-        .agg(
-            F.count("*").alias("owners"),
-            F.expr("double(sum(cast(share AS decimal(20,18)))) / count(*) AS mean"),
-        )
-        .groupBy("segment", "owners")
-        .agg(F.expr("sort_array(collect_list(struct(place, mean))).mean AS centre"))
-    )
+    return kmeans.fit(arranged).transform(arranged).select("owner_id", "segment")
+
+
+def _profiles(shares: DataFrame, size: int) -> DataFrame:
+    """Each owner's shares as the sparse vector `features`, over `size` categories."""
+    names = shares.selectExpr("category", "'all' AS list").distinct()
+    places = OrderedGroups.of(names, ["list"], ["category"]).numbered("place").rows
+    entries = "sort_array(collect_list(struct(int(place - 1) AS place, share))) AS entries"
+    fields = f"0Y AS type, {size} AS size, entries.place AS indices, entries.share AS values"
+    profiles = look_up(shares, places, ["category"]).groupBy("owner_id").agg(F.expr(entries))
+    # No expression builds a sparse vector, but a struct of its fields reads back as one.
+    spark, folder = shares.sparkSession, scratch_folder(shares.sparkSession, "profiles")
+    profiles.selectExpr("owner_id", f"struct({fields}) AS features").write.parquet(folder)
+    columns = StructType().add("owner_id", "long").add("features", VectorUDT())
+    return spark.read.schema(columns).parquet(folder)

@@ -16,7 +16,6 @@ from tallyweir.schema import MERCHANT_RULES
 
 logger = logging.getLogger(__name__)
 
-MAX_RULES = 5_000
 CATEGORY_COLUMNS = ("category", "subcategory", "fixed")
 
 # Ignore case, follow Unicode, and let only a line feed end a line.
@@ -33,8 +32,6 @@ class RuleSet:
 
     def __init__(self, spark: SparkSession, rules: Iterable[Mapping] = ()):
         self.rules = sorted(rules, key=lambda rule: rule["rule_no"])
-        if len(self.rules) > MAX_RULES:
-            raise ValueError(f"A rule set can hold at most {MAX_RULES} rules")
         self.usable: list[Mapping] = []
         self.malformed: dict[int, str] = {}
         compile_pattern = spark._jvm.java.util.regex.Pattern.compile
@@ -49,9 +46,8 @@ class RuleSet:
 
     @classmethod
     def from_table(cls, rules: DataFrame) -> "RuleSet":
-        """Read a table of `schema.MERCHANT_RULES`; one that is too large is refused."""
-        rows = rules.limit(MAX_RULES + 1).collect()
-        return cls(rules.sparkSession, [row.asDict() for row in rows])
+        """Read a table of `schema.MERCHANT_RULES`, which are settings and do not grow with data."""
+        return cls(rules.sparkSession, [row.asDict() for row in rules.collect()])
 
     def first_match(self, merchant: Column) -> Column:
         """The index in `usable` of the winning rule, or null. Later rules are not tried."""

@@ -5,16 +5,18 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.money import cents
 from tallyweir.functions.predicates import category_label, has_merchant, is_expense, is_real
 from tallyweir.operators.periods import with_month
 from tallyweir.scaling.workspace import materialise
+from tallyweir.schema import MONEY
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most this fraction of the rows.
-_RANK_ERROR = 0.001
+# With this many samples per level, a quantile's rank is off by under a thousandth of the rows.
+_QUANTILE_SAMPLES = 4000
 # Merchants are sketched in parts, so that no task merges a sketch from every split of the input.
 _PARTS = 512
 
@@ -45,13 +47,18 @@ def distinct_activity(ledger: DataFrame) -> DataFrame:
 
 
 def spend_quantiles(ledger: DataFrame) -> DataFrame:
-    """Estimated `QUANTILES` of the size of expenses per category and month."""
-    estimates = F.percentile_approx(F.abs("amount"), list(QUANTILES.values()), int(1 / _RANK_ERROR))
-    # The sketch works in doubles, in which the very largest amounts round up beyond their type.
-    largest = F.max(F.abs("amount"))
-    quantiles = [F.least(estimates[i], largest).alias(name) for i, name in enumerate(QUANTILES)]
+    """Estimated `QUANTILES` of the size of expenses per category and month.
+
+    The sketch keeps whole cents, so every estimate is the size of one of the group's expenses.
+    """
+    sketch = F.kll_sketch_agg_bigint(-cents(), _QUANTILE_SAMPLES).alias("sketch")
     expenses = with_month(ledger.where(is_expense()))
-    return expenses.groupBy(category_label(), "month").agg(F.count("*").alias("n"), *quantiles)
+    groups = expenses.groupBy(category_label(), "month").agg(F.count("*").alias("n"), sketch)
+    quantiles = [
+        f"cast(kll_sketch_get_quantile_bigint(sketch, {quantile}D) * 0.01 AS {MONEY}) AS {name}"
+        for name, quantile in QUANTILES.items()
+    ]
+    return groups.selectExpr("category", "month", "n", *quantiles)
 
 
 def frequent_merchants(ledger: DataFrame, least_share: float = 0.005) -> DataFrame:

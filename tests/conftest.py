@@ -33,9 +33,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def sample_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(sample_folder):
     """Realistic tables."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SAMPLE", "sf0.01"))
+    return Dataset(sample_folder / os.environ.get("TEST_SAMPLE", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_sample(sample_folder):
+    """Realistic tables with enough labels to judge a model on its rare cases."""
+    return Dataset(sample_folder / "sf0.1")
 
 
 @pytest.fixture(scope="session")

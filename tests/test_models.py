@@ -63,9 +63,6 @@ def test_categories_are_accurate_and_ignore_held_out_verdicts(spark, sample, tmp
     judged = [row for row in predictions if key(row) in truth]
     right = {key(row): row["predicted_category"] == truth[key(row)] for row in judged}
     assert statistics.mean(right.values()) >= 0.85
-    if len(truth) > 7_000:
-        unfiled = {key(row) for row in newer_rows(sample) if row["category"] is None}
-        assert statistics.mean(right[row] for row in unfiled & right.keys()) >= 0.75
     reported = Output(spark, f"{folder}/accuracy").latest().first()
     assert reported.accuracy == pytest.approx(statistics.mean(right.values()))
 
@@ -76,6 +73,25 @@ def test_categories_are_accurate_and_ignore_held_out_verdicts(spark, sample, tmp
     assert_same_rows(again, predictions)
 
 
+def test_rows_that_no_rule_matches_are_categorised(spark, large_sample):
+    truth = labels(large_sample, "category")
+    unfiled = {key(row) for row in newer_rows(large_sample) if row["category"] is None}
+    judged = unfiled & truth.keys()
+    predictions = rows_of(estimates.learned_categories(spark, large_sample.folder))
+    right = [r["predicted_category"] == truth[key(r)] for r in predictions if key(r) in judged]
+    assert len(right) > 100 and statistics.mean(right) >= 0.75
+
+
+def test_a_rare_token_decides_among_very_many_and_models_can_be_saved_again(spark, tmp_path):
+    common = "transform(sequence(1, 2100), n -> concat('word ', n, ' ', id div 4))"
+    background = spark.range(40).selectExpr(f"{common} AS tokens", "string(id % 2) AS verdict")
+    rare = spark.range(2).selectExpr("array('rare ' || id) AS tokens", "string(id) AS verdict")
+    for examples in (background.limit(2), background.union(rare)):
+        TokenClassifier.fit(examples).save(spark, str(tmp_path))
+    scored = TokenClassifier.load(spark, str(tmp_path)).with_probabilities(rare).collect()
+    assert all(row.probabilities[int(row.verdict)] > 0.55 for row in scored)
+
+
 @pytest.mark.parametrize(
     ("verdicts", "expected"), [({}, (None, None)), ({"old": "Dining"}, ("Dining", 1.0))]
 )

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.operators import sketches
@@ -79,9 +80,11 @@ def test_spend_quantiles_of_many_sizes(spark):
         assert abs(float(row[name]) / row.n - quantile) <= 0.005
 
 
-def test_spend_quantiles_of_the_largest_amount(spark):
-    expense = txn("a", "2025-08-01", "-9999999999999999.99")
-    assert sketches.spend_quantiles(frame(spark, [expense])).first().p99 == -expense["amount"]
+@pytest.mark.parametrize("amount", ["-9999999999999999.99", "-1234567890123456.78"])
+def test_spend_quantiles_of_huge_amounts_are_exact(spark, amount):
+    usual, top = txn("a", "2025-08-01", amount), txn("b", "2025-08-01", "-9999999999999999.99")
+    row = sketches.spend_quantiles(frame(spark, [usual, usual, top])).first()
+    assert (row.p50, row.p99) == (-usual["amount"], -top["amount"])
 
 
 def test_frequent_merchants(spark, data):
