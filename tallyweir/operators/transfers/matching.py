@@ -1,10 +1,11 @@
 """Matching outgoing and incoming legs one to one, the closest first.
 
 Accepting candidates in rank order gives the same result as repeatedly accepting two legs that are
-each other's best candidate, in any order. That can happen in many places at once. Most owners fit
-one task and are settled in a single pass. A larger owner is cut into blocks of bounded size, where
-each leg also learns its best candidate outside its block, so that no block accepts a pair that
-another could overturn. What remains is cut afresh in the next pass.
+each other's best candidate, in any order. That can happen in many places at once. Plain cases, from
+two lone legs to the tallest stacks, are settled by joins (see `stacks`). Only the tangled rest is
+walked through in tasks, where most owners fit one. A larger owner is cut into blocks of bounded
+size, where each leg also learns its best candidate outside its block, so that no block accepts a
+pair that another could overturn. What remains is taken up afresh in the next pass.
 """
 
 from functools import reduce
@@ -22,9 +23,10 @@ from tallyweir.operators.transfers.partners import (
     nearest_partners,
     partnered,
 )
+from tallyweir.operators.transfers.stacks import match_stacks
 from tallyweir.scaling.frames import group_limit, split_by_group_size
 from tallyweir.scaling.ordered import OrderedGroups
-from tallyweir.scaling.workspace import materialise, as_table
+from tallyweir.scaling.workspace import as_table, materialise
 from tallyweir.schema import TXN_KEY
 
 # The matcher travels with its tasks, so executors need not have this package installed.
@@ -56,7 +58,8 @@ def match_one_to_one(ledger: DataFrame, rule: PairingRule = PairingRule()) -> Da
 def _accepted_pairs(legs: DataFrame, rule: PairingRule) -> DataFrame:
     accepted = []
     while True:
-        small, large = split_by_group_size(legs, ["owner_id"])
+        accepted.append(match_stacks(legs, rule))
+        small, large = split_by_group_size(_still_open(legs, accepted[-1], rule), ["owner_id"])
         accepted.append(_settle_whole_owners(small, rule))
         if large is None:
             break
@@ -68,11 +71,15 @@ def _accepted_pairs(legs: DataFrame, rule: PairingRule) -> DataFrame:
         if pairs.isEmpty():
             break
         accepted.append(pairs)
-        used = pairs.selectExpr("owner_id", "explode(array(out_txn_id, in_txn_id)) AS txn_id")
-        legs = partnered(as_table(large.join(used, TXN_KEY, "left_anti")), rule)
+        legs = _still_open(large, pairs, rule)
     return reduce(DataFrame.unionByName, accepted)
 
 
+def _still_open(legs: DataFrame, pairs: DataFrame, rule: PairingRule) -> DataFrame:
+    used = pairs.selectExpr("owner_id", "explode(array(out_txn_id, in_txn_id)) AS txn_id")
+    return partnered(as_table(legs.join(used, TXN_KEY, "left_anti")), rule)
+
+
 def _settle_whole_owners(legs: DataFrame, rule: PairingRule) -> DataFrame:
     blocks = legs.selectExpr("*", "0 AS block", "boolean(NULL) AS outside")
     return _votes(blocks, rule).select(*_PAIR)

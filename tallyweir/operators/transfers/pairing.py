@@ -19,7 +19,7 @@ from tallyweir.operators.transfers.partners import (
     mark_partnered,
     partnered,
 )
-from tallyweir.scaling.frames import look_up
+from tallyweir.scaling.frames import look_up, top_rows
 from tallyweir.scaling.workspace import as_table
 from tallyweir.schema import MONEY
 
@@ -27,6 +27,7 @@ SWEEP_WINDOWS = (0, 1, 3, 7, 14)
 SWEEP_TOLERANCES = (Decimal("0.00"), Decimal("0.01"), Decimal("0.50"))
 
 _IN_OTHER_ACCOUNT = "account != other.first_account OR account != other.last_account"
+_TILE = ["owner_id", "slack", "amounts", "days"]
 _LEG_NUMBERS = ("cents", "day", "micros")
 
 
@@ -83,31 +84,22 @@ def sweep_settings(
 ) -> DataFrame:
     """What `flag_pairs` would flag under each combination of window and tolerance.
 
-    One join at the widest setting finds, per tolerance, how many days away a cell's closest
-    partner is. That decides all the combinations.
+    Per tolerance, one join finds how many days away a cell's closest partner is, which decides
+    all the windows.
     """
     legs = as_legs(ledger.where(is_real()))
     cells = legs.groupBy(*CELL).agg(F.count("*").alias("n"), F.sum(F.abs("amount")).alias("amount"))
-    spots = legs.groupBy(*SPOT).agg(*account_range())
-    days_away = [
-        F.expr(f"min(abs(day - other.day)) FILTER (WHERE abs(cents + other.cents) <= {slack})")
-        for slack in (PairingRule(tolerance=tolerance).tolerance_cents for tolerance in tolerances)
-    ]
-    reached = (
-        join_facing(cells, spots, PairingRule(max(windows), max(tolerances)))
-        .where(_IN_OTHER_ACCOUNT)
-        .groupBy(*CELL, "n", "amount")
-        .agg(F.array(*days_away).alias("days_away"))
-    )
-    columns = {"window_days": "int", "amount_tolerance": MONEY, "place": "int"}
+    slacks = {value: PairingRule(tolerance=value).tolerance_cents for value in tolerances}
+    reached = days_to_partners(cells, sorted(set(slacks.values())), max(windows))
+    columns = {"window_days": "int", "amount_tolerance": MONEY, "tolerance_cents": "bigint"}
     settings = [
-        {"window_days": window, "amount_tolerance": str(tolerance), "place": place}
+        {"window_days": window, "amount_tolerance": str(tolerance), "tolerance_cents": slack}
         for window in windows
-        for place, tolerance in enumerate(tolerances)
+        for tolerance, slack in slacks.items()
     ]
     outcomes = (
         reached.select("*", F.inline(literal_rows(settings, columns)))
-        .where("days_away[place] <= window_days")
+        .where("slack = tolerance_cents AND days_away <= window_days")
         .groupBy(*columns)
         .agg(
             F.sum("n").alias("flagged_rows"),
@@ -116,4 +108,38 @@ def sweep_settings(
         )
     )
     every_setting = literal_table(ledger.sparkSession, settings, columns)
-    return every_setting.join(outcomes, list(columns), "left").drop("place").fillna(0)
+    return every_setting.join(outcomes, list(columns), "left").drop("tolerance_cents").fillna(0)
+
+
+def days_to_partners(cells: DataFrame, slacks: Sequence[int], window: int) -> DataFrame:
+    """Per cell and `slack` in cents, the `days_away` of its closest partner, exact up to `window`.
+
+    A cell meets at most four tiles of amounts and days, however busy its owner is. Amounts are cut
+    into bands of `slack + 1`, so a tolerance that reaches into a band covers one of its ends. A
+    tile therefore keeps, per band and day, only the two accounts that lie closest to either end.
+    """
+    cells = cells.withColumn("slack", F.explode(F.lit(list(slacks)).cast("array<bigint>")))
+    edge = ["owner_id", "slack", "band", "day", "side"]
+    amounts, days = "(4 * slack + 1)", 4 * window + 1
+    ends = (
+        cells.selectExpr("*", "cents - pmod(cents, slack + 1) AS band", "stack(2, 1, -1) AS side")
+        .groupBy(*edge, "account")
+        .agg(F.expr("min(side * cents) AS depth"))
+    )
+    tiles = (
+        top_rows(ends, edge, ["depth", "account"], 2)
+        .withColumn("cents", F.expr("side * depth"))
+        .selectExpr("*", f"cents div {amounts} AS amounts", f"day div {days} AS days")
+        .groupBy(*_TILE)
+        .agg(F.expr("collect_set(struct(cents, day, account)) AS offers"))
+    )
+    reach = f"sequence((-cents - slack) div {amounts}, (-cents + slack) div {amounts})"
+    period = f"sequence((day - {window}) div {days}, (day + {window}) div {days})"
+    probes = cells.selectExpr("*", f"explode({reach}) AS amounts")
+    probes = probes.selectExpr("*", f"explode({period}) AS days")
+    partners = "filter(offers, o -> o.account != account AND abs(o.cents + cents) <= slack)"
+    return (
+        look_up(probes, tiles, _TILE, "inner")
+        .groupBy(*cells.columns)
+        .agg(F.expr(f"min(array_min(transform({partners}, o -> abs(o.day - day)))) AS days_away"))
+    )

@@ -5,38 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyweir.scaling.workspace import as_table
+
 GROUP_LIMIT_SETTING = "spark.tallyweir.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
-_MOST_LISTED_VALUES = 10_000
-
 
 def group_limit(spark: SparkSession) -> int:
     """How many rows of one group a single task may take. It never affects results."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def values_if_few(rows: DataFrame) -> list | None:
-    """The first column as a list to filter by, or None if there are too many rows for that."""
-    values = [row[0] for row in rows.limit(_MOST_LISTED_VALUES + 1).collect()]
-    return values if len(values) <= _MOST_LISTED_VALUES else None
-
-
 def split_by_group_size(
     rows: DataFrame, group: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit one task, and those of the rest, if there are any.
 
     Groups are told apart by a hash, so a small one may be counted among the large, but never the
-    other way round. If the large ones are too many to list, all are treated as large.
+    other way round.
     """
-    digest = F.xxhash64(*group)
-    sizes = rows.groupBy(digest).count().where(f"count > {group_limit(rows.sparkSession)}")
-    large = values_if_few(sizes)
-    if large == []:
+    keyed = rows.withColumn("_group", F.xxhash64(*group))
+    sizes = keyed.groupBy("_group").count()
+    large = as_table(sizes.where(f"count > {group_limit(rows.sparkSession)}"))
+    if large.isEmpty():
         return rows, None
-    is_large = F.lit(True) if large is None else digest.isin(large)
-    return rows.where(~is_large), rows.where(is_large)
+    small, rest = (keyed.join(large, "_group", how) for how in ("left_anti", "left_semi"))
+    return small.drop("_group"), rest.drop("_group")
+
+
+def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose `keys` occur in `others`.
+
+    The keys are stored first. Knowing their size, Spark filters the scan of `rows` by a broadcast
+    if they are few, and shuffles only if they are not.
+    """
+    return rows.join(as_table(others.select(*keys).distinct()), list(keys), "left_semi")
 
 
 def top_rows(

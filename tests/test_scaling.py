@@ -9,14 +9,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyweir.scaling.components import connected_components
-from tallyweir.scaling.frames import evaluate_once, look_up, top_rows
+from tallyweir.scaling.frames import evaluate_once, look_up, split_by_group_size, top_rows
 from tallyweir.scaling.ordered import OrderedGroups
 from tallyweir.scaling.workspace import (
     CHECKPOINT_SETTING,
-    materialise,
     as_table,
+    materialise,
     scratch_folder,
     shared_folder,
+    temporary_tables,
 )
 from tests.support.by_hand import grouped
 from tests.support.data import assert_same_rows, frame, plan_of, rows_of, session_settings
@@ -56,6 +57,12 @@ def test_no_task_gets_a_whole_large_group(lopsided, tiny_tasks):
     assert max(map(len, shares.values())) < 300
 
 
+def test_small_groups_stay_whole_beside_any_number_of_large_ones(spark, tiny_tasks):
+    rows = spark.range(25 * 10_100 + 7).selectExpr("id div 25 AS key")
+    small, large = split_by_group_size(rows, ["key"])
+    assert (small.count(), large.count()) == (7, 25 * 10_100)
+
+
 def test_top_rows_are_cut_before_the_shuffle(lopsided):
     assert "row_number(), 3, Partial" in plan_of(top_rows(lopsided, ["key"], ["id"], 3))
 
@@ -114,6 +121,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "model").startswith(f"{named}/model-")
 
 
+def test_temporary_tables_take_only_their_own_folder_with_them(spark):
+    named, kept = Path(spark.conf.get(CHECKPOINT_SETTING)), as_table(spark.range(3))
+    with temporary_tables(spark) as store:
+        assert store(kept).count() == 3 and list(named.glob("temporary-*"))
+    assert kept.count() == 3 and not list(named.glob("temporary-*"))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -8,14 +8,14 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from tallyweir.operators.transfers import review
+from tallyweir.operators.transfers import matching, review
 from tallyweir.operators.transfers.block_matcher import match_block
 from tallyweir.operators.transfers.matching import match_one_to_one
-from tallyweir.operators.transfers.pairing import flag_pairs
+from tallyweir.operators.transfers.pairing import flag_pairs, sweep_settings
 from tallyweir.operators.transfers.partners import PairingRule
 from tallyweir.sources.tables import Tables
 from tests.support import by_hand, tangled
-from tests.support.data import assert_same_rows, frame, rows_of, txn
+from tests.support.data import assert_same_rows, column_by, frame, rows_of, txn
 
 NOW = datetime(2025, 9, 7, 8)
 
@@ -114,6 +114,32 @@ def test_one_block_is_matched_as_in_rank_order(seed):
     assert sorted(map(ids, votes)) == sorted(map(ids, by_hand.one_to_one(rows, *rule)))
 
 
+@pytest.mark.parametrize("height", [100, 800])
+def test_two_account_stacks_of_any_height_need_no_blocks(spark, tiny_tasks, monkeypatch, height):
+    monkeypatch.delattr(matching, "_cut_into_blocks")
+    rows = [txn(f"out {i:03d}", "2025-08-02", "-5") for i in range(height + 30)]
+    rows += [txn(f"in {i:03d}", f"2025-08-0{1 + i % 2 * 2}", "5", "Card") for i in range(height)]
+    pairs = column_by(match_one_to_one(frame(spark, rows)), "out_txn_id", "in_txn_id")
+    assert pairs == {f"out {i:03d}": f"in {i:03d}" for i in range(height)}
+
+
+def test_the_sweep_of_a_crowded_owner_equals_pairing_by_hand(spark):
+    random, windows, slacks = Random(3), (0, 1, 4), (0, 3, 20)
+    rows = [
+        txn(
+            str(number),
+            f"2025-08-{random.randint(10, 25)}",
+            f"{random.randint(-150, 150) / 100:.2f}",
+            random.choices("ABC", [30, 2, 1])[0],
+            internal_transfer=None,
+        )
+        for number in range(900)
+    ]
+    sweep = sweep_settings(frame(spark, rows), windows, [slack * by_hand.CENT for slack in slacks])
+    found = {(r.window_days, r.amount_tolerance * 100): r.flagged_rows for r in sweep.collect()}
+    assert found == {(w, s): len(by_hand.newly_paired(rows, w, s)) for w in windows for s in slacks}
+
+
 def tangle() -> list[dict]:
     return tangled.ledger_rows(Random(5), 400)
 
