@@ -11,21 +11,23 @@ from tallyweir.jobs.load import load_folder
 from tallyweir.operators.transfers import review
 from tallyweir.session import build_session
 from tallyweir.settings import Settings
-from tallyweir.sources.export_folder import stream_export_folder
+from tallyweir.sources.export_folder import RawFolder
 from tallyweir.sources.ledger import Ledger
 from tallyweir.sources.outputs import Output
 from tallyweir.streaming.exports import ExportWatcher
 
 
-def load(ledger: Ledger, raw: str, settings: Settings, now: datetime) -> None:
+def load(ledger: Ledger, raw: str, owner: int | None, settings: Settings, now: datetime) -> None:
     """Load the exports waiting in the raw folder."""
-    load_folder(ledger.spark, raw, ledger.folder, settings, now)
+    load_folder(ledger.spark, raw, ledger.folder, settings, now, owner)
 
 
-def watch(ledger: Ledger, raw: str, settings: Settings, every: str | None) -> None:
-    """Load the exports that arrived since the last watch, once or at an interval."""
-    watcher = ExportWatcher(ledger.spark, ledger.folder, settings)
-    watcher.start(stream_export_folder(ledger.spark, raw), every).awaitTermination()
+def watch(
+    ledger: Ledger, raw: str, owner: int | None, settings: Settings, every: str | None
+) -> None:
+    """Load new and changed exports as they arrive, once or at an interval."""
+    watcher = ExportWatcher(ledger.spark, RawFolder(raw, owner), ledger.folder, settings)
+    watcher.watch(every).awaitTermination()
 
 
 def report(ledger: Ledger, out: str, month: str, file_per_owner: bool) -> None:
@@ -38,6 +40,11 @@ def report_all(ledger: Ledger, out: str, file_per_owner: bool) -> None:
     reporting.report_all_months(ledger.read(), out, file_per_owner)
 
 
+def reissue(ledger: Ledger, out: str, file_per_owner: bool) -> None:
+    """Publish the months whose reports are new or stale."""
+    reporting.reissue_reports(ledger.read(), out, file_per_owner)
+
+
 def dashboard(ledger: Ledger, out: str, now: datetime) -> None:
     """Publish the tables behind the dashboard."""
     reporting.refresh_dashboard(ledger.read(), now, out)
@@ -58,10 +65,10 @@ def recategorise(ledger: Ledger, settings: Settings) -> None:
     maintenance.recategorise(ledger, settings.rules)
 
 
-def migrate(ledger: Ledger, legacy: str) -> None:
+def migrate(ledger: Ledger, legacy: str, settings: Settings) -> None:
     """Merge in an older ledger, and fill in the flags that its rows lack."""
     maintenance.migrate(ledger.spark.read.parquet(legacy), ledger)
-    maintenance.backfill_flags(ledger)
+    maintenance.backfill_flags(ledger, settings.wording)
 
 
 def compact(ledger: Ledger) -> None:
@@ -80,6 +87,7 @@ def year_month(text: str) -> str:
 _OPTIONS = {
     "ledger": {"required": True, "help": "folder of the stored ledger"},
     "raw": {"required": True, "help": "folder that holds <owner id>/<source>/<name>.csv"},
+    "owner": {"type": int, "help": "the id of the one owner whose sources lie at the top of --raw"},
     "out": {"required": True, "help": "folder to publish to"},
     "legacy": {"required": True, "help": "Parquet files of an older ledger"},
     "settings": {"required": True, "nargs": "+", "help": "YAML files with sources and rules"},
@@ -89,15 +97,16 @@ _OPTIONS = {
     "file-per-owner": {"action": "store_true", "help": "write each report as its own text file"},
 }
 _COMMANDS: dict[Callable, Sequence[str]] = {
-    load: ("raw", "settings", "now"),
-    watch: ("raw", "settings", "every"),
+    load: ("raw", "owner", "settings", "now"),
+    watch: ("raw", "owner", "settings", "every"),
     report: ("out", "month", "file-per-owner"),
     report_all: ("out", "file-per-owner"),
+    reissue: ("out", "file-per-owner"),
     dashboard: ("out", "now"),
     audit: ("out", "now"),
     diagnose: ("out", "month"),
     recategorise: ("settings",),
-    migrate: ("legacy",),
+    migrate: ("legacy", "settings"),
     compact: (),
 }
 

@@ -7,21 +7,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.functions.text import TransferWording
 from tallyweir.functions.times import time_literal
+from tallyweir.jobs.flags import raised_flags, store_flagged
 from tallyweir.jobs.maintenance import count_transfers
 from tallyweir.operators.dedupe import new_transactions
 from tallyweir.operators.enrich import as_ledger_rows, identify
 from tallyweir.operators.exports.files import is_export
 from tallyweir.operators.exports.outcomes import file_outcomes, read_records
-from tallyweir.operators.recurring import flag_recurring, merchant_month_hits
+from tallyweir.operators.recurring import recurrence_cutoff
 from tallyweir.operators.rules import RuleSet
-from tallyweir.operators.transfers.pairing import flag_pairs
 from tallyweir.operators.transfers.partners import PairingRule
-from tallyweir.scaling.frames import values_if_few
-from tallyweir.scaling.workspace import materialise
-from tallyweir.schema import LEDGER
+from tallyweir.scaling.frames import sharing_keys
+from tallyweir.scaling.workspace import as_table, run_together
 from tallyweir.settings import Settings
-from tallyweir.sources.export_folder import read_export_folder
+from tallyweir.sources.export_folder import RawFolder
+from tallyweir.sources.keyed_table import FOLDERS_PER_PARTITION
 from tallyweir.sources.ledger import Ledger
 from tallyweir.sources.manifest import Manifest
 
@@ -41,75 +42,110 @@ class LoadResult:
 
 
 def load_folder(
-    spark: SparkSession, raw_folder: str, ledger_folder: str, settings: Settings, now: datetime
+    spark: SparkSession,
+    raw_folder: str,
+    ledger_folder: str,
+    settings: Settings,
+    now: datetime,
+    owner_id: int | None = None,
 ) -> LoadResult:
-    """Run `load_exports` on the files in `<raw_folder>/<owner id>/<source>/`, and sum it up."""
-    ledger = Ledger(spark, ledger_folder)
-    outcomes = load_exports(read_export_folder(spark, raw_folder), ledger, settings, now)
+    """Load the files waiting in `<raw_folder>/<owner id>/<source>/`, and sum up what happened.
+
+    With `owner_id`, the folder is that owner's own and has the source folders at its top. Files
+    that an earlier load archived are not opened, while rejected and empty ones are tried again.
+    """
+    ledger, raw = Ledger(spark, ledger_folder), RawFolder(raw_folder, owner_id)
+    outcomes = load_listed(waiting_files(raw, ledger), raw, ledger, settings, now)
     return LoadResult(outcomes, *report_outcomes(outcomes), count_transfers(ledger))
 
 
-def load_exports(files: DataFrame, ledger: Ledger, settings: Settings, now: datetime) -> DataFrame:
-    """Add the files' new transactions, then flag transfer pairs and recurring merchants.
+def waiting_files(raw: RawFolder, ledger: Ledger) -> DataFrame:
+    """The folder's files that no load has archived, as they are now."""
+    return as_table(Manifest(ledger).without_archived(raw.listing(ledger.spark)))
+
+
+def load_listed(
+    waiting: DataFrame, raw: RawFolder, ledger: Ledger, settings: Settings, now: datetime
+) -> DataFrame:
+    """Load `waiting_files` of a folder, and return the manifest entry of each."""
+    taken = is_export() & F.col("owner_id").isNotNull()
+    return _load(raw.read(waiting.where(taken)), waiting.where(~taken), ledger, settings, now)
 
-    Returns the manifest entry of each file. Files that an earlier load archived are skipped, while
-    rejected and empty ones are tried again. New rows and changed flags are stored in one write,
-    and the manifest after it, so a rerun after a stop either does the whole load or finds nothing
-    but duplicates.
-    """
-    manifest = Manifest(ledger)
-    waiting = manifest.without_archived(files)
-    records = materialise(read_records(waiting, settings.profiles))
-    label, is_flagged_already = _label_load(ledger, settings.pairing, now)
-    stored = _of_delivering_owners(ledger.read(), records) if is_flagged_already else ledger.read()
 
-    fresh = materialise(new_transactions(identify(records), stored, _DELIVERY_ORDER))
-    added = materialise(as_ledger_rows(fresh, settings.rules, time_literal(now), settings.wording))
-    ledger.upsert(_new_and_reflagged(stored, added, settings.pairing, now), label, F.col("is_new"))
-    return manifest.record(file_outcomes(records, fresh, waiting.where(~is_export())), now)
+def load_exports(files: DataFrame, ledger: Ledger, settings: Settings, now: datetime) -> DataFrame:
+    """Load the unarchived rows of a `schema.EXPORT_FILES` table, and return their entries."""
+    waiting = Manifest(ledger).without_archived(files)
+    return _load(waiting, waiting.where(~is_export()), ledger, settings, now)
 
 
 def report_outcomes(outcomes: DataFrame) -> tuple[int, dict[str, int]]:
-    """Log and return a load's number of new rows, and its number of rejected files by reason."""
-    totals = outcomes.groupBy("reason").agg(F.count("*"), F.sum("new_rows")).collect()
-    new_rows = sum(rows for _, _, rows in totals)
-    rejected = {reason: files for reason, files, _ in totals if reason}
+    """Log what a load did, and return its new rows and its rejected files by reason."""
+    totals = outcomes.groupBy("reason").agg(
+        F.expr("count(*) AS files"),
+        F.expr("sum(new_rows) AS new_rows"),
+        F.expr("sum(duplicate_rows) AS duplicates"),
+        F.expr("count_if(owner_id IS NULL) AS strays"),
+    )
+    totals = totals.collect()
+    new_rows = sum(row.new_rows for row in totals)
+    rejected = {row.reason: row.files for row in totals if row.reason}
     logger.info("Loaded %d new rows", new_rows)
-    if rejected:
-        logger.warning("Rejected files, listed in the manifest: %s", rejected)
+    warnings = {
+        "Rejected files": rejected,
+        "Rows with a duplicate in their own file": sum(row.duplicates for row in totals),
+        "Files outside every owner's folder": sum(row.strays for row in totals),
+    }
+    for what, found in warnings.items():
+        if found:
+            logger.warning("%s, listed in the manifest: %s", what, found)
     return new_rows, rejected
 
 
-def append_staged(staged: DataFrame, ledger: Ledger, rules: RuleSet, now: datetime) -> DataFrame:
+def append_staged(
+    staged: DataFrame,
+    ledger: Ledger,
+    rules: RuleSet,
+    now: datetime,
+    wording: TransferWording = TransferWording(),
+) -> DataFrame:
     """Add the typed rows that the ledger does not hold yet, without pairing, and return them."""
-    fresh = materialise(new_transactions(identify(staged), ledger.read(), ["row_id"]))
-    added = ledger.append(as_ledger_rows(fresh, rules, time_literal(now)))
+    known = sharing_keys(ledger.read(), staged, ["owner_id"])
+    fresh = as_table(new_transactions(identify(staged), known, ["row_id"]))
+    added = ledger.append(as_ledger_rows(fresh, rules, time_literal(now), wording))
+    ledger.compact(FOLDERS_PER_PARTITION)
     logger.info("Appended %d new rows", added.count())
     return added
 
 
-def _label_load(ledger: Ledger, pairing: PairingRule, now: datetime) -> tuple[str, bool]:
-    """A label for this load's write, and whether the ledger's last change was such a load.
+def _load(
+    exports: DataFrame, ignored: DataFrame, ledger: Ledger, settings: Settings, now: datetime
+) -> DataFrame:
+    """Add the exports' new transactions, then flag transfer pairs and recurring merchants.
 
-    After an earlier load with the same pairing rule, flags can change only for the owners that
-    gain rows. After any other change, all owners must be flagged.
+    New rows and changed flags are stored in one write, and the manifest after it, so a rerun after
+    a stop either does the whole load or finds nothing but duplicates.
     """
-    changes = ledger.labels()
-    kind = f"load_{pairing.window_days}_{pairing.tolerance_cents}_"
-    label = f"{kind}{now:%Y%m%d%H%M%S%f}_{len(changes):09d}"
-    return label, bool(changes) and changes[-1].startswith(kind) and changes[-1] < label
+    stored, records = ledger.read(), as_table(read_records(exports, settings.profiles))
+    rows = as_ledger_rows(identify(records), settings.rules, time_literal(now), settings.wording)
+    known = sharing_keys(stored, records, ["owner_id"])
+    added = as_table(new_transactions(rows.drop("file"), known, _DELIVERY_ORDER))
+    label, settled = _label_load(ledger, settings.pairing, now)
+    raised = raised_flags(stored, added, settings.pairing, now, settled)
+    _, outcomes = run_together(
+        ledger.spark,
+        lambda: store_flagged(ledger, added, raised, label),
+        lambda: as_table(file_outcomes(records, added, ignored)),
+    )
+    return Manifest(ledger).record(outcomes, now)
 
 
-def _of_delivering_owners(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Skip the other owners' rows, so that a small load stays small in a huge ledger."""
-    owners = values_if_few(records.select("owner_id").distinct())
-    return stored if owners is None else stored.where(F.col("owner_id").isin(owners))
-
+def _label_load(ledger: Ledger, pairing: PairingRule, now: datetime) -> tuple[str, bool]:
+    """A label for this load's write, and whether the stored rows are flagged as it would do it.
 
-def _new_and_reflagged(
-    stored: DataFrame, added: DataFrame, pairing: PairingRule, now: datetime
-) -> DataFrame:
-    """Run both flag passes over old and new rows together, and keep what must be written."""
-    whole = stored.selectExpr(*LEDGER, "false AS is_new").union(added.selectExpr(*LEDGER, "true"))
-    flagged = flag_recurring(flag_pairs(whole, pairing), merchant_month_hits(whole, now))
-    return flagged.where("is_new OR newly_flagged OR newly_recurring")
+    They are if the last change was a load with the same pairing rule and no later cutoff for
+    recurrence. The cutoff can move back while time moves on, at the end of a long month.
+    """
+    changes = ledger.labels()
+    kind = f"load_{pairing.window_days}_{pairing.tolerance_cents}_since_"
+    label = f"{kind}{recurrence_cutoff(now):%Y%m%d%H%M%S%f}_{len(changes):09d}"
+    return label, bool(changes) and changes[-1].startswith(kind) and changes[-1] < label

@@ -5,20 +5,27 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyweir.functions.money import money_sum
+from tallyweir.functions.predicates import is_transfer
 from tallyweir.functions.times import month_of
 from tallyweir.operators.periods import in_month, months_in, with_month
 from tallyweir.operators.reports import breakdowns, diagnostics, listings, summaries
 from tallyweir.operators.reports.documents import render_reports
 from tallyweir.scaling.frames import look_up
-from tallyweir.scaling.workspace import materialise, run_together
-from tallyweir.schema import OWNER_MONTH
+from tallyweir.scaling.workspace import as_table, materialise, run_together
+from tallyweir.schema import MONEY_SUM, OWNER_MONTH
 from tallyweir.sources.outputs import MonthlyOutput, Output
 
 logger = logging.getLogger(__name__)
 
 _TABLE_ORDER = ["owner_id", "position"]
+_CSV_COLUMNS = {
+    "category": {"category": "string", "total": MONEY_SUM, "position": "int"},
+    "merchant": {"position": "int", "merchant": "string", "total": MONEY_SUM, "n": "bigint"},
+}
 
 
 def export_category_totals(ledger: DataFrame, folder: str, months: Sequence[str] = ()) -> DataFrame:
@@ -55,6 +62,45 @@ def report_all_months(ledger: DataFrame, folder: str, file_per_owner: bool = Fal
     return _publish_reports(summary, ledger, folder, months_in(summary), file_per_owner)
 
 
+def reissue_reports(ledger: DataFrame, folder: str, file_per_owner: bool = False) -> DataFrame:
+    """Publish the months that have a new or stale report, and leave all others as they are.
+
+    A report is stale if any row behind it differs from when this job last finished, which is noted
+    only after publishing, so a stopped run is simply repeated. Returns per owner and month its
+    `status` (`new`, `reissued` or `kept`), its `previous_net` and its `net`.
+    """
+    issued = Output(ledger.sparkSession, f"{folder}/issued")
+    reported = F.xxhash64("txn_id", "amount", "merchant", "category", "subcategory", is_transfer())
+    digests = with_month(ledger).groupBy(*OWNER_MONTH).agg(F.bit_xor(reported).alias("digest"))
+    summary = as_table(summaries.report_summary(ledger).join(digests, OWNER_MONTH))
+    current = summary.select(*OWNER_MONTH, "digest", "net")
+    previous = issued.latest() if issued.exists() else current.limit(0)
+    previous = previous.toDF(*OWNER_MONTH, "previous_digest", "previous_net")
+    status = """CASE WHEN previous_digest IS NULL THEN 'new'
+                     WHEN previous_digest = digest THEN 'kept' ELSE 'reissued' END AS status"""
+    reports = current.join(previous, OWNER_MONTH, "left")
+    reports = reports.selectExpr(*OWNER_MONTH, status, "previous_net", "net")
+    if months := months_in(reports.where("status != 'kept'")):
+        due = F.col("month").isin(months)
+        rows = with_month(ledger).where(due)
+        _publish_reports(summary.where(due), rows, folder, months, file_per_owner)
+        issued.publish(current)
+    logger.info("Published the reports of %d months", len(months))
+    return reports
+
+
+def published_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per owner and month, the records in the two published CSV tables and the sums of them."""
+    figures = [
+        MonthlyOutput(spark, f"{folder}/by_{name}")
+        .read({"owner_id": "bigint", **columns, "month": "string"})
+        .groupBy(*OWNER_MONTH)
+        .agg(F.count("*").alias(f"{name}_rows"), money_sum("total").alias(f"{name}_sum"))
+        for name, columns in _CSV_COLUMNS.items()
+    ]
+    return figures[0].join(figures[1], OWNER_MONTH, "full")
+
+
 def refresh_dashboard(ledger: DataFrame, now: datetime, folder: str) -> DataFrame:
     """Publish the tables behind the dashboard below `folder`, and return the opening view."""
     summary = materialise(summaries.dashboard_summary(ledger))

@@ -1,20 +1,24 @@
 """Catching up on the weekly load schedule, with the result that running each week would give."""
 
 import logging
-import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.predicates import is_real
+from tallyweir.functions.text import TransferWording
 from tallyweir.functions.times import DAY_MICROS, EPOCH, epoch_micros, time_literal
+from tallyweir.jobs.flags import PAIRING_COLUMNS, ROW_ADDRESS, store_flagged
 from tallyweir.operators.dedupe import new_transactions
 from tallyweir.operators.enrich import as_ledger_rows, identify
+from tallyweir.operators.periods import months_near, with_month
 from tallyweir.operators.rules import RuleSet
 from tallyweir.operators.transfers.pairing import flag_pairs_in_steps
 from tallyweir.operators.transfers.partners import PairingRule
-from tallyweir.scaling.workspace import materialise
-from tallyweir.schema import LEDGER, TIME, Schema
+from tallyweir.scaling.frames import sharing_keys
+from tallyweir.scaling.workspace import as_table
+from tallyweir.schema import TIME, TXN_KEY, Schema
 from tallyweir.sources.keyed_table import KeyedTable
 from tallyweir.sources.ledger import Ledger
 
@@ -30,7 +34,7 @@ RUN_LOG: Schema = {
 
 # Runs are on Sundays at 08:00. They are numbered, as `step`, in weeks since this one.
 _RUN_ZERO = datetime(1970, 1, 4, 8)
-_LABEL = "through_week_"
+_LABEL = "weekly_"
 
 
 def run_log(ledger: Ledger) -> KeyedTable:
@@ -42,54 +46,63 @@ def catch_up(
     staged: DataFrame,
     ledger: Ledger,
     rules: RuleSet,
-    until: datetime = datetime.max,
+    until: datetime,
     pairing: PairingRule = PairingRule(),
+    wording: TransferWording = TransferWording(),
     runs_per_write: int = 13,
 ) -> DataFrame:
     """Do every unfinished run that is due by `until`, in order, and return the `run_log`.
 
-    A row belongs to the first run at or after its arrival, and runs without rows are skipped. Each
-    run adds its new rows and then pairs the whole ledger, where rows flagged by earlier runs are
-    no longer partners. Up to `runs_per_write` runs share one pass over the ledger and one write;
-    after a stop, work continues with the first run that was not written.
+    A row belongs to the first run at or after its arrival. If that run was finished without it, it
+    belongs to the first unfinished one. Runs without rows are skipped. Each run adds its new rows
+    and then pairs the whole ledger, where rows flagged by earlier runs are no longer partners. Up
+    to `runs_per_write` runs share one pass over the ledger and one write; after a stop, work
+    continues with the first run that was not written.
     """
-    rows = identify(staged).withColumn("step", _first_run_from("arrived_at"))
-    pending = _pending_steps(rows, ledger, until)
+    rows = as_table(_due_rows(identify(staged), ledger, until))
+    rows = as_ledger_rows(rows, rules, _run_time(), wording)
+    pending = sorted(row.step for row in rows.select("step").distinct().collect())
     for start in range(0, len(pending), runs_per_write):
-        _do_runs(pending[start : start + runs_per_write], rows, ledger, rules, pairing)
+        _do_runs(pending[start : start + runs_per_write], rows, ledger, pairing)
     return run_log(ledger).read()
 
 
-def _pending_steps(rows: DataFrame, ledger: Ledger, until: datetime) -> list[int]:
-    labels = [label for label in ledger.labels() if label.startswith(_LABEL)]
-    last_done = int(labels[-1].removeprefix(_LABEL)) if labels else -math.inf
-    last_due = (until - _RUN_ZERO) // timedelta(weeks=1)
-    steps = (row.step for row in rows.select("step").distinct().collect())
-    return sorted(step for step in steps if last_done < step <= last_due)
+def _due_rows(rows: DataFrame, ledger: Ledger, until: datetime) -> DataFrame:
+    """The rows of unfinished runs that are due, each with its run as `step`."""
+    rows = rows.withColumn("step", _first_run_from("arrived_at"))
+    if labels := [label for label in ledger.labels() if label.startswith(_LABEL)]:
+        last_done = int(labels[-1].rpartition("_")[2])
+        late = rows.where(f"step <= {last_done}")
+        missed = late.join(sharing_keys(ledger.read(), late, ["owner_id"]), TXN_KEY, "left_anti")
+        carried = missed.withColumn("step", F.lit(last_done + 1))
+        rows = rows.where(f"step > {last_done}").unionByName(carried)
+    return rows.where(f"step <= {(until - _RUN_ZERO) // timedelta(weeks=1)}")
+
+
+def _do_runs(steps: list[int], rows: DataFrame, ledger: Ledger, pairing: PairingRule) -> None:
+    delivered = rows.where(F.col("step").isin(steps))
+    known = sharing_keys(ledger.read(), delivered, ["owner_id"])
+    added = as_table(with_month(new_transactions(delivered, known, ["step", "row_id"])))
+
+    # After a run with the same rule, every new pair includes a new row.
+    kind, stored = f"{_LABEL}{pairing.window_days}_{pairing.tolerance_cents}_", ledger.read()
+    if any(label.startswith(kind) for label in ledger.labels()[-1:]):
+        stored = known.where(F.col("month").isin(months_near(added, pairing.window_days)))
+    legs = stored.selectExpr(*PAIRING_COLUMNS, f"bigint({steps[0]}) AS step")
+    legs = legs.union(added.select(*legs.columns)).where(is_real())
+    paired = flag_pairs_in_steps(legs, pairing).where("flagged_in IS NOT NULL")
+    paired = as_table(paired.selectExpr(*ROW_ADDRESS, "flagged_in", "'internal_transfer' AS flag"))
 
-
-def _do_runs(
-    steps: list[int], rows: DataFrame, ledger: Ledger, rules: RuleSet, pairing: PairingRule
-) -> None:
-    stored, delivered = ledger.read(), rows.where(F.col("step").isin(steps))
-    fresh = materialise(new_transactions(delivered, stored, ["step", "row_id"]))
-    added = materialise(as_ledger_rows(fresh, rules, _run_time()))
-    whole = stored.selectExpr(*LEDGER, f"bigint({steps[0]}) AS step", "false AS is_new").union(
-        added.selectExpr(*LEDGER, "step", "true")
-    )
-    paired = flag_pairs_in_steps(whole, pairing)
-    written = materialise(paired.where("is_new OR flagged_in IS NOT NULL"))
     # The log goes first: if the job stops in between, the rerun replaces it with equal rows.
-    run_log(ledger).upsert(_log_entries(delivered, written))
-    ledger.upsert(written, f"{_LABEL}{steps[-1]}", is_new=F.col("is_new"))
+    run_log(ledger).upsert(_log_entries(delivered, added, paired))
+    store_flagged(ledger, added, paired, f"{kind}through_{steps[-1]}")
     logger.info("Finished the runs through %s", _RUN_ZERO + timedelta(weeks=steps[-1]))
 
 
-def _log_entries(delivered: DataFrame, written: DataFrame) -> DataFrame:
-    paired = written.where("flagged_in IS NOT NULL")
+def _log_entries(delivered: DataFrame, added: DataFrame, paired: DataFrame) -> DataFrame:
     events = (
         delivered.selectExpr("step", "owner_id", "'delivered' AS event")
-        .union(written.where("is_new").selectExpr("step", "owner_id", "'new'"))
+        .union(added.selectExpr("step", "owner_id", "'new'"))
         .union(paired.selectExpr("flagged_in", "owner_id", "'paired'"))
     )
     kinds = ("delivered", "new", "paired")

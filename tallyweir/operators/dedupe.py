@@ -36,13 +36,13 @@ def first_copies(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     return firsts.join(stored, TXN_KEY, "left").fillna({"already_stored": False})
 
 
-def duplicates_per_batch(staged: DataFrame) -> DataFrame:
+def duplicates_per_batch(staged: DataFrame, batch: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Per batch: its valid rows, those that have a copy in it, and its distinct transactions."""
-    same = ("owner_id", "account", "posted_at", "amount", or_empty("description_raw"))
+    same = dict.fromkeys([*batch, "owner_id", "account", "posted_at", "amount"])
     return (
-        staged.groupBy("batch_id", *same)
+        staged.groupBy(*same, or_empty("description_raw"))
         .agg(F.count_if(is_valid()).alias("copies"))
-        .groupBy("batch_id")
+        .groupBy(*batch)
         .agg(
             F.expr("sum(copies) AS valid_rows"),
             F.expr("sum(if(copies > 1, copies, 0)) AS duplicate_rows"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.enrich import is_valid
+from tallyweir.operators.dedupe import duplicates_per_batch
 from tallyweir.operators.exports.files import inspect_exports, reject_details
 from tallyweir.operators.exports.records import typed_records_of_all_files
 from tallyweir.schema import FILE_KEY
@@ -29,7 +29,7 @@ def file_outcomes(records: DataFrame, added: DataFrame, ignored: DataFrame) -> D
 
     A file whose rows are all in the ledger gets the name it is `archived_as`. Any other stays.
     """
-    valid = records.where(is_valid()).groupBy(*FILE_KEY).agg(F.count("*").alias("valid_rows"))
+    valid = duplicates_per_batch(records, FILE_KEY).drop("distinct_rows")
     new = added.groupBy(*FILE_KEY).agg(F.count("*").alias("new_rows"))
     exports = records.where("file IS NOT NULL").select(*FILE_KEY, "arrived_at", "source", "file.*")
     status = """CASE WHEN source IS NULL THEN 'ignored'
@@ -42,6 +42,6 @@ def file_outcomes(records: DataFrame, added: DataFrame, ignored: DataFrame) -> D
         exports.join(valid, FILE_KEY, "left")
         .join(new, FILE_KEY, "left")
         .unionByName(ignored.select(*FILE_KEY, "arrived_at", "file_path"), allowMissingColumns=True)
-        .fillna({"valid_rows": 0, "new_rows": 0})
+        .fillna({"valid_rows": 0, "duplicate_rows": 0, "new_rows": 0})
         .withColumns({"status": F.expr(status), "archived_as": F.expr(archived_as)})
     )

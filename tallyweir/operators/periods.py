@@ -5,7 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.times import month_bounds, month_label, month_of, time_literal
+from tallyweir.functions.times import (
+    label_of_month_number,
+    month_bounds,
+    month_label,
+    month_number,
+    month_of,
+    time_literal,
+)
 
 
 def with_month(ledger: DataFrame) -> DataFrame:
@@ -18,6 +25,13 @@ def months_in(rows: DataFrame) -> list[str]:
     return sorted(row.month for row in with_month(rows).select("month").distinct().collect())
 
 
+def months_near(rows: DataFrame, days: int) -> list[str]:
+    """The labels of the months that lie within so many days of a row."""
+    first, last = (month_number(f"date(posted_at) + {shift}") for shift in (-days, days))
+    reached = rows.select(F.explode(F.sequence(first, last)).alias("number")).distinct()
+    return months_in(reached.select(label_of_month_number(F.col("number")).alias("month")))
+
+
 def posted_in(month: str) -> Column:
     """Whether a row was posted from the first of `month` up to the first of the next."""
     start, end = month_bounds(month)

@@ -23,9 +23,14 @@ LEAST_CHARGE_DAYS = 4
 STEADY_CHARGES = 3
 
 
+def recurrence_cutoff(now: datetime) -> datetime:
+    """The earliest time that counts towards recurrence."""
+    return shift_months(now, -LOOK_BACK_MONTHS)
+
+
 def recent_rows(ledger: DataFrame, now: datetime) -> DataFrame:
     """The rows that count towards recurrence. Those booked ahead of `now` count too."""
-    return since(ledger, shift_months(now, -LOOK_BACK_MONTHS))
+    return since(ledger, recurrence_cutoff(now))
 
 
 def merchant_month_stats(ledger: DataFrame, now: datetime) -> DataFrame:

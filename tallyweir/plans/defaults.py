@@ -8,9 +8,10 @@ from tallyweir.scaling.workspace import scratch_folder
 from tallyweir.sources.ledger import Ledger
 from tallyweir.sources.tables import Tables
 
-# The moment of the ledger's last load, and that of the load that takes in what has come since.
+# The moment of the ledger's last load, and those of the loads that take in what has come since.
 LEDGER_TIME = datetime(2025, 9, 7, 8)
 LOAD_TIME = datetime(2025, 11, 30, 8)
+NEXT_LOAD_TIME = datetime(2025, 12, 7, 8)
 # The last month that was complete at `LEDGER_TIME`.
 REPORT_MONTH = "2025-08"
 # Models learn from rows posted before this and are judged on the rest.

@@ -41,9 +41,9 @@ def ingest_file_outcomes(
 
 
 def weekly_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of the weekly runs that load the staged rows in the order of their arrival."""
+    """The log of the weekly runs that load all staged rows in the order of their arrival."""
     staged = Tables(spark, data_dir).staged_rows()
-    return weekly.catch_up(staged, working_ledger(spark, data_dir), RuleSet(spark))
+    return weekly.catch_up(staged, working_ledger(spark, data_dir), RuleSet(spark), datetime.max)
 
 
 def ledger_append(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:

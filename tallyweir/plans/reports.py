@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.jobs import reporting
+from tallyweir.jobs import load, maintenance, reporting
 from tallyweir.operators.reports import breakdowns, spending, summaries
-from tallyweir.plans.defaults import LEDGER_TIME, REPORT_MONTH
+from tallyweir.operators.rules import RuleSet
+from tallyweir.plans.defaults import LEDGER_TIME, LOAD_TIME, REPORT_MONTH, working_ledger
 from tallyweir.scaling.workspace import scratch_folder
+from tallyweir.schema import OWNER_MONTH
 from tallyweir.sources.tables import Tables
 
 
@@ -23,6 +25,19 @@ def monthly_report_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.report_all_months(ledger, scratch_folder(spark, "reports"))
 
 
+def report_reissue(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
+    """Which published reports the staged rows make stale, and what the files hold afterwards."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "reports")
+    ledger = working_ledger(spark, data_dir)
+    maintenance.pair_transfers(ledger)
+    reporting.reissue_reports(ledger.read(), folder)
+    load.append_staged(tables.staged_rows(), ledger, RuleSet.from_table(tables.rules()), now)
+    maintenance.pair_transfers(ledger)
+    reports = reporting.reissue_reports(ledger.read(), folder)
+    on_file = reporting.published_totals(spark, folder)
+    return reports.join(on_file, OWNER_MONTH, "left").fillna(0, on_file.columns)
+
+
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report's figures, as numbers, for every owner and month."""
     return summaries.report_summary(Tables(spark, data_dir).ledger())

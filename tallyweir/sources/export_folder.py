@@ -1,49 +1,109 @@
 """Bank exports as files: `<raw folder>/<owner id>/<source>/<name>.csv`.
 
-Spark does not list files of zero bytes or names that start with a dot or an underscore. Such a
-file counts as not delivered yet, which is also what an unfinished upload looks like.
+Executors list the owners' folders, and open only the files that a load asks for afterwards.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.times import EPOCH, time_literal
 from tallyweir.sources.folders import Folder
+from tallyweir.sources.task_files import locate, walk
+
+_LISTING = "path string, micros long, length long"
+_NAMES_PER_BATCH = 10_000
+_FILES_PER_BATCH = 32
+
+
+@dataclass(frozen=True)
+class RawFolder:
+    """Where exports are delivered. With `owner_id`, the source folders lie at the top."""
+
+    path: str
+    owner_id: int | None = None
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """Every file, whatever its name or size, as `schema.EXPORT_FILES` with `path` for content.
+
+        `file_id` follows from path, modification time and length, so a file that is replaced,
+        mended or completed is a new one. `arrived_at` is in UTC. A file outside every owner's
+        folder has no `owner_id`.
+        """
+        files = _list_files(spark, Folder(spark, self.path).path)
+        if self.owner_id is None:
+            owner = F.expr("try_cast(regexp_extract(path, '^(-?[0-9]+)/') AS bigint)")
+            below = F.when(owner.isNotNull(), F.expr("substr(path, instr(path, '/') + 1)"))
+        else:
+            owner, below = F.lit(self.owner_id).cast("bigint"), F.col("path")
+        return files.select(
+            F.xxhash64("path", "micros", "length").alias("file_id"),
+            owner.alias("owner_id"),
+            F.coalesce(below, "path").alias("file_path"),
+            (time_literal(EPOCH) + F.expr("micros * INTERVAL 1 MICROSECOND")).alias("arrived_at"),
+            "path",
+        )
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Add the `content` of listed files: null if one cannot be opened or is not UTF-8."""
+        spark = listed.sparkSession
+        folder = Folder(spark, self.path).path
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = locate(folder)
+
+            def content(path: str) -> bytes | None:
+                try:
+                    with files.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                        return stream.read()
+                except OSError:
+                    return None
+
+            for batch in batches:
+                for start in range(0, len(batch), _FILES_PER_BATCH):
+                    part = batch.slice(start, _FILES_PER_BATCH)
+                    contents = [content(path) for path in part["path"].to_pylist()]
+                    yield part.append_column("content", pa.array(contents, pa.binary()))
+
+        columns = f"{listed.schema.toDDL()}, content binary"
+        contents = listed.repartition(_tasks(spark), "file_id").mapInArrow(read_files, columns)
+        return contents.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
+
+
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One task lists the top of the folder, and many list what lies below each entry there."""
+
+    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = locate(folder)
+        paths = [entry.path for entry in files.get_file_info(fs.FileSelector(root))]
+        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = locate(folder)
+        found = (
+            entry
+            for batch in batches
+            for top in files.get_file_info(batch["path"].to_pylist())
+            for entry in (walk(files, top.path) if top.type == fs.FileType.Directory else [top])
+        )
+        while entries := list(islice(found, _NAMES_PER_BATCH)):
+            yield pa.record_batch(
+                {
+                    "path": [entry.path.removeprefix(f"{root}/") for entry in entries],
+                    "micros": [(entry.mtime_ns or 0) // 1000 for entry in entries],
+                    "length": [entry.size or 0 for entry in entries],
+                }
+            )
+
+    tops = spark.range(1, numPartitions=1).mapInArrow(list_top, "path string")
+    return tops.repartition(_tasks(spark), "path").mapInArrow(list_below, _LISTING)
+
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark sizes splits as if no file were below 4 MB, while most exports have a few kilobytes.
-_SPLITS_PER_TASK = 16
-_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?/"
-
-
-def read_export_folder(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """Every file of every owner as a row of `schema.EXPORT_FILES`, with arrival times in UTC."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(raw_folder)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, cores)
-    return _as_export_files(files.coalesce(tasks), raw_folder)
-
-
-def stream_export_folder(
-    spark: SparkSession, raw_folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The same rows as a stream that delivers each path once, however old its file is."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_export_files(reader.load(raw_folder), raw_folder)
-
-
-def _as_export_files(files: DataFrame, raw_folder: str) -> DataFrame:
-    """Split paths into the owner and the rest. A file that is replaced gets a new `file_id`."""
-    names = F.split(F.regexp_replace("path", _SCHEME_AND_HOST, ""), "/")
-    depth = Folder(files.sparkSession, raw_folder).depth()
-    since_epoch = F.col("modificationTime").cast("decimal(18,6)").cast("interval second")
-    return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.get(names, depth).try_cast("bigint").alias("owner_id"),
-        F.array_join(F.slice(names, depth + 2, F.size(names)), "/").alias("file_path"),
-        (time_literal(EPOCH) + since_epoch).alias("arrived_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-    ).where("owner_id IS NOT NULL")
+def _tasks(spark: SparkSession) -> int:
+    # Names are tiny beside the work they stand for, so Spark must not size these tasks by bytes.
+    return spark.sparkContext.defaultParallelism

@@ -1,6 +1,8 @@
 """Parquet tables whose rows can be added and replaced by key."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,27 @@ from tallyweir.scaling.frames import first_rows
 from tallyweir.schema import Schema, ddl
 from tallyweir.sources.folders import Run, Runs
 
+# Jobs that write again and again fold a partition once it is spread over more folders than this.
+FOLDERS_PER_PARTITION = 12
+
 _SNAPSHOT = "snapshot"
 
 
+class _Part(NamedTuple):
+    """What one run wrote to one partition: the folder `<run>/kind=<kind>/<partition>`."""
+
+    run: Run
+    kind: str
+    partition: str
+
+
 class KeyedTable:
     """A table to which each run writes only the rows that it adds or replaces.
 
     A load changes a few flags in almost every month, so rewriting months would mean rewriting
-    everything. Reading applies the replacements with one anti-join, and `compact` folds them in.
-    A row's values in the `partitions` columns must never change.
+    everything. Reading applies the replacements with one anti-join, only in the partitions that
+    have any, and `compact` folds them in. A row's value of `partition`, a number or a plain label,
+    must never change.
     """
 
     def __init__(
@@ -27,23 +41,26 @@ class KeyedTable:
         path: str,
         columns: Schema,
         key: Sequence[str],
-        partitions: Sequence[str] = (),
+        partition: str | None = None,
     ):
         self.spark = spark
         self._runs = Runs(spark, path)
         self._columns = columns
-        self._partitions = partitions
-        self._key = list(dict.fromkeys([*key, *partitions]))
-
-    def read(self) -> DataFrame:
-        """The current rows, unaffected by later writes. Filters prune partitions as usual."""
-        runs = self._live_runs()
-        rows = self._scan(self._having("added", runs)).where("kind = 'added'")
-        if replacing := self._having("replaced", runs):
-            replacements = self._scan(replacing).where("kind = 'replaced'")
-            untouched = rows.join(replacements, self._key, "left_anti")
-            rows = untouched.unionByName(first_rows(replacements, self._key, [F.desc("run")]))
-        return rows.select(*self._columns)
+        self._partition = [partition] if partition else []
+        self._key = list(dict.fromkeys([*key, *self._partition]))
+
+    def read(self, partitions: Iterable[str | int] | None = None) -> DataFrame:
+        """The current rows of all or some partitions, unaffected by later writes."""
+        parts = self._live(self._parts())
+        if partitions is not None:
+            wanted = set(map(str, partitions))
+            parts = [part for part in parts if part.partition in wanted]
+        return self._merge(parts)
+
+    def last_change(self) -> DataFrame:
+        """The rows that the latest change wrote, with their `kind`: `added` or `replaced`."""
+        changes = [run for run in self._runs.finished() if run.label != _SNAPSHOT]
+        return self._scan(changes[-1:]).select(*self._columns, "kind")
 
     def labels(self) -> list[str]:
         """The labels of all finished changes, oldest first. Compaction is not a change."""
@@ -64,33 +81,58 @@ class KeyedTable:
         runs = earlier or [self._write(rows, label, F.lit(False) if is_new is None else is_new)]
         return self._scan(runs).select(*self._columns)
 
-    def compact(self, beyond_runs: int = 0) -> None:
-        """Rewrite the table as one snapshot if more than so many runs have replaced rows."""
-        if len(self._having("replaced", self._live_runs())) > beyond_runs:
-            self._write(self.read(), _SNAPSHOT, F.lit(True))
+    def compact(self, beyond_folders: int = 1) -> None:
+        """Rewrite each partition that is spread over more than so many folders as one."""
+        live = self._live(self._parts())
+        spread = Counter(part.partition for part in live)
+        if crowded := [part for part in live if spread[part.partition] > beyond_folders]:
+            self._write(self._merge(crowded), _SNAPSHOT, F.lit(True))
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that a snapshot has made unnecessary. The runs' markers must stay."""
-        superseded = {run.path for run in set(self._runs.finished()) - set(self._live_runs())}
-        folders = self._runs.matching("run=*/kind=*")
-        return [folder for folder in folders if folder.rpartition("/")[0] in superseded]
+        """The data folders that compaction has made unnecessary. The runs' markers must stay."""
+        parts = self._parts()
+        superseded = sorted(set(parts) - set(self._live(parts)))
+        return [self._folder(part.run.path, part.kind, part.partition) for part in superseded]
 
     def _write(self, rows: DataFrame, label: str, is_new: Column) -> Run:
         kind = F.when(is_new, "added").otherwise("replaced").alias("kind")
-        folders = ["kind", *self._partitions]
+        folders = ["kind", *self._partition]
         arranged = rows.select(*self._columns, kind).hint("rebalance", *folders)
         # Sorting by the leading key lets a filter on it skip most of each file.
         writer = arranged.sortWithinPartitions(*folders, self._key[0]).write.format("parquet")
         return self._runs.write(writer.partitionBy(*folders), label)
 
-    def _live_runs(self) -> list[Run]:
-        runs = self._runs.finished()
-        start = max((i for i, run in enumerate(runs) if run.label == _SNAPSHOT), default=0)
-        return runs[start:]
+    def _folder(self, run: str, kind: str, partition: str) -> str:
+        return "/".join([run, f"kind={kind}", *(f"{name}={partition}" for name in self._partition)])
+
+    def _parts(self) -> list[_Part]:
+        finished, parts = {run.path: run for run in self._runs.finished()}, []
+        for folder in self._runs.matching(self._folder("run=*", "*", "*")):
+            run, _, below = folder.rpartition("/kind=")
+            if run in finished:
+                parts.append(_Part(finished[run], below.partition("/")[0], below.partition("=")[2]))
+        return sorted(parts)
+
+    @staticmethod
+    def _live(parts: Sequence[_Part]) -> list[_Part]:
+        start = {part.partition: part.run for part in parts if part.run.label == _SNAPSHOT}
+        return [part for part in parts if part.run >= start.get(part.partition, part.run)]
+
+    def _merge(self, parts: Sequence[_Part]) -> DataFrame:
+        replacing = [part for part in parts if part.kind == "replaced"]
+        changed = {part.partition for part in replacing}
+        rows = self._rows([part for part in parts if part.partition not in changed])
+        if changed:
+            added = [part for part in parts if part.partition in changed and part.kind == "added"]
+            replacements = self._rows(replacing)
+            rows = rows.unionByName(self._rows(added).join(replacements, self._key, "left_anti"))
+            rows = rows.unionByName(first_rows(replacements, self._key, [F.desc("run")]))
+        return rows.select(*self._columns)
 
-    def _having(self, kind: str, runs: Sequence[Run]) -> list[Run]:
-        present = set(self._runs.matching(f"run=*/kind={kind}"))
-        return [run for run in runs if f"{run.path}/kind={kind}" in present]
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
+        wanted = [f"{part.run.number}/{part.kind}/{part.partition}".rstrip("/") for part in parts]
+        folder = F.concat_ws("/", F.expr("int(split_part(run, '-', 1))"), "kind", *self._partition)
+        return self._scan(sorted({part.run for part in parts})).where(folder.isin(wanted))
 
     def _scan(self, runs: Sequence[Run]) -> DataFrame:
         columns = {**self._columns, "run": "string", "kind": "string"}

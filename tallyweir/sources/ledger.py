@@ -15,7 +15,7 @@ class Ledger(KeyedTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = ledger_columns(*LEDGER, "month")
-        super().__init__(spark, f"{folder}/transactions", columns, TXN_KEY, partitions=["month"])
+        super().__init__(spark, f"{folder}/transactions", columns, TXN_KEY, partition="month")
         self.folder = folder
 
     def upsert(self, rows: DataFrame, label: str = "", is_new: Column | None = None) -> DataFrame:

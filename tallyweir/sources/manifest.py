@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.times import time_literal
@@ -16,6 +16,7 @@ MANIFEST: Schema = {
     "owner_id": "bigint",
     "status": "string",
     "valid_rows": "bigint",
+    "duplicate_rows": "bigint",
     "new_rows": "bigint",
     "archived_as": "string",
     "file_path": "string",
@@ -42,11 +43,22 @@ class Manifest:
         """Every attempt at every file."""
         return self._output.history(MANIFEST)
 
+    def attempts(self) -> DataFrame:
+        """As `read`, with the `previous_status` of the same owner's path, if it came before."""
+        by_path = Window.partitionBy("owner_id", "file_path")
+        in_order = by_path.orderBy("loaded_at", "arrived_at", "file_id")
+        return self.read().withColumn("previous_status", F.lag("status").over(in_order))
+
+    def never_tried(self, files: DataFrame) -> DataFrame:
+        """Those of `files` that no load has seen."""
+        return files.join(self.read(), "file_id", "left_anti")
+
     def without_archived(self, files: DataFrame) -> DataFrame:
         """Those of `files` that no load has finished with."""
         return files.join(self.read().where("archived_as IS NOT NULL"), FILE_KEY, "left_anti")
 
     def awaiting_retry(self) -> DataFrame:
-        """The latest attempt at each export that has only ever been rejected or empty."""
-        failed = self.without_archived(self.read().where("status != 'ignored'"))
-        return first_rows(failed, FILE_KEY, [F.desc("loaded_at")])
+        """The latest attempt at each path, where the export was rejected or had no valid row."""
+        newest = [F.desc(name) for name in ("loaded_at", "arrived_at", "valid_rows")]
+        latest = first_rows(self.read(), ["owner_id", "file_path"], newest)
+        return latest.where("status IN ('rejected', 'no_valid_rows')")

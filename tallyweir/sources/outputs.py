@@ -2,12 +2,17 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyweir.functions.literals import empty_table
 from tallyweir.schema import Schema, ddl
 from tallyweir.sources.folders import Folder, Runs
+from tallyweir.sources.mirror import mirror
 
+_ENDINGS = {"text": "md"}
 _WRITE_OPTIONS = {
     "csv": {
         "header": True,
@@ -32,6 +37,10 @@ class Output:
         run = self._runs.write(rows.write.format("parquet"))
         return self._spark.read.schema(rows.schema).parquet(run.path)
 
+    def exists(self) -> bool:
+        """Whether any edition is complete."""
+        return bool(self._runs.finished())
+
     def latest(self) -> DataFrame:
         """The newest complete edition."""
         runs = self._runs.finished()
@@ -48,11 +57,17 @@ class Output:
 
 
 class MonthlyOutput:
-    """A result in folders by month, of which a run replaces only the months that it covers."""
+    """A result whose months each keep one place, `<path>/month=<month>/part-<n>.<format>`.
+
+    A run is first written whole as an edition in `<path>.editions`. Its files are then copied over
+    those of the months it covers, and any that are left over are emptied, so a plain reader of
+    `path` finds each current record once. After a stop, publishing again puts that right.
+    """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "csv"):
         self._spark = spark
-        self._runs = Runs(spark, path)
+        self._place = Folder(spark, path)
+        self._editions = Runs(spark, f"{self._place.path}.editions")
         self._format = file_format
 
     def publish(
@@ -66,27 +81,29 @@ class MonthlyOutput:
 
         Files are sorted by `order`, and `subfolders` names columns that divide a month further.
         """
+        options = _WRITE_OPTIONS.get(self._format, {})
         arranged = rows.hint("rebalance", "month").sortWithinPartitions("month", *order)
         writer = arranged.write.format(self._format).partitionBy("month", *subfolders)
-        run = self._runs.write(writer.options(**_WRITE_OPTIONS.get(self._format, {})))
-        for month in months:
-            Folder(self._spark, f"{run.path}/month={month}").create()
-
-    def folders(self) -> dict[str, str]:
-        """The folder that holds the current edition of each month."""
-        finished = {run.path for run in self._runs.finished()}
-        current = {}
-        for path in sorted(self._runs.matching("run=*/month=*")):
-            run, _, month = path.rpartition("/month=")
-            if run in finished:
-                current[month] = path
-        return current
+        edition = Folder(self._spark, self._editions.write(writer.options(**options)).path)
+        covered = {f"month={month}" for month in months}
+        covered |= {path.rpartition("/")[2] for path in edition.matching("month=*")}
+        blank = _blank_file(rows.drop("month", *subfolders), self._format)
+        ending = _ENDINGS.get(self._format, self._format)
+        mirror(self._spark, edition.path, self._place.path, sorted(covered), ending, blank)
 
     def read(self, columns: Schema) -> DataFrame:
-        """The current edition of every month. `columns` are those written, `month` included."""
-        folders = list(self.folders().values())
-        if not folders:
+        """The current records of every month. `columns` are those written, `month` included."""
+        if not self._place.matching("month=*"):
             return empty_table(self._spark, columns)
         reader = self._spark.read.format(self._format).schema(ddl(columns))
-        reader = reader.options(basePath=self._runs.path, **_READ_OPTIONS.get(self._format, {}))
-        return reader.load(folders).select(*columns)
+        reader = reader.options(**_READ_OPTIONS.get(self._format, {}))
+        return reader.load(self._place.path).select(*columns)
+
+
+def _blank_file(rows: DataFrame, file_format: str) -> bytes:
+    """A file with the columns of `rows` and no record."""
+    if file_format == "parquet":
+        sink = pa.BufferOutputStream()
+        pq.write_table(to_arrow_schema(rows.schema).empty_table(), sink)
+        return sink.getvalue().to_pybytes()
+    return f"{','.join(rows.columns)}\n".encode() if file_format == "csv" else b""

@@ -18,6 +18,10 @@ class Tables:
         """CSV downloads waiting to be loaded, one row per file with its whole text."""
         return use_all_cores(self._read("export_files", schema.EXPORT_FILES), "file_id")
 
+    def followup_files(self) -> DataFrame:
+        """The next week's downloads, as `export_files`."""
+        return use_all_cores(self._read("followup_files", schema.EXPORT_FILES), "file_id")
+
     def staged_rows(self) -> DataFrame:
         """Typed statement rows that are not yet validated, enriched or deduplicated."""
         return use_all_cores(self._read("staged_rows", schema.STAGED_ROWS), "row_id")

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.schema import Schema, ddl
-from tallyweir.sources.keyed_table import KeyedTable
-
-_BATCHES_BETWEEN_COMPACTIONS = 24
+from tallyweir.sources.keyed_table import FOLDERS_PER_PARTITION, KeyedTable
 
 # State never expires here, so unless the session says otherwise it is kept on disk, not on heap.
 _STATE_SETTINGS = {
@@ -66,9 +64,9 @@ class StreamingJob(ABC):
         """What the job has stored so far."""
 
     def _table(
-        self, name: str, columns: Schema, key: Sequence[str], partitions: Sequence[str] = ()
+        self, name: str, columns: Schema, key: Sequence[str], partition: str | None = None
     ) -> KeyedTable:
-        table = KeyedTable(self.spark, f"{self.folder}/{name}", columns, key, partitions)
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", columns, key, partition)
         self._tables.append(table)
         return table
 
@@ -79,4 +77,4 @@ class StreamingJob(ABC):
             batch.write.format("noop").mode("append").save()
         self.store(batch, label)
         for table in self._tables:
-            table.compact(beyond_runs=_BATCHES_BETWEEN_COMPACTIONS)
+            table.compact(FOLDERS_PER_PARTITION)

@@ -4,35 +4,54 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.jobs.load import load_exports, report_outcomes
+from tallyweir.jobs.load import load_listed, report_outcomes, waiting_files
 from tallyweir.settings import Settings
+from tallyweir.sources.export_folder import RawFolder
 from tallyweir.sources.ledger import Ledger
+from tallyweir.sources.manifest import Manifest
 from tallyweir.streaming.base import StreamingJob
 
 
 class ExportWatcher(StreamingJob):
-    """Runs a full load, with both flag passes, for each batch of `stream_export_folder`.
+    """Runs a full load, with both flag passes, whenever a raw folder has something new.
 
-    The ledger is the state: a replayed batch finds its rows already there. Rejected files stay
-    where they are and are listed by `Manifest.awaiting_retry`. The stream offers a path only once;
-    `load_folder` retries rejected files and takes those that were replaced under the same name.
+    Spark's file stream offers each path only once, but banks reuse names and owners mend files. So
+    a batch is whatever the folder holds that the manifest has not archived, and the stream only
+    sets the pace. A replayed batch finds its files archived, or its rows stored.
+
+    Rejected files stay where they are and are listed by `Manifest.awaiting_retry`. They are tried
+    again at every start and along with every arrival.
     """
 
     def __init__(
         self,
         spark: SparkSession,
+        raw: RawFolder,
         ledger_folder: str,
         settings: Settings,
         clock: Callable[[], datetime] = datetime.now,
     ):
         super().__init__(spark, ledger_folder)
         self.ledger = Ledger(spark, ledger_folder)
+        self._raw = raw
         self._settings = settings
         self._clock = clock
+        self._has_retried = False
+
+    def watch(self, every: str | None = None) -> StreamingQuery:
+        """Look at the folder at an interval such as `10 minutes`, or just once."""
+        self._has_retried = False
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self.start(ticks, every)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        report_outcomes(load_exports(batch, self.ledger, self._settings, self._clock()))
+        waiting = waiting_files(self._raw, self.ledger)
+        if self._has_retried and Manifest(self.ledger).never_tried(waiting).isEmpty():
+            return
+        report_outcomes(load_listed(waiting, self._raw, self.ledger, self._settings, self._clock()))
+        self._has_retried = True
 
     def result(self) -> DataFrame:
         return self.ledger.read()

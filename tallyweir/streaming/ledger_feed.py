@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.money import money_sum
 from tallyweir.functions.predicates import is_expense, is_real
-from tallyweir.functions.times import label_of_month_number, month_number
-from tallyweir.operators.periods import with_month
+from tallyweir.operators.periods import months_in, months_near, with_month
 from tallyweir.operators.recurring import OWNER_MERCHANT, RECURRING_MONTH_HITS, recent_rows
 from tallyweir.operators.reports.summaries import FLOWS, dashboard_summary
 from tallyweir.operators.transfers.partners import PairingRule, as_legs, partner_pairs
-from tallyweir.scaling.frames import look_up
+from tallyweir.scaling.frames import look_up, sharing_keys
 from tallyweir.scaling.ordered import OrderedGroups
-from tallyweir.scaling.workspace import materialise
 from tallyweir.schema import MONEY, MONEY_SUM, OWNER_MONTH, TIME, TXN_KEY, ledger_columns
 from tallyweir.streaming.base import StreamingJob
 
@@ -49,7 +47,7 @@ class DashboardSummary(StreamingJob):
 class TransferPairs(StreamingJob):
     """Reports each pair of unflagged partners once, in the batch that brings its second leg.
 
-    Legs wait in a table by month, of which a batch reads only the months within its reach.
+    Legs wait in a table by month, of which a batch takes only its own owners within reach.
     """
 
     _LEG = ledger_columns(*TXN_KEY, "posted_at", "account", "amount", "imported_at", "month")
@@ -65,17 +63,21 @@ class TransferPairs(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, rule: PairingRule = PairingRule()):
         super().__init__(spark, folder)
         self._rule = rule
-        self._legs = self._table("legs", self._LEG, TXN_KEY, partitions=["month"])
+        self._legs = self._table("legs", {**self._LEG, "batch": "string"}, TXN_KEY, "month")
         self._pairs = self._table("pairs", self._PAIR, ["owner_id", "a_txn_id", "b_txn_id"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return with_month(feed.where(is_real())).select(*self._LEG)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        arrived = self._legs.append(batch, label)
-        known = self._legs.read().where(F.col("month").isin(self._months_in_reach(arrived)))
+        arrived = self._legs.append(batch.withColumn("batch", F.lit(label)), label)
+        in_reach = self._legs.read(months_near(arrived, self._rule.window_days))
+        known = sharing_keys(in_reach, arrived, ["owner_id"])
+        # Two legs of one batch find each other from both sides, of which the lower id reports.
+        found = partner_pairs(as_legs(arrived), as_legs(known), self._rule)
+        found = found.where("leg.batch != partner.batch OR leg.txn_id < partner.txn_id")
         ends = "struct(leg.txn_id, leg.amount), struct(partner.txn_id, partner.amount)"
-        pairs = partner_pairs(as_legs(arrived), as_legs(known), self._rule).selectExpr(
+        pairs = found.selectExpr(
             "owner_id",
             f"least({ends}).txn_id AS a_txn_id",
             f"greatest({ends}).txn_id AS b_txn_id",
@@ -83,64 +85,58 @@ class TransferPairs(StreamingJob):
             f"greatest({ends}).amount AS b_amount",
             "greatest(leg.imported_at, partner.imported_at) AS complete_at",
         )
-        # Two legs of one batch find each other from both sides.
-        self._pairs.append(pairs.distinct(), label)
+        self._pairs.append(pairs, label)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
-    def _months_in_reach(self, legs: DataFrame) -> list[str]:
-        window = self._rule.window_days
-        first, last = (month_number(f"date(posted_at) + {days}") for days in (-window, window))
-        reach = legs.select(F.explode(F.sequence(first, last)).alias("number")).distinct()
-        return [row[0] for row in reach.select(label_of_month_number(F.col("number"))).collect()]
-
 
 class RecurringMerchants(StreamingJob):
-    """Announces a merchant as recurring for an owner once its second recent month arrives."""
-
-    output_mode = "update"
+    """Announces a merchant as recurring for an owner once its second recent month arrives.
 
-    _MERCHANT = {
-        "owner_id": "bigint",
-        "merchant": "string",
-        "month_hits": "bigint",
-        "n": "bigint",
-        "detected_at": TIME,
-    }
+    Each owner's merchant is one row, which lists when each of its months became known. The rows lie
+    in `buckets` by owner, a number that must not change later; a batch reads only its own.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, now: datetime):
+    def __init__(self, spark: SparkSession, folder: str, now: datetime, buckets: int = 16):
         super().__init__(spark, folder)
         self._now = now
-        month = {**ledger_columns(*OWNER_MERCHANT, "month"), "n": "bigint", "known_at": TIME}
-        self._months = self._table("months", month, [*OWNER_MERCHANT, "month"])
-        self._merchants = self._table("merchants", self._MERCHANT, OWNER_MERCHANT)
+        self._buckets = buckets
+        columns = {
+            **ledger_columns(*OWNER_MERCHANT),
+            "months": f"array<struct<known_at: {TIME}, month: string, n: bigint>>",
+            "bucket": "int",
+        }
+        self._merchants = self._table("merchants", columns, OWNER_MERCHANT, "bucket")
 
     def transform(self, feed: DataFrame) -> DataFrame:
+        bucket = f"pmod(hash(owner_id), {self._buckets}) AS bucket"
         return (
             recent_rows(feed, self._now)
             .where("merchant IS NOT NULL")
-            .groupBy(*OWNER_MERCHANT, "month")
-            .agg(F.count("*").alias("n"), F.min("imported_at").alias("known_at"))
+            .selectExpr(*OWNER_MERCHANT, bucket, "imported_at AS known_at", "month", "1L AS n")
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        touched = self._months.upsert(batch, label)
-        known_at = F.sort_array(F.collect_list("known_at"))
+        buckets = [row.bucket for row in batch.select("bucket").distinct().collect()]
+        known = sharing_keys(self._merchants.read(buckets), batch, OWNER_MERCHANT)
         merchants = (
-            self._months.read()
-            .join(touched, OWNER_MERCHANT, "left_semi")
-            .groupBy(*OWNER_MERCHANT)
-            .agg(
-                F.count("*").alias("month_hits"),
-                F.sum("n").alias("n"),
-                F.get(known_at, RECURRING_MONTH_HITS - 1).alias("detected_at"),
-            )
+            batch.unionByName(known.select(*OWNER_MERCHANT, "bucket", F.inline("months")))
+            .groupBy(*OWNER_MERCHANT, "bucket", "month")
+            .agg(F.min("known_at").alias("known_at"), F.sum("n").alias("n"))
+            .groupBy(*OWNER_MERCHANT, "bucket")
+            .agg(F.expr("sort_array(collect_list(struct(known_at, month, n))) AS months"))
         )
-        self._merchants.upsert(merchants.where(f"month_hits >= {RECURRING_MONTH_HITS}"), label)
+        self._merchants.upsert(merchants, label)
 
     def result(self) -> DataFrame:
-        return self._merchants.read()
+        recurring = self._merchants.read().where(f"size(months) >= {RECURRING_MONTH_HITS}")
+        return recurring.selectExpr(
+            *OWNER_MERCHANT,
+            "bigint(size(months)) AS month_hits",
+            "aggregate(months.n, 0L, (total, n) -> total + n) AS n",
+            f"months[{RECURRING_MONTH_HITS - 1}].known_at AS detected_at",
+        )
 
 
 class BudgetAlerts(StreamingJob):
@@ -157,9 +153,13 @@ class BudgetAlerts(StreamingJob):
         super().__init__(spark, folder)
         self._budgets = budgets.withColumnRenamed("monthly_amount", "budget")
         group = ledger_columns(*self._GROUP)
-        spending = {"spent": MONEY_SUM, "spent_before": MONEY_SUM}
+        spending = {
+            **dict.fromkeys(["spent", "spent_before"], MONEY_SUM),
+            **dict.fromkeys(["alerted", "alerted_before"], "boolean"),
+            "budget": MONEY,
+        }
         alert = {"budget": MONEY, "txn_id": "string", "alerted_at": TIME, "spent_then": MONEY_SUM}
-        self._totals = self._table("totals", {**group, **spending}, self._GROUP)
+        self._totals = self._table("totals", {**group, **spending}, self._GROUP, "month")
         self._alerts = self._table("alerts", {**group, **alert}, self._GROUP)
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -167,19 +167,18 @@ class BudgetAlerts(StreamingJob):
         return expenses.selectExpr(*self._GROUP, *self._ORDER, "-amount AS size")
 
     def store(self, batch: DataFrame, label: str) -> None:
+        before = sharing_keys(self._totals.read(months_in(batch)), batch, ["owner_id"])
         totals = (
             batch.groupBy(*self._GROUP)
             .agg(money_sum("size").alias("size"))
-            .join(self._totals.read(), self._GROUP, "left")
+            .join(before.drop("budget"), self._GROUP, "left")
+            .join(self._budgets, ["owner_id", "category"], "left")
             .withColumn("spent_before", F.expr("coalesce(spent, 0)"))
             .withColumn("spent", F.expr("spent_before + size").cast(MONEY_SUM))
+            .withColumn("alerted_before", F.expr("alerted IS TRUE"))
+            .withColumn("alerted", F.expr("alerted_before OR spent > budget"))
         )
-        crossing = materialise(
-            self._totals.upsert(totals, label)
-            .join(self._budgets, ["owner_id", "category"])
-            .where("spent > budget")
-            .join(self._alerts.read(), self._GROUP, "left_anti")
-        )
+        crossing = self._totals.upsert(totals, label).where("alerted AND NOT alerted_before")
         expenses = look_up(batch, crossing, self._GROUP, "inner")
         alerts = (
             OrderedGroups.of(expenses, self._GROUP, self._ORDER)

@@ -1,25 +1,23 @@
-"""Jobs on a live feed of typed statement rows (`schema.STAGED_ROWS`)."""
+"""Jobs on a live feed of typed statement rows (`schema.STAGED_ROWS`).
+
+Copies of a transaction were posted at the same time. The ids seen so far are therefore kept by
+month, and a batch reads only its own months, however long after the first a copy comes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.functions.money import money_sum
+from tallyweir.functions.text import TransferWording
+from tallyweir.operators.dedupe import new_transactions
 from tallyweir.operators.enrich import identify, text_flags, with_merchant
+from tallyweir.operators.periods import months_in, with_month
 from tallyweir.operators.reports.breakdowns import category_sums
 from tallyweir.operators.rules import RuleSet
+from tallyweir.scaling.frames import sharing_keys
 from tallyweir.schema import MONEY_SUM, OWNER_MONTH, TXN_KEY, ledger_columns
 from tallyweir.streaming.base import StreamingJob
 
-_SALTS = 256
-
-
-def first_arrivals(feed: DataFrame) -> DataFrame:
-    """Each valid transaction of a feed once, however long after it its copies come.
-
-    Copies are first thinned out under a salt, so that a flood of one row is shared among tasks.
-    """
-    salted = identify(feed).withColumn("salt", F.pmod("row_id", _SALTS))
-    return salted.dropDuplicates([*TXN_KEY, "salt"]).dropDuplicates(TXN_KEY).drop("salt")
-
 
 class NewRows(StreamingJob):
     """Passes on each transaction exactly once, unless a given ledger already holds it."""
@@ -28,37 +26,55 @@ class NewRows(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame):
         super().__init__(spark, folder)
-        self._known = ledger.select(*TXN_KEY)
-        self._emitted = self._table("rows", ledger_columns(*self._COLUMNS), TXN_KEY)
+        self._stored = ledger.select(*TXN_KEY)
+        columns = ledger_columns(*self._COLUMNS, "month")
+        self._emitted = self._table("rows", columns, TXN_KEY, "month")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return first_arrivals(feed).select(*self._COLUMNS)
+        return with_month(identify(feed))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self._emitted.append(batch.join(self._known, TXN_KEY, "left_anti"), label)
+        emitted = self._emitted.read(months_in(batch)).select(*TXN_KEY)
+        known = sharing_keys(emitted.union(self._stored), batch, ["owner_id"])
+        self._emitted.append(new_transactions(batch, known, ["row_id"]), label)
 
     def result(self) -> DataFrame:
-        return self._emitted.read()
+        return self._emitted.read().select(*self._COLUMNS)
 
 
 class CategoryTotals(StreamingJob):
     """Keeps monthly category totals current. Transfers are recognised by wording only."""
 
-    output_mode = "update"
+    _GROUP = [*OWNER_MONTH, "category"]
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RuleSet):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: RuleSet,
+        wording: TransferWording = TransferWording(),
+    ):
         super().__init__(spark, folder)
         self._rules = rules
-        key = [*OWNER_MONTH, "category"]
-        columns = {**ledger_columns(*key), "total": MONEY_SUM, "n": "bigint"}
-        self._totals = self._table("totals", columns, key)
+        self._wording = wording
+        counted = ledger_columns(*TXN_KEY, "month", "category", "amount", "internal_transfer")
+        totals = {**ledger_columns(*self._GROUP), "total": MONEY_SUM, "n": "bigint"}
+        self._counted = self._table("counted", counted, TXN_KEY, "month")
+        self._totals = self._table("totals", totals, self._GROUP, "month")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        rows = with_merchant(first_arrivals(feed)).withColumns(text_flags())
-        return category_sums(self._rules.categorise_each(rows))
+        return with_month(identify(feed))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self._totals.upsert(batch, label)
+        months = months_in(batch)
+        known = sharing_keys(self._counted.read(months), batch, ["owner_id"])
+        fresh = new_transactions(batch, known, ["row_id"])
+        rows = with_merchant(fresh).withColumns(text_flags(self._wording))
+        gains = category_sums(self._counted.append(self._rules.categorise_each(rows), label))
+        before = self._totals.read(months).join(gains, self._GROUP, "left_semi")
+        totals = gains.unionByName(before).groupBy(*self._GROUP)
+        totals = totals.agg(money_sum("total").alias("total"), F.sum("n").alias("n"))
+        self._totals.upsert(totals, label)
 
     def result(self) -> DataFrame:
         return self._totals.read()

@@ -11,7 +11,17 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from functools import cache
 from itertools import groupby
 
-from tallyweir.functions.text import REFUND_WORDS, TransferWording
+# The default words for refunds and for the three tiers of transfers.
+_REFUND_WORDS = (
+    "refund return credit adjustment reversal chargeback dispute correction overcharge".split()
+)
+_TRANSFER_WORDS = (
+    "general credit card deposit, card payment, payment received, bpay, direct debit, transfer, "
+    "pay anyone, qantas money, visa, mastercard, amex"
+).split(", ")
+_TRANSFER_PHRASES = ("card payment", "internal transfer", "account sweep")
+_TRANSFER_HINTS = ("transfer", "withdrawal", "deposit", "internal", "sweep")
+_BILL_WORDS = ("rent", "bpay", "bill", "insurance", "utilities")
 
 CENT = Decimal("0.01")
 _CLOCKS = ("", " %H:%M", " %H:%M:%S")
@@ -52,7 +62,6 @@ def fingerprint(row: dict) -> str:
 
 
 def text_flags(row: dict) -> dict:
-    wording = TransferWording()
     described, named = ((row[name] or "").lower() for name in ("description_raw", "merchant"))
 
     def fenced(text):
@@ -62,13 +71,13 @@ def text_flags(row: dict) -> dict:
         return any(word in text for word in words for text in texts)
 
     tiers = (
-        holds(map(fenced, wording.whole_words), fenced(described), fenced(named)),
-        holds(wording.phrases, described),
-        holds(wording.hints, described, named)
+        holds(map(fenced, _TRANSFER_WORDS), fenced(described), fenced(named)),
+        holds(_TRANSFER_PHRASES, described),
+        holds(_TRANSFER_HINTS, described, named)
         and not (row["amount"] % 50 or -100 < row["amount"] < 100)
-        and not holds(wording.bill_words, named),
+        and not holds(_BILL_WORDS, named),
     )
-    return {"internal_transfer": any(tiers), "is_refund": holds(REFUND_WORDS, described)}
+    return {"internal_transfer": any(tiers), "is_refund": holds(_REFUND_WORDS, described)}
 
 
 @cache
@@ -239,9 +248,13 @@ class Export:
 
 @cache
 def exports(data) -> list[Export]:
+    return picked_up(data, data.rows("export_files"))
+
+
+def picked_up(data, files) -> list[Export]:
     profiles = {profile["source"]: profile for profile in data.rows("source_profiles")}
     found = []
-    for file in data.rows("export_files"):
+    for file in files:
         source, _, name = file["file_path"].partition("/")
         if source and "/" not in name and name.endswith(".csv") and not name.startswith("."):
             about = file | {"source": source, "file_name": name}
@@ -250,13 +263,19 @@ def exports(data) -> list[Export]:
 
 
 @cache
-def typed_records(data) -> list[dict]:
-    return [row for export in exports(data) if not export.reason for row in export.typed()]
+def typed_records(data, table: str = "export_files") -> list[dict]:
+    return records_of(picked_up(data, data.rows(table)))
+
+
+def records_of(found: list[Export]) -> list[dict]:
+    return [row for export in found if not export.reason for row in export.typed()]
 
 
-def loaded_ledger(data, stored, now: datetime, recent_from: datetime) -> list[dict]:
-    """The whole ledger after one load of all exports."""
-    firsts = first_copies(typed_records(data), "arrived_at", "file_id", "row_no")
+def loaded_ledger(
+    data, stored, now: datetime, recent_from: datetime, table: str = "export_files"
+) -> list[dict]:
+    """The whole ledger after one load of all the exports in a table."""
+    firsts = first_copies(typed_records(data, table), "arrived_at", "file_id", "row_no")
     rows = [dict(row) for row in [*stored, *new_ledger_rows(data, firsts, stored, now)]]
     paired = newly_paired(rows)
     for (_, name), group in grouped(rows, lambda row: (row["owner_id"], row["merchant"])).items():

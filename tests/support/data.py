@@ -18,6 +18,7 @@ from tallyweir import schema
 _FLAGS = ("recurring", "internal_transfer", "is_refund")
 TABLES = {
     "export_files": schema.EXPORT_FILES,
+    "followup_files": schema.EXPORT_FILES,
     "staged_rows": schema.STAGED_ROWS,
     "ledger_txns": schema.LEDGER,
     "legacy_txns": {
@@ -120,6 +121,15 @@ def assert_same_rows(result: DataFrame, expected: Iterable[Mapping]) -> None:
     assert len(actual) == len(wanted)
 
 
+def stated_columns(path: Path) -> dict[str, list[tuple[str, str]]]:
+    """From paragraphs of a query's name and its columns: the names and types of each query."""
+    paragraphs = (text.split() for text in path.read_text(encoding="utf-8").split("\n\n"))
+    return {
+        query: list(zip(words[::2], (kind.rstrip(",") for kind in words[1::2])))
+        for query, *words in paragraphs
+    }
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]):
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -167,6 +167,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     rule_columns = ("rule_no", "pattern", "category", "subcategory", "fixed")
     return {
         "export_files": _export_files(random),
+        "followup_files": _followup_files(Random(seed + 1)),
         "staged_rows": staged,
         "ledger_txns": ledger,
         "legacy_txns": _legacy_rows(random, ledger),
@@ -301,6 +302,20 @@ def _export_files(random: Random) -> list[dict]:
     ]
 
 
+def _followup_files(random: Random) -> list[dict]:
+    paths = [*PATHS, "bank/_a.csv", "bank/12:30 [b] {c,d}.csv", f"wallet/{'long ' * 40}.csv"]
+    return [
+        {
+            "file_id": 1000 + number,
+            "owner_id": random.choice([1, 50, 51]),
+            "file_path": random.choice(paths),
+            "arrived_at": datetime(2025, 12, random.randint(3, 6)),
+            "content": content,
+        }
+        for number, content in enumerate([None, "", *(_csv_text(random) for _ in range(50))])
+    ]
+
+
 def _csv_text(random: Random) -> str:
     header = random.choice(HEADERS)
     dates = random.sample(DATE_CELLS, 4)

@@ -25,7 +25,7 @@ def test_every_command_runs_on_one_ledger(spark, tmp_path, capsys):
     run("load", *raw, *settings, *now)
     bank.deliver(tmp_path / "raw", "7/summit_card/a.csv", bank.CARD)
     run("watch", *raw, *settings)
-    run("migrate", "--legacy", f"{tmp_path}/legacy")
+    run("migrate", "--legacy", f"{tmp_path}/legacy", *settings)
     run("recategorise", *settings)
     run("compact")
     assert "run=000000001" in capsys.readouterr().out
@@ -33,9 +33,10 @@ def test_every_command_runs_on_one_ledger(spark, tmp_path, capsys):
     assert (migrated.category, migrated.is_refund) == ("Food", False)
 
     run("report", *out, "--month", "2025-08")
-    assert "**Net:** $2,991.50" in published("report").first().report
-    run("report-all", *out)
-    assert published("report").count() == 3
+    assert "**Net:** $2,991.50" in spark.read.parquet(f"{tmp_path}/out/report").first().report
+    for command in ("report-all", "reissue"):
+        run(command, *out)
+        assert spark.read.parquet(f"{tmp_path}/out/report").count() == 3
     run("dashboard", *out, *now)
     assert published("opening_view").first().transfer_count == 2
     run("diagnose", *out, "--month", "2025-08")

@@ -1,25 +1,36 @@
 """Loads and upkeep jobs: what they store, and that repeating or resuming them is harmless."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir.jobs import maintenance, weekly
-from tallyweir.jobs.load import append_staged, load_folder
+from tallyweir.functions.text import TransferWording
+from tallyweir.jobs import flags, maintenance, weekly
+from tallyweir.jobs.load import append_staged, load_folder, load_listed, waiting_files
 from tallyweir.operators.rules import RuleSet
 from tallyweir.operators.transfers.partners import PairingRule
 from tallyweir.plans.defaults import LEDGER_TIME, working_ledger
 from tallyweir.plans.sql import sql_for
-from tallyweir.schema import LEDGER
+from tallyweir.schema import LEDGER, STAGED_ROWS
 from tallyweir.settings import Settings
+from tallyweir.sources.export_folder import RawFolder
 from tallyweir.sources.ledger import Ledger
 from tallyweir.sources.manifest import Manifest
 from tallyweir.sources.tables import Tables
 from tests.support import bank
 from tests.support.by_hand import key
-from tests.support.data import assert_same_rows, column_by, frame, rows_of, txn
+from tests.support.data import (
+    assert_same_rows,
+    column_by,
+    frame,
+    plan_of,
+    rows_of,
+    session_settings,
+    txn,
+)
 
 
 class Stopped(Exception):
@@ -103,6 +114,109 @@ def test_idle_owners_are_flagged_after_an_append_or_a_new_rule(spark, raw, ledge
     assert flagged_rows_of_idle_owner() == 4
 
 
+def test_idle_owners_are_flagged_when_the_cutoff_moves_back(spark, raw, ledger, settings):
+    days = ("2025-02-28 12:00", "2025-03-28")
+    ledger.append(frame(spark, [txn(day, day, "-5", merchant="GYM") for day in days]))
+    for now, recurring in [("2025-05-30 23:00", 0), ("2025-05-31 08:00", 2)]:
+        load_folder(spark, str(raw), ledger.folder, settings, datetime.fromisoformat(now))
+        assert ledger.read().where("owner_id = 1 AND recurring").count() == recurring
+
+
+def test_every_file_is_accounted_for(raw, ledger, settings, caplog):
+    header, thanks, _ = bank.CARD.splitlines()
+    files = {
+        "7/summit_card/_aug.csv": f"{header}\n1/8/2025,A,-1",
+        "7/summit_card/export 12:30 [1] {a,b}#.csv": f"{header}\n1/8/2025,B,-1\n1/8/2025,B,-1",
+        "7/summit_card/empty.csv": "",
+        "7/summit_card/.hidden.csv": thanks,
+        "summit_card/no owner.csv": bank.CARD,
+        "8": bank.CARD,
+    }
+    for path, content in files.items():
+        bank.deliver(raw, path, content)
+    outcomes = load(raw, ledger, settings).outcomes
+    described = F.concat_ws(" ", "owner_id", "status", "reason", "duplicate_rows")
+    assert column_by(outcomes.withColumn("status", described), "file_path", "status") == {
+        "harbour_bank/août 100%.csv": "7 loaded 0",
+        "summit_card/a.csv": "7 loaded 0",
+        "summit_card/_aug.csv": "7 loaded 0",
+        "summit_card/export 12:30 [1] {a,b}#.csv": "7 loaded 2",
+        "summit_card/empty.csv": "7 rejected unreadable 0",
+        "summit_card/.hidden.csv": "7 ignored 0",
+        "summit_card/no owner.csv": "ignored 0",
+        "8": "ignored 0",
+    }
+    assert "duplicate in their own file, listed in the manifest: 2" in caplog.text
+    assert "outside every owner's folder, listed in the manifest: 2" in caplog.text
+
+
+def test_a_file_that_cannot_be_opened_is_rejected(raw, ledger, settings):
+    folder = RawFolder(str(raw))
+    waiting = waiting_files(folder, ledger)
+    (raw / "7/summit_card/a.csv").unlink()
+    outcomes = load_listed(waiting, folder, ledger, settings, bank.NOW)
+    assert column_by(outcomes, "status", "reason") == {"loaded": None, "rejected": "unreadable"}
+
+
+def test_one_owners_own_folder(spark, raw, ledger, settings):
+    load_folder(spark, str(raw / "7"), ledger.folder, settings, bank.NOW, owner_id=3)
+    assert [row.owner_id for row in ledger.read().collect()] == [3] * 5
+
+
+def test_a_later_load_opens_only_new_files_and_compacts(raw, ledger, settings, monkeypatch):
+    def read(folder, listed, original=RawFolder.read):
+        opened.extend(row.file_path for row in listed.collect())
+        return original(folder, listed)
+
+    opened = []
+    load(raw, ledger, settings)
+    monkeypatch.setattr(RawFolder, "read", read)
+    monkeypatch.setattr(flags, "FOLDERS_PER_PARTITION", 2)
+    bank.deliver(raw, "7/summit_card/b.csv", f"{bank.CARD}2/8/2025,ADVANCE,-3000")
+    assert load(raw, ledger, settings).transfers == 4
+    assert opened == ["summit_card/b.csv"]
+    assert "Join" not in plan_of(ledger.read())
+    assert {folder[-7:] for folder in ledger.superseded_folders()} == {"2025-08"}
+
+
+def test_flags_are_raised_on_few_columns_within_reach(spark, raw, ledger, settings):
+    load(raw, ledger, settings)
+    added = frame(spark, [txn("late", "2025-07-16", "12", "Card", owner_id=7)])
+    raised = flags.raised_flags(ledger.read(), added, PairingRule(), bank.NOW, settled=True)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = plan_of(raised)
+    assert not re.search("description_raw|balance|category", plan)
+    pairing_scans = re.findall(r"FileScan .*transactions.*account:string.*", plan)
+    assert pairing_scans and all("= 2025-07)" in scan for scan in pairing_scans)
+    assert [row.flag for row in raised.collect()] == ["internal_transfer"] * 2
+
+
+def staged_on(spark, *days: str):
+    rows = [
+        txn("", day, "-5", row_id=number, description_raw="TO MY JAR")
+        | {"arrived_at": datetime.fromisoformat(day)}
+        for number, day in enumerate(days)
+    ]
+    return frame(spark, rows, STAGED_ROWS)
+
+
+def test_rows_that_miss_their_weekly_run_go_into_the_next(spark, ledger):
+    monday, friday, next_week = "2025-09-08", "2025-09-12", "2025-09-16"
+    weekly.catch_up(staged_on(spark, monday), ledger, RuleSet(spark), datetime.max)
+    everything = staged_on(spark, monday, friday, next_week)
+    log = weekly.catch_up(everything, ledger, RuleSet(spark), datetime.max)
+    assert ledger.read().count() == 3
+    runs = {datetime(2025, 9, 14, 8): 1, datetime(2025, 9, 21, 8): 2}
+    assert column_by(log, "run_at", "new_rows") == runs
+
+
+@pytest.mark.parametrize("job", [append_staged, weekly.catch_up])
+def test_own_transfer_words_reach_the_jobs(spark, ledger, job):
+    wording, now = TransferWording(whole_words=["my jar"]), datetime(2025, 10, 1)
+    job(staged_on(spark, "2025-09-08"), ledger, RuleSet(spark), now, wording=wording)
+    assert ledger.read().first().internal_transfer
+
+
 def test_later_settings_files_override_earlier_ones(spark, tmp_path):
     overrides = tmp_path / "overrides.yaml"
     overrides.write_text("pairing: {tolerance: 0.29}\ntransfer_wording: {whole_words: [to saver]}")
@@ -163,14 +277,14 @@ def test_migration_accounts_for_every_row_and_can_be_repeated(spark, odd, ledger
 def test_weekly_runs_resume_with_the_first_unfinished_one(spark, odd, monkeypatch):
     staged, rules = Tables(spark, odd.folder).staged_rows(), RuleSet(spark)
     unbroken, resumed = working_ledger(spark, odd.folder), working_ledger(spark, odd.folder)
-    expected_log = rows_of(weekly.catch_up(staged, unbroken, rules))
+    expected_log = rows_of(weekly.catch_up(staged, unbroken, rules, datetime.max))
 
     second_run = datetime(2025, 9, 21, 8)
     log = weekly.catch_up(staged, resumed, rules, until=second_run, runs_per_write=1)
     assert log.agg(F.max("run_at")).first()[0] == second_run
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Ledger, "upsert", stop)
-        weekly.catch_up(staged, resumed, rules)
-    assert_same_rows(weekly.catch_up(staged, resumed, rules), expected_log)
-    assert_same_rows(weekly.catch_up(staged, resumed, rules), expected_log)
+        weekly.catch_up(staged, resumed, rules, datetime.max)
+    assert_same_rows(weekly.catch_up(staged, resumed, rules, datetime.max), expected_log)
+    assert_same_rows(weekly.catch_up(staged, resumed, rules, datetime.max), expected_log)
     assert_same_rows(resumed.read(), rows_of(unbroken.read()))

@@ -10,12 +10,13 @@ from tallyweir import plans
 from tallyweir.plans.sql import has_sql, sql_for
 from tests.support.data import assert_same_rows, plan_of
 
-QUERIES = {
+ALL_QUERIES = {
     name: function
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
     for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name and has_sql(name)
+    if function.__module__ == module.name
 }
+QUERIES = {name: function for name, function in ALL_QUERIES.items() if has_sql(name)}
 SPLITTING_LARGE_GROUPS = [
     "balance_breaks",
     "missed_transfer_legs",

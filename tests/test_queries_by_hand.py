@@ -269,3 +269,44 @@ def test_monthly_report_docs(spark, data):
             *([str(row["total"])] for row in categories[place]),
             *([str(row["total"]), str(row["n"])] for row in top[place]),
         ]
+
+
+def test_report_reissue(spark, data):
+    def paired(rows):
+        found = by_hand.newly_paired(rows)
+        return [row | {"internal_transfer": True} if key(row) in found else row for row in rows]
+
+    def by_report(rows):
+        return grouped(rows, lambda row: (row["owner_id"], f"{row['posted_at']:%Y-%m}"))
+
+    def counts_towards_net(row):
+        names = row["category"], row["subcategory"]
+        is_income = names[0] not in (None, "Income") or names[1] not in (None, "Refunds")
+        is_counted = row["amount"] < 0 or is_income or names == ("Income", "Refunds")
+        return is_counted and not row["internal_transfer"]
+
+    def net(rows):
+        return sum(row["amount"] for row in filter(counts_towards_net, rows)) if rows else None
+
+    stored = paired(data.rows("ledger_txns"))
+    firsts = by_hand.first_copies(data.rows("staged_rows"), "row_id")
+    final = paired(stored + by_hand.new_ledger_rows(data, firsts, stored, LOAD_TIME))
+    earlier, expected = by_report(stored), []
+    for (owner, month), rows in by_report(final).items():
+        before, real = earlier[owner, month], [row for row in rows if not row["internal_transfer"]]
+        shops = grouped(real, lambda row: row["merchant"]).values()
+        top = sorted(sum(row["amount"] for row in own) for own in shops)[:20]
+        expected.append(
+            {
+                "owner_id": owner,
+                "month": month,
+                "status": "kept" if before == rows else "reissued" if before else "new",
+                "previous_net": net(before),
+                "net": net(rows),
+                "category_rows": len(by_hand.category_sums(rows)),
+                "category_sum": sum(row["amount"] for row in real),
+                "merchant_rows": len(top),
+                "merchant_sum": sum(top),
+            }
+        )
+    assert_same_rows(reports.report_reissue(spark, data.folder), expected)

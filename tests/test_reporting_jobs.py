@@ -8,8 +8,8 @@ import pytest
 
 from tallyweir.jobs import reporting
 from tallyweir.operators.reports.summaries import FLOWS
-from tallyweir.sources.outputs import MonthlyOutput, Output
-from tests.support.data import frame, txn
+from tallyweir.sources.outputs import Output
+from tests.support.data import column_by, frame, txn
 
 NOW = datetime(2025, 9, 7, 8)
 ROWS = [
@@ -58,9 +58,8 @@ AUGUST_REPORT = r"""# Monthly Report — 2025-08
 """
 
 
-def csv_by_month(spark, path) -> dict[str, str]:
-    folders = MonthlyOutput(spark, str(path)).folders()
-    files = {month: Path(url.removeprefix("file:")).glob("*.csv") for month, url in folders.items()}
+def csv_by_month(path: Path) -> dict[str, str]:
+    files = {folder.name.removeprefix("month="): folder.iterdir() for folder in path.iterdir()}
     return {month: "".join(map(Path.read_text, files[month])) for month in files}
 
 
@@ -70,7 +69,7 @@ def published_sizes(spark, folder: Path) -> dict[str, int]:
 
 def test_each_owner_gets_a_document(spark, tmp_path):
     reporting.report_month(frame(spark, ROWS), "2025-08", str(tmp_path), file_per_owner=True)
-    busy, idle = sorted(tmp_path.glob("report/run=*/month=2025-08/owner_id=*/part-*"))
+    busy, idle = sorted(tmp_path.glob("report/month=2025-08/owner_id=*/part-*"))
     assert busy.read_text(encoding="utf-8") == AUGUST_REPORT
     assert "**Net:** $0.00" in idle.read_text(encoding="utf-8")
 
@@ -78,16 +77,37 @@ def test_each_owner_gets_a_document(spark, tmp_path):
 def test_a_rerun_replaces_its_month_and_leaves_the_others(spark, tmp_path):
     reporting.report_all_months(frame(spark, ROWS), str(tmp_path))
     reporting.report_month(frame(spark, ROWS[:1]), "2025-08", str(tmp_path))
-    assert csv_by_month(spark, tmp_path / "by_category") == {
+    assert csv_by_month(tmp_path / "by_category") == {
         "2025-07": "owner_id,category,total,position\n2,Food,-7.00,1\n",
         "2025-08": "owner_id,category,total,position\n1,Income,3000.00,1\n",
     }
-    assert csv_by_month(spark, tmp_path / "by_merchant") == {
+    assert csv_by_month(tmp_path / "by_merchant") == {
         "2025-07": "owner_id,position,merchant,total,n\n2,1,KIOSK,-7.00,1\n",
         "2025-08": "owner_id,position,merchant,total,n\n1,1,ACME,3000.00,1\n",
     }
 
 
+def test_only_stale_months_are_reissued_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def reissue(rows):
+        reports = reporting.reissue_reports(frame(spark, rows), str(tmp_path))
+        return column_by(reports, "month", "status")
+
+    def stop(*_):
+        raise InterruptedError
+
+    assert reissue(ROWS) == {"2025-07": "new", "2025-08": "new"}
+    july = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/month=2025-07/*")}
+    later = [*ROWS, txn("i", "2025-08-09", "-1", category="Food"), txn("j", "2025-09-01", "-2")]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(reporting, "render_reports", stop)
+        reissue(later)
+    assert reissue(later) == {"2025-07": "kept", "2025-08": "reissued", "2025-09": "new"}
+    assert set(reissue(later).values()) == {"kept"}
+    assert len(july) == 3 and july == {file: file.stat().st_mtime_ns for file in july}
+    august = csv_by_month(tmp_path / "by_category")["2025-08"]
+    assert [line for line in august.splitlines() if "Food" in line] == ["1,Food,-1201.00,1"]
+
+
 def test_a_bad_month_is_refused_before_anything_is_written(spark, tmp_path):
     with pytest.raises(ValueError, match="Expected a month"):
         reporting.report_month(frame(spark, ROWS), "2025-8", str(tmp_path))

@@ -10,7 +10,7 @@ from tallyweir.schema import LEDGER
 from tallyweir.sources.ledger import Ledger
 from tallyweir.sources.outputs import MonthlyOutput, Output
 from tallyweir.sources.tables import Tables
-from tests.support.data import assert_same_rows, column_by, frame, plan_of, txn
+from tests.support.data import assert_same_rows, column_by, frame, plan_of, session_settings, txn
 
 NAMES = {"month": "string", "name": "string", "n": "bigint"}
 
@@ -74,11 +74,25 @@ def test_compaction_keeps_the_rows_and_spares_readers_the_join(ledger):
     refile(ledger, "first", label="batch_1")
     ledger.compact()
     assert "Join" not in plan_of(ledger.read())
-    assert len(ledger.superseded_folders()) == 2
+    assert [folder[-7:] for folder in ledger.superseded_folders()] == ["2025-07"] * 2
     refile(ledger, "replayed", label="batch_1")
     assert categories(ledger) == {"july": "first", "august": None}
 
 
+def test_only_months_with_replacements_are_joined(ledger):
+    refile(ledger, "first")
+    assert "Join" in plan_of(ledger.read(["2025-07"]))
+    assert "Join" not in plan_of(ledger.read(["2025-08"]))
+
+
+def test_a_table_that_is_only_appended_to_is_compacted_too(spark, ledger):
+    ledger.append(frame(spark, [txn("also july", "2025-07-01", "3")]))
+    ledger.compact()
+    assert len(ledger.superseded_folders()) == 2
+    assert set(categories(ledger)) == {"july", "also july", "august"}
+    assert [row.txn_id for row in ledger.last_change().collect()] == ["also july"]
+
+
 def test_reading_a_month_opens_no_file_of_another(ledger):
     refile(ledger, "first")
     july_files = list(Path(ledger.folder).glob("**/month=2025-07/*.parquet"))
@@ -103,18 +117,21 @@ def test_awkward_names_survive_csv(spark, tmp_path):
     names = ["a,b", 'say "hi"', '"', " padded ", "two\nlines", "c\r\nd", "back\\", "#1", "麺"]
     names += ["", None]
     rows = [{"month": "2025-08", "name": name, "n": n} for n, name in enumerate(names)]
-    output = MonthlyOutput(spark, str(tmp_path))
+    output = MonthlyOutput(spark, f"{tmp_path}/names")
     output.publish(frame(spark, rows, NAMES), ["n"])
     assert_same_rows(output.read(NAMES), rows)
-    (file,) = tmp_path.glob("run=*/month=2025-08/*.csv")
+    (file,) = tmp_path.glob("names/month=2025-08/*")
     assert file.read_text().startswith('name,n\n"a,b",0\n"say ""hi""",1\n')
 
 
-def test_a_run_replaces_only_the_months_that_it_covers(spark, tmp_path):
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_run_replaces_only_the_months_that_it_covers(spark, tmp_path, file_format):
     months = [{"month": month, "name": "old"} for month in ("2025-06", "2025-07", "2025-08")]
     old = frame(spark, months, NAMES)
-    output = MonthlyOutput(spark, str(tmp_path))
-    output.publish(old, ["name"])
+    output = MonthlyOutput(spark, f"{tmp_path}/names", file_format)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        output.publish(old.union(old), ["name"])
     august = old.where("month = '2025-08'").withColumn("name", F.lit("new"))
     output.publish(august, ["name"], months=["2025-07", "2025-08"])
-    assert column_by(output.read(NAMES), "month", "name") == {"2025-06": "old", "2025-08": "new"}
+    published = sorted((row.month, row.name) for row in output.read(NAMES).collect())
+    assert published == [("2025-06", "old"), ("2025-06", "old"), ("2025-08", "new")]

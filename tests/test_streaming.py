@@ -1,20 +1,25 @@
 """Streams of made-up rows, stopped after every batch and made to replay the last one."""
 
+import re
+import time
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from tallyweir.functions.text import TransferWording
 from tallyweir.operators.rules import RuleSet
 from tallyweir.schema import CATEGORY_BUDGETS, LEDGER, STAGED_ROWS
 from tallyweir.settings import Settings
-from tallyweir.sources.export_folder import stream_export_folder
+from tallyweir.sources.export_folder import RawFolder
+from tallyweir.sources.keyed_table import KeyedTable
 from tallyweir.sources.manifest import Manifest
 from tallyweir.streaming import ledger_feed, statement_feed
 from tallyweir.streaming.base import read_feed
 from tallyweir.streaming.exports import ExportWatcher
 from tests.support import bank, by_hand
-from tests.support.data import as_arrow, column_by, frame, txn
+from tests.support.data import as_arrow, column_by, frame, plan_of, session_settings, txn
 
 LATER = datetime(2025, 12, 7, 8)
 
@@ -58,12 +63,13 @@ def test_new_rows_are_passed_on_once_however_late(spark, tmp_path):
 
 def test_late_rows_correct_old_category_totals(spark, tmp_path):
     rules = RuleSet(spark, [{"rule_no": 1, "pattern": "bakery", "category": "Food"}])
+    wording = TransferWording(whole_words=["visa", "jar"])
     result = run(
-        statement_feed.CategoryTotals(spark, str(tmp_path), rules),
+        statement_feed.CategoryTotals(spark, str(tmp_path), rules, wording),
         STAGED_ROWS,
         [staged(1, "2025-01-05", "-1"), staged(2, "2025-11-01", "-2", "KIOSK")],
         [staged(3, "2025-01-05", "-1"), staged(4, "2025-01-06", "-4")],
-        [staged(5, "2025-01-06", "9", "VISA")],
+        [staged(5, "2025-01-06", "9", "VISA"), staged(6, "2025-01-07", "-3", "JAR")],
     )
     assert sorted(map(tuple, result.collect())) == [
         (1, "2025-01", "Food", -5, 2),
@@ -118,18 +124,84 @@ def test_a_budget_alerts_once_at_the_expense_that_breaks_it(spark, tmp_path):
     assert column_by(result, "txn_id", "spent_then") == {"c": 15}
 
 
-def test_watched_exports_are_loaded_once_and_rejects_are_kept(spark, tmp_path):
-    raw, settings = tmp_path / "raw", Settings.from_yaml(spark, bank.SETTINGS_FILE)
-    watcher = ExportWatcher(spark, f"{tmp_path}/ledger", settings, lambda: bank.NOW)
+STATEFUL_JOBS = {
+    "new rows": lambda spark, at: statement_feed.NewRows(spark, at, frame(spark, [])),
+    "totals": lambda spark, at: statement_feed.CategoryTotals(spark, at, RuleSet(spark)),
+    "pairs": ledger_feed.TransferPairs,
+    "recurring": lambda spark, at: ledger_feed.RecurringMerchants(spark, at, bank.NOW),
+    "alerts": lambda spark, at: ledger_feed.BudgetAlerts(
+        spark, at, frame(spark, [], CATEGORY_BUDGETS)
+    ),
+}
+
+
+@pytest.mark.parametrize("name", STATEFUL_JOBS)
+def test_a_batch_reads_only_its_own_partition_of_the_state(spark, tmp_path, monkeypatch, name):
+    def store(label, *rows):
+        job.store(job.transform(frame(spark, rows, {**LEDGER, "row_id": "bigint"})), label)
+
+    def read(table, *partitions, original=KeyedTable.read):
+        states.append(original(table, *partitions))
+        return states[-1]
+
+    job, states = STATEFUL_JOBS[name](spark, str(tmp_path)), []
+    meal = {"merchant": "CAFE", "category": "Dining"}
+    other_owner = txn("a", "2025-06-15", "-5", owner_id=2, **meal)
+    store("first", other_owner, txn("b", "2025-08-15", "-5", **meal))
+    monkeypatch.setattr(KeyedTable, "read", read)
+    store("second", txn("c", "2025-08-16", "-5", **meal))
+    assert states
+    for state in states:
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+            assert re.search(r"PartitionFilters: \[[^]]*(month|bucket)#", plan_of(state))
+        assert {row.owner_id for row in state.collect()} == {1}
+
+
+@pytest.fixture
+def watcher(spark, tmp_path):
+    raw, settings = RawFolder(f"{tmp_path}/raw"), Settings.from_yaml(spark, bank.SETTINGS_FILE)
+    return ExportWatcher(spark, raw, f"{tmp_path}/ledger", settings, lambda: bank.NOW)
+
+
+def test_watched_exports_are_loaded_once_and_rejects_are_kept(watcher, tmp_path):
+    raw = tmp_path / "raw"
     bank.deliver(raw, "7/harbour_bank/a.csv", bank.EVERYDAY)
-    watcher.catch_up(stream_export_folder(spark, str(raw)))
+    watcher.watch().awaitTermination()
     bank.deliver(raw, "7/summit_card/a.csv", bank.CARD)
     bank.deliver(raw, "7/summit_card/b.csv", bank.WITHOUT_DATES)
-    watcher.catch_up(stream_export_folder(spark, str(raw)))
+    watcher.watch().awaitTermination()
     forget_last_batch(watcher)
-    watcher.catch_up(stream_export_folder(spark, str(raw)))
+    watcher.watch().awaitTermination()
 
     counts = ("count(*)", "count_if(internal_transfer)", "count_if(recurring)")
     assert tuple(watcher.result().selectExpr(*counts).first()) == (5, 2, 2)
     waiting = Manifest(watcher.ledger).awaiting_retry()
     assert column_by(waiting, "file_path", "reason") == {"summit_card/b.csv": "no_date"}
+
+
+def card_export(merchant: str) -> str:
+    return f"Transaction Date,Merchant,Amount\n1/8/2025,{merchant},-1\n"
+
+
+def test_replaced_mended_and_completed_files_each_load_once(watcher, tmp_path):
+    first = {"replaced": card_export("original"), "mended": bank.WITHOUT_DATES, "completed": ""}
+    for files in (first, {name: card_export(name) for name in first}, {}):
+        for name, content in files.items():
+            bank.deliver(tmp_path / "raw", f"7/summit_card/{name}.csv", content)
+        watcher.watch().awaitTermination()
+    merchants = sorted(row.merchant for row in watcher.result().collect())
+    assert merchants == ["completed", "mended", "original", "replaced"]
+    manifest = Manifest(watcher.ledger)
+    assert (manifest.read().count(), manifest.awaiting_retry().count()) == (6, 0)
+
+
+def test_a_running_watcher_retries_rejects_only_when_something_arrives(watcher, tmp_path):
+    bank.deliver(tmp_path / "raw", "7/summit_card/a.csv", bank.WITHOUT_DATES)
+    stream = watcher.watch(every="1 second")
+    try:
+        while stream.isActive and len(stream.recentProgress) < 3:
+            time.sleep(0.2)
+        assert stream.exception() is None
+    finally:
+        stream.stop()
+    assert Manifest(watcher.ledger).read().count() == 1
