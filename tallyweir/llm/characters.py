@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 from tallyweir.llm.arrays import Ragged, hash_spans
 
 LOWER, UPPER, DIGIT, PUNCTUATION, SYMBOL, SPACE, LINE_END = range(7)
-N_CLASSES = 7
 
 _PLANE = 0x10000
 _REPLACEMENT = 0xFFFD

@@ -16,7 +16,6 @@ so the suffixes are divided such that equal windows always meet:
 Hashes only decide where bytes are compared, so the result is exact.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 

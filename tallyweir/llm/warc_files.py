@@ -9,16 +9,15 @@ import io
 from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyweir.sources.folders import Folder
+from tallyweir.sources.task_files import locate, writing
 
 # Record columns and the header fields that hold them. The first is this library's own extension.
 FIELDS = {
@@ -92,25 +91,18 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = path.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
 def _write_file(
     batches: Iterator[pa.RecordBatch], folder: str, level: int
 ) -> Iterator[pa.RecordBatch]:
     batch, count, task = next(batches, None), 0, TaskContext.get()
     if batch is None:
         return
-    files, path = _locate(f"{folder}/part-{task.partitionId():05d}.warc.gz")
-    draft = f"{path}.{task.taskAttemptId()}.open"
-    with files.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as stream:
+    files, path = locate(f"{folder}/part-{task.partitionId():05d}.warc.gz")
+    with writing(files, path) as stream:
         while batch is not None:
             for record in batch["record"]:
                 stream.write(gzip.compress(record.as_py(), level, mtime=0))
             count, batch = count + len(batch), next(batches, None)
-    files.move(draft, path)
     yield pa.record_batch({"n": [count]})
 
 
@@ -127,7 +119,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read_file(name: str) -> Iterator[dict]:
-    files, path = _locate(name)
+    files, path = locate(name)
     with files.open_input_stream(path, compression="detect") as raw:
         try:
             for fields, block in _parse(io.BufferedReader(raw, 1 << 16)):
@@ -151,7 +143,7 @@ def _parse(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         fields, name = {}, ""
         while (line := stream.readline()).strip():
             if line[:1] in b" \t":
-                fields[name] += " " + line.strip().decode(errors="replace")
+                fields[name] = f"{fields[name]} {line.strip().decode(errors='replace')}".lstrip()
             else:
                 label, _, value = line.partition(b":")
                 name = label.decode(errors="replace").lower()
