@@ -21,7 +21,7 @@ from tallyweir.llm.corpus import identified, per_group, valid_text
 from tallyweir.llm.tokens import Vocabulary
 from tallyweir.scaling.workspace import as_table
 
-_PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACED = f"{_PIECES}, sequence_id long, offset long"
 
 
@@ -35,8 +35,8 @@ def pack_documents(
     """Place every token of every document in a sequence of at most `capacity` tokens.
 
     Returns one row per piece: `doc_id`, `piece` (from 0), `start` within its document, `length`,
-    `ids`, `sequence_id` and `offset` in that sequence, gapless from 0. Of a document that is cut,
-    only the first piece may be shorter than `capacity`.
+    `ids` (as little-endian unsigned 32-bit integers), `sequence_id` and `offset` in that sequence,
+    gapless from 0. Of a document that is cut, only the first piece may be shorter than `capacity`.
 
     A task packs about `group_pieces` pieces at once, and stops searching for a better packing
     after `patience` dead ends. Both trade time for fill; every piece is placed whatever they are.
@@ -67,7 +67,7 @@ def sequences(pieces: DataFrame) -> DataFrame:
         .agg(parts)
         .selectExpr(
             "sequence_id",
-            "flatten(parts.ids) AS ids",
+            "binary(array_join(cast(parts.ids AS array<string>), '')) AS ids",
             "parts.doc_id AS doc_ids",
             "parts.offset AS offsets",
         )
@@ -89,7 +89,7 @@ def _cut(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFra
                     "piece": numbers.astype(np.int32),
                     "start": starts,
                     "length": ends - starts,
-                    "ids": Ragged.of_lengths(ids.values, ends - starts).to_lists(),
+                    "ids": Ragged.of_lengths(ids.values.astype("<u4"), ends - starts).to_binary(),
                 }
             )
 

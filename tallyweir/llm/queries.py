@@ -90,7 +90,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with its checksum."""
     pieces = pack_documents(_documents(spark, data_dir), vocabulary(), SEQUENCE_TOKENS)
-    checksum = ids_crc32("ids").alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
