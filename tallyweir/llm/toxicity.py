@@ -222,10 +222,10 @@ def _calibrate(rows: DataFrame, crf: Crf, max_documents: int) -> np.ndarray:
 
 def _cues(rows: DataFrame, min_precision: float) -> np.ndarray:
     """The sorted features that pass a likelihood-ratio test with a Bonferroni correction."""
-    uses = F.inline(per_text(_feature_uses, "array<struct<feature: long, uses: double>>", "text"))
+    columns = "feature long, uses double, toxic_uses double"
+    uses = rows.select("text", "label").mapInArrow(_feature_uses, columns)
     sums = F.expr("sum(uses) AS uses"), F.expr("sum(toxic_uses) AS toxic_uses")
-    by_document = rows.select("label", uses).withColumn("toxic_uses", F.expr("uses * label"))
-    counts = as_table(by_document.groupBy("feature").agg(*sums).where("uses > 1"))
+    counts = as_table(uses.groupBy("feature").agg(*sums).where("uses > 1"))
     tried, total, toxic_total = counts.agg(F.count("*"), *sums).first()
     if not toxic_total or toxic_total >= total:
         return np.empty(0, np.uint64)
@@ -237,14 +237,17 @@ def _cues(rows: DataFrame, min_precision: float) -> np.ndarray:
     return np.sort(cues["feature"].to_numpy().view(np.uint64))
 
 
-def _feature_uses(texts: pa.Array) -> pa.Array:
-    """Per text, its features, each with the root of the number of different words that have it."""
-    tokens = _Tokens(texts)
-    words = tokens.hashes.with_values(tokens.word).distinct()
-    features = tokens.word_features[words.values].view(np.int64).ravel()
-    distinct, counts = Ragged(features, words.offsets * _N_FEATURES).tally()
-    uses = pa.StructArray.from_arrays([distinct.values, np.sqrt(counts)], ["feature", "uses"])
-    return distinct.to_lists(uses)
+def _feature_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial sums of uses. A text counts the root of its number of words that have the feature."""
+    for part in (batch[rows] for batch in batches for rows in portions(batch["text"])):
+        tokens = _Tokens(part["text"])
+        words = tokens.hashes.with_values(tokens.word).distinct()
+        features = tokens.word_features[words.values].view(np.int64).ravel()
+        by_text, counts = Ragged(features, words.offsets * _N_FEATURES).tally()
+        distinct, which = np.unique(by_text.values, return_inverse=True)
+        uses, is_toxic = np.sqrt(counts), part["label"].to_numpy()[by_text.rows]
+        sums = [np.bincount(which, weights).astype(float) for weights in (uses, uses * is_toxic)]
+        yield pa.record_batch([distinct, *sums], ["feature", "uses", "toxic_uses"])
 
 
 def _lowest_shingle(texts: pa.Array) -> pa.Array:
