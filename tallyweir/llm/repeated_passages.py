@@ -11,7 +11,8 @@ so the suffixes are divided such that equal windows always meet:
 3. Each shard sorts the suffixes of its passages, bucket by bucket (see `suffix_array`). Equal
    windows are then neighbours, and all but those of the lowest `doc_id` are marked.
 4. An anchor that very many documents have is salted over several shards. The few windows that stay
-   unmarked there meet in a second sort, to which they are dealt by their whole content.
+   unmarked there are dealt by their whole content into a further sort, with a thousandth of the
+   salts, until none is left.
 
 Hashes only decide where bytes are compared, so the result is exact.
 """
@@ -34,7 +35,7 @@ from tallyweir.llm.suffix_array import SuffixSorter
 
 # Anchors travel as packed arrays, one row per block and bucket of anchors.
 _REPORT_FIELDS = {"anchor": np.uint32, "place": np.uint16, "documents": np.uint32}
-_ROUTE_FIELDS = {"anchor": np.uint32, "home": np.uint32, "salt_bits": np.uint8}
+_ROUTE_FIELDS = {"anchor": np.uint32, "home": np.uint32, "salt_bits": np.int8}
 # A span of a document: with `passage` it awaits a verdict, and without it is to be removed.
 _SPANS = pa.schema(
     {
@@ -43,7 +44,7 @@ _SPANS = pa.schema(
         "start": pa.int64(),
         "end": pa.int64(),
         "passage": pa.binary(),
-        "salted": pa.bool_(),
+        "salt_bits": pa.int8(),
     }
 )
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -59,6 +60,11 @@ class Sizes:
     bucket_suffixes: int = 1 << 16
     documents_per_salt: int = 1024
 
+    def salt_bits(self, documents: np.ndarray | int) -> np.ndarray:
+        """How many bits of salt it takes to part so many documents."""
+        salts = np.maximum(documents / max(self.documents_per_salt, 2), 1)
+        return np.ceil(np.log2(salts)).astype(np.int8)
+
 
 def remove_repeated_passages(
     documents: DataFrame,
@@ -87,9 +93,9 @@ def remove_repeated_passages(
     carried = rows.schema["others"]
     if not carried.dataType.names:
         rows = rows.drop("others")
-    total = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    n_blocks = group_count(spark, total, sizes.block_bytes)
-    n_shards = group_count(spark, total, sizes.shard_bytes)
+    count, total = rows.agg(F.count("*"), F.sum(F.octet_length("text") + 8)).first()
+    n_blocks = group_count(spark, total or 0, sizes.block_bytes)
+    n_shards = group_count(spark, total or 0, sizes.shard_bytes)
     steps = _Steps(min_bytes, whole_characters, sizes, n_blocks, n_shards)
 
     # All three uses of the blocks read one shuffle of the texts.
@@ -98,8 +104,10 @@ def remove_repeated_passages(
     reports = per_group(blocks, "block", steps.report, _packet_columns(_REPORT_FIELDS))
     routes = per_group(reports, "bucket", steps.route, _packet_columns(_ROUTE_FIELDS))
     spans = per_cogroup(blocks, routes, "block", steps.cut, span_columns)
-    for _ in range(2):
+    while count > 1:
         spans = per_group(spans, "shard", steps.judge, span_columns)
+        # A sort leaves each window in at most one document per salt.
+        count = 1 << int(sizes.salt_bits(count))
     marked = spans.select("doc_id", "start", "end", block.alias("block"))
     columns = result.add(carried) if "others" in rows.columns else result
     cleaned = per_cogroup(blocks, marked, "block", steps.remove, columns)
@@ -149,13 +157,12 @@ class _Steps:
         np.minimum.at(first_places, which, found["block"] << 16 | found["place"])
         documents = np.bincount(which, found["documents"])[which]
         shared = np.flatnonzero(documents > 1)
-        salts = np.ceil(documents[shared] / self.sizes.documents_per_salt)
         return _to_packets(
             _ROUTE_FIELDS,
             block=found["block"][shared],
             anchor=found["anchor"][shared],
             home=mix(first_places[which[shared]]) % self.n_shards,
-            salt_bits=np.ceil(np.log2(salts)),
+            salt_bits=self.sizes.salt_bits(documents[shared]),
         )
 
     def cut(self, block: pa.Table, routes: pa.Table) -> pa.Table:
@@ -169,18 +176,18 @@ class _Steps:
         starts, windows = runs.start[shared], runs.windows[shared]
         rows = texts.row_at(starts)
         ids = block["doc_id"].to_numpy()[rows]
-        salts = 1 << route["salt_bits"][which].astype(np.int64)
-        shards = (route["home"][which] + mix(ids).astype(np.int64) % salts) % self.n_shards
+        salt_bits = route["salt_bits"][which]
+        shards = self._shards(route["home"][which], ids, salt_bits)
         skipped = starts - arrays.offsets_of(windows)[:-1]
-        firsts = np.flatnonzero(changes(shards, salts > 1, rows, skipped))
+        firsts = np.flatnonzero(changes(shards, salt_bits, rows, skipped))
         lengths = np.add.reduceat(windows, firsts) + self.window - 1
         begins = starts[firsts] - texts.offsets[rows[firsts]]
         passages = _substrings(texts.values, starts[firsts], lengths)
         columns = [shards[firsts], ids[firsts], begins, begins + lengths, passages]
-        return pa.table([*columns, salts[firsts] > 1], schema=_SPANS)
+        return pa.table([*columns, salt_bits[firsts]], schema=_SPANS)
 
     def judge(self, spans: pa.Table) -> pa.Table:
-        """Turn a shard's passages into spans to remove and windows that need a second sort."""
+        """Turn a shard's passages into spans to remove and windows that need a further sort."""
         settled = spans.filter(spans["passage"].is_null()).cast(_SPANS)
         waiting = spans.filter(spans["passage"].is_valid())
         if not len(waiting):
@@ -199,14 +206,14 @@ class _Steps:
         columns += [begins + windows + self.window - 1, pa.nulls(len(rows)), pa.nulls(len(rows))]
         removed = pa.table(columns, schema=_SPANS)
 
-        salted = np.repeat(waiting["salted"].to_numpy(), texts.lengths)
-        unsure = np.flatnonzero(is_window & salted & ~repeated)
+        salt_bits = waiting["salt_bits"].to_numpy()
+        unsure = np.flatnonzero(is_window & ~repeated & np.repeat(salt_bits > 0, texts.lengths))
         rows, lengths = texts.row_at(unsure), np.full(len(unsure), self.window)
-        begins = unsure + shifts[rows]
-        columns = [arrays.hash_spans(texts.values, unsure, lengths) % self.n_shards, ids[rows]]
-        columns += [begins, begins + lengths, _substrings(texts.values, unsure, lengths)]
-        passed_on = pa.table([*columns, np.zeros(len(rows), bool)], schema=_SPANS)
-        return pa.concat_tables([settled, removed, passed_on])
+        begins, salt_bits = unsure + shifts[rows], self.sizes.salt_bits(2.0 ** salt_bits[rows])
+        homes = arrays.hash_spans(texts.values, unsure, lengths)
+        columns = [self._shards(homes, ids[rows], salt_bits), ids[rows], begins, begins + lengths]
+        columns += [_substrings(texts.values, unsure, lengths), salt_bits]
+        return pa.concat_tables([settled, removed, pa.table(columns, schema=_SPANS)])
 
     def remove(self, block: pa.Table, spans: pa.Table) -> pa.Table:
         """A block's documents without the marked spans."""
@@ -240,17 +247,24 @@ class _Steps:
         sorter, repeated = SuffixSorter(texts.values), np.zeros(len(is_window), bool)
         id_ranks = np.unique(ids, return_inverse=True)[1].astype(np.min_scalar_type(len(ids)))
         owner_at = np.repeat(id_ranks, texts.lengths)
-        carried = np.empty(0, np.int64)
+        # The last interval of a bucket may go on in the next, where one window stands for it.
+        delegate, delegating = np.empty(0, np.int64), []
         for bucket in sorter.buckets(is_window, self.sizes.bucket_suffixes):
-            positions = np.concatenate([carried, bucket])
+            positions = np.concatenate([delegate, bucket])
             starts, counts = groups(sorter.prefix_changes(positions, self.window))
             owners = owner_at[positions]
             later = owners > np.repeat(np.minimum.reduceat(owners, starts), counts)
-            repeated[positions[later]] = True
-            # The last interval may go on in the next bucket.
-            carried = positions[starts[-1] :][~later[starts[-1] :]]
+            repeated[np.concatenate([positions[later], *(delegating if later[0] else [])])] = True
+            if later[0] or len(starts) > 1:
+                delegating = []
+            delegating.append(positions[starts[-1] :][~later[starts[-1] :]])
+            delegate = delegating[-1][:1]
         return repeated
 
+    def _shards(self, homes: np.ndarray, ids: np.ndarray, salt_bits: np.ndarray) -> np.ndarray:
+        salts = mix(ids) % (1 << salt_bits.astype(np.uint64))
+        return (homes + salts) % self.n_shards
+
     def _runs(self, column: pa.ChunkedArray) -> _Runs:
         """Anchor every window by mod-sampling (Groot Koerkamp and Pibiri, 2024).
 
