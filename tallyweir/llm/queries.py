@@ -26,6 +26,8 @@ TOXICITY_THRESHOLD = 0.3
 QUALITY_HELD_OUT = "crc32(cast(doc_id AS string)) % 3 = 1"
 TOXICITY_HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
 
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a folder."""
@@ -33,9 +35,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Deal out a scan that has fewer parts than there are cores, ahead of heavy text work."""
+    """Deal out a table too small to give each core a split, ahead of heavy text work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    size = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes()
+    return rows.repartition(cores, key) if size < cores * _LEAST_SPLIT_BYTES else rows
 
 
 def vocabulary() -> Vocabulary:
