@@ -5,7 +5,6 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyweir.llm.arrays import Ragged, portions
+from tallyweir.llm.arrays import Ragged, offsets_of, portions
 
 _PORTION_BYTES = 1 << 22
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
+_WORDS_PER_STRING = 256
+_STRINGS_PER_CALL = 16
 
 EncodeBatches = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, Ragged]]]
 
@@ -80,12 +81,17 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        tokens = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self._token_bytes[list(tokens.values())] = list(map(len, tokens))
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(added.content.encode())
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._by_word:
-            return Ragged.of_lists(pa.concat_arrays(self._encode_each(texts)))
+            return self._encode_each(texts)
         data = Ragged.of_bytes(texts)
         starts = np.flatnonzero(_starts_a_word(data.values) | data.firsts)
         words = Ragged(data.values, np.append(starts, len(data.values))).to_binary()
@@ -105,34 +111,44 @@ class _Encoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
-        self._ids = pa.concat_arrays([self._ids, *self._encode_each(new_words.cast(pa.string()))])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words).to_lists()])
         self._words = pa.concat_arrays([self._words, new_words])
         return self._ids.take(places)
 
-    def _encode_each(self, texts: pa.Array) -> list[pa.Array]:
-        parts = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            strings = texts[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            encoded = self._tokenizer.encode_batch_fast(strings.tolist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
-            ids = np.fromiter(chain.from_iterable(lists), np.int32)
-            parts.append(Ragged.of_lengths(ids, np.fromiter(map(len, lists), int)).to_lists())
-        return parts
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Encode words in long strings, which is much cheaper, and part the ids by their bytes."""
+        data = Ragged.of_bytes(words)
+        starts = data.offsets[:-1]
+        apart = ~_starts_a_word(data.values)[starts]
+        apart[::_WORDS_PER_STRING] = True
+        strings = Ragged(data.values, np.append(starts[apart], len(data.values))).to_binary()
+        ids = self._encode_each(strings.cast(pa.string())).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), data.offsets))
+
+    def _encode_each(self, texts: pa.Array) -> Ragged:
+        rows = []
+        for start in range(0, len(texts), _STRINGS_PER_CALL):
+            strings = texts[start : start + _STRINGS_PER_CALL].to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            rows += [np.array(encoding.ids, np.int32) for encoding in encoded]
+        ids = np.concatenate([np.empty(0, np.int32), *rows])
+        return Ragged.of_lengths(ids, np.fromiter(map(len, rows), np.int64))
 
 
 def _encodes_words_independently(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, none of whose tokens spans the start of a word."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition.get("added_tokens", [])
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
-        and not any(
-            token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
-            for token in definition.get("added_tokens", [])
-        )
+        and model.get("type") == "BPE"
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(set(token["content"]) & set(" \n.,") for token in added)
     )
 
 
