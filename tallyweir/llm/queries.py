@@ -118,7 +118,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and the `spans` that offend."""
     documents = _documents(spark, data_dir)
     labels = _labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
-    tagger = ToxicityTagger.fit(spans_from_document_labels(documents, labels))
+    tagger = ToxicityTagger.fit(spans_from_document_labels(documents, labels), "label")
     tagged = documents.withColumn("tags", tagger.tag(span_threshold=TOXICITY_THRESHOLD))
     score, spans = F.col("tags.score"), F.col("tags.spans")
     return _predictions(tagged, TOXICITY_HELD_OUT, score, TOXICITY_THRESHOLD, spans)

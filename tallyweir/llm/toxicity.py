@@ -89,6 +89,7 @@ class ToxicityTagger:
     def fit(
         cls,
         marked: DataFrame,
+        label: str | None = None,
         snippets_per_kind: int = 8000,
         max_documents: int = 100_000,
         penalty: float = 0.1,
@@ -98,13 +99,13 @@ class ToxicityTagger:
         Texts are cut into snippets of 256 characters. The field is fitted to a sample of about
         `snippets_per_kind` with a toxic token and as many without, never more than twice that,
         weighted to stand for all. Scores are calibrated on at most `max_documents` whole texts,
-        against their `label` if there is such a column, and otherwise against having a span.
+        against the column that `label` names, and without one against having a span.
 
-        Null texts and spans are empty, and rows without an id are ignored. Without any toxic span,
-        the tagger finds none.
+        Null texts and spans are empty, and rows without an id and other columns are ignored.
+        Without any toxic span, the tagger finds none.
         """
         spans = F.filter(F.coalesce("spans", F.array()).cast(_SPANS), lambda s: s.start < s.end)
-        is_toxic = F.col("label").eqNullSafe(1) if "label" in marked.columns else F.size(spans) > 0
+        is_toxic = F.col(label).eqNullSafe(1) if label else F.size(spans) > 0
         rows = identified(marked).select("doc_id", valid_text(), spans, is_toxic)
         rows = rows.toDF("doc_id", "text", "spans", "is_toxic")
         crf = _fit_field(rows, snippets_per_kind, penalty)
