@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from tallyweir.llm.arrays import portions
 
+_SIEVE_SLOTS = 1 << 22
+
 
 def valid_text(text: Column | str = "text") -> Column:
     """A text as valid UTF-8: null is empty, and broken bytes become U+FFFD."""
@@ -21,6 +23,18 @@ def identified(documents: DataFrame) -> DataFrame:
     return documents.where("doc_id IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
+def having_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is among the stored `ids`."""
+    return _sieve(documents, ids, "left_semi").join(ids, "doc_id", "left_semi")
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not among the stored `ids`, with their columns in order."""
+    suspects = _sieve(documents, ids, "left_semi").alias("document")
+    cleared = suspects.join(ids.alias("id"), F.expr("document.doc_id = id.doc_id"), "left_anti")
+    return _sieve(documents, ids, "left_anti").union(cleared)
+
+
 def known_labels(labels: DataFrame) -> DataFrame:
     """One `label`, 0 or 1, per `doc_id`. Nulls, other values and contradictions are left out."""
     label = F.col("label").cast("int")
@@ -72,3 +86,14 @@ def per_cogroup(
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     """How many hash groups hold at most about `per_group` each and keep all partitions busy."""
     return max(math.ceil(total / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _sieve(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Tell apart the documents that may have one of the ids, so that no other text is shuffled.
+
+    Only the occupied hash slots are broadcast, and there are at most `_SIEVE_SLOTS` of them.
+    """
+    slot = f"pmod(hash(document.doc_id), {_SIEVE_SLOTS})"
+    occupied = ids.alias("document").selectExpr(f"{slot} AS slot").distinct().alias("sieve")
+    meets = F.expr(f"{slot} = sieve.slot")
+    return documents.alias("document").join(F.broadcast(occupied), meets, how)

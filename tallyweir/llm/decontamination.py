@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.corpus import identified, valid_text
+from tallyweir.llm.corpus import identified, valid_text, without_ids
 from tallyweir.scaling.workspace import as_table
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -152,9 +152,8 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows with a `doc_id` that hold no benchmark item, with all their columns."""
-    # Once stored, the ids have a known size, by which Spark can spare the texts a shuffle.
     leaked = as_table(find_leaks(documents, benchmark, matching).select("doc_id"))
-    return identified(documents).join(leaked, "doc_id", "left_anti")
+    return without_ids(identified(documents), leaked)
 
 
 def _window_key(start: Column, width: Column) -> Column:

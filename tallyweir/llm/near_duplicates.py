@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import GOLDEN, Ragged, hash_spans, mix, portions, ranges
-from tallyweir.llm.corpus import identified, per_text, valid_text
+from tallyweir.llm.corpus import having_ids, identified, per_text, valid_text, without_ids
 from tallyweir.scaling.components import connected_components
 from tallyweir.scaling.frames import first_rows, look_up
 from tallyweir.scaling.workspace import as_table, temporary_tables
@@ -100,7 +100,7 @@ def near_duplicate_classes(
         originals = store(first_rows(signed.where("n_shingles > 0"), ["set_key"], ["doc_id"]))
         candidates = store(_bucket_stars(store(_shared_halves(originals, banding))))
         involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = first_rows(rows.join(involved, "doc_id", "left_semi"), ["doc_id"], ["version"])
+        texts = first_rows(having_ids(rows, involved), ["doc_id"], ["version"])
         texts = store(texts.drop("version"))
 
         classes = connected_components(_verified(candidates, texts, similarity))
@@ -113,7 +113,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The rows of the documents that `near_duplicate_classes` keeps, with all their columns."""
     copies = near_duplicate_classes(documents, **options).where("NOT kept").select("doc_id")
-    return identified(documents).join(copies, "doc_id", "left_anti")
+    return without_ids(identified(documents), copies)
 
 
 def _signatures(rows: DataFrame, similarity: _Similarity, banding: Banding) -> DataFrame:
