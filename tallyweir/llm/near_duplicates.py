@@ -185,7 +185,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: _Similarity) -> Da
 
     for end in ("a", "b"):
         pairs = pairs.join(texts.toDF(end, f"text_{end}"), end)
-    return pairs.mapInArrow(verify, "a long, b long")
+    # Ending the stage here keeps the clustering that follows from needing a second Python worker.
+    return pairs.mapInArrow(verify, "a long, b long").hint("rebalance", "b")
 
 
 def _in_mixed_buckets(candidates: DataFrame, classes: DataFrame) -> DataFrame:
@@ -221,13 +222,13 @@ def _prefixes(texts: DataFrame, similarity: _Similarity) -> DataFrame:
     Documents that merely share boilerplate have too few such shingles, and get no row.
     """
 
-    def shingle(column: pa.Array) -> pa.Array:
-        sets = similarity.sets(column)
-        return sets.with_values(sets.values.view(np.int64)).to_lists()
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in portions(batch["text"])):
+            sets = similarity.sets(part["text"])
+            owners = part.select(["doc_id", "component"]).append_column("n", sets.lengths)
+            yield owners.take(sets.rows).append_column("shingle", sets.values.view(np.int64))
 
-    shingles = texts.withColumn("own", per_text(shingle, "array<long>", "text")).selectExpr(
-        "doc_id", "component", "bigint(size(own)) AS n", "explode_outer(own) AS shingle"
-    )
+    shingles = texts.mapInArrow(shingle, "doc_id long, component long, n long, shingle long")
     across = (
         shingles.groupBy("shingle")
         .agg(F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("mixed"))

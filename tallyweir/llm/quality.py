@@ -111,9 +111,9 @@ class QualityModel:
         """
         texts = identified(documents).select("doc_id", valid_text().alias("text"))
         measured = texts.mapInArrow(_measure, "doc_id long, statistics binary")
-        products = measured.join(known_labels(labels), "doc_id").mapInArrow(
-            _sum_products, "entry long, value double"
-        )
+        # Shuffling these narrow rows parts the two Arrow steps, so a task needs one Python worker.
+        labelled = measured.join(known_labels(labels).hint("merge"), "doc_id")
+        products = labelled.mapInArrow(_sum_products, "entry long, value double")
         moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
         for entry, value in products.groupBy("entry").sum("value").collect():
             moments.flat[entry] = value
