@@ -19,6 +19,7 @@ from tallyweir.sources.task_files import locate, walk
 _LISTING = "path string, micros long, length long"
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 32
+_FILES_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,9 @@ class RawFolder:
                     yield part.append_column("content", pa.array(contents, pa.binary()))
 
         columns = f"{listed.schema.toDDL()}, content binary"
-        contents = listed.repartition(_tasks(spark), "file_id").mapInArrow(read_files, columns)
+        # Names are tiny beside the files they stand for, so Spark must not size tasks by bytes.
+        tasks = max(spark.sparkContext.defaultParallelism, listed.count() // _FILES_PER_TASK)
+        contents = listed.repartition(tasks, "file_id").mapInArrow(read_files, columns)
         return contents.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
 
 
@@ -101,9 +104,5 @@ def _list_files(spark: SparkSession, folder: str) -> DataFrame:
             )
 
     tops = spark.range(1, numPartitions=1).mapInArrow(list_top, "path string")
-    return tops.repartition(_tasks(spark), "path").mapInArrow(list_below, _LISTING)
-
-
-def _tasks(spark: SparkSession) -> int:
-    # Names are tiny beside the work they stand for, so Spark must not size these tasks by bytes.
-    return spark.sparkContext.defaultParallelism
+    tops = tops.repartition(spark.sparkContext.defaultParallelism, "path")
+    return tops.mapInArrow(list_below, _LISTING)

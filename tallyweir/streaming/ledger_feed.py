@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.money import money_sum
 from tallyweir.functions.predicates import is_expense, is_real
+from tallyweir.functions.times import month_label
 from tallyweir.operators.periods import months_in, months_near, with_month
 from tallyweir.operators.recurring import OWNER_MERCHANT, RECURRING_MONTH_HITS, recent_rows
 from tallyweir.operators.reports.summaries import FLOWS, dashboard_summary
@@ -32,7 +33,7 @@ class DashboardSummary(StreamingJob):
             "total_rows": "bigint",
             "real_rows": "bigint",
         }
-        self._summary = self._table("summary", columns, OWNER_MONTH)
+        self._summary = self._table("summary", columns, OWNER_MONTH, "month")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return dashboard_summary(feed)
@@ -58,13 +59,15 @@ class TransferPairs(StreamingJob):
         "a_amount": MONEY,
         "b_amount": MONEY,
         "complete_at": TIME,
+        "month": "string",
     }
 
     def __init__(self, spark: SparkSession, folder: str, rule: PairingRule = PairingRule()):
         super().__init__(spark, folder)
         self._rule = rule
         self._legs = self._table("legs", {**self._LEG, "batch": "string"}, TXN_KEY, "month")
-        self._pairs = self._table("pairs", self._PAIR, ["owner_id", "a_txn_id", "b_txn_id"])
+        pair_key = ["owner_id", "a_txn_id", "b_txn_id"]
+        self._pairs = self._table("pairs", self._PAIR, pair_key, "month")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return with_month(feed.where(is_real())).select(*self._LEG)
@@ -85,10 +88,10 @@ class TransferPairs(StreamingJob):
             f"greatest({ends}).amount AS b_amount",
             "greatest(leg.imported_at, partner.imported_at) AS complete_at",
         )
-        self._pairs.append(pairs, label)
+        self._pairs.append(pairs.withColumn("month", month_label("complete_at")), label)
 
     def result(self) -> DataFrame:
-        return self._pairs.read()
+        return self._pairs.read().drop("month")
 
 
 class RecurringMerchants(StreamingJob):
@@ -160,7 +163,7 @@ class BudgetAlerts(StreamingJob):
         }
         alert = {"budget": MONEY, "txn_id": "string", "alerted_at": TIME, "spent_then": MONEY_SUM}
         self._totals = self._table("totals", {**group, **spending}, self._GROUP, "month")
-        self._alerts = self._table("alerts", {**group, **alert}, self._GROUP)
+        self._alerts = self._table("alerts", {**group, **alert}, self._GROUP, "month")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         expenses = with_month(feed.where(is_expense()).where("category IS NOT NULL"))
