@@ -49,7 +49,8 @@ def labels(spark: SparkSession, rows: Iterable[tuple[int | None, int | None]]) -
 
 
 def cluttered(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit("extra").alias(name) for name in _CLASHING))
+    absent = [name for name in _CLASHING if name not in rows.columns]
+    return rows.select("*", *(F.lit("extra").alias(name) for name in absent))
 
 
 @cache

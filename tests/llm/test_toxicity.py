@@ -34,7 +34,8 @@ def tagger(spark):
     odd_spans = [None, {"start": None, "end": 3}, {"start": 5, "end": 2}, {"start": 90, "end": 99}]
     rows += [(None, *insulting(1)), (900, None, None), (901, prose(1, 5), odd_spans), rows[1]]
     columns = "doc_id long, text string, spans array<struct<start: int, end: int>>"
-    return ToxicityTagger.fit(cluttered(spark.createDataFrame(rows, columns)), snippets_per_kind=200)
+    marked = cluttered(spark.createDataFrame(rows, columns))
+    return ToxicityTagger.fit(marked, snippets_per_kind=200)
 
 
 @pytest.mark.parametrize("coupling", [-3.0, 0.0, 2.5])
