@@ -1,12 +1,13 @@
 """The pipeline's stages each take effect on what the one before kept."""
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyweir.llm.queries import read_table
 from tallyweir.scaling.workspace import as_table
 from tests.llm import test_near_duplicates, test_repeated_passages
-from tests.llm.support import token_ids
+from tests.llm.support import cluttered, documents, odd_texts, prose, token_ids
 from tests.support.data import rows_of
 
 
@@ -14,6 +15,69 @@ def texts_of(rows: list[dict]) -> dict[int, str]:
     return {row["doc_id"]: row["text"] for row in rows}
 
 
+def odd_table(spark, texts):
+    """Documents with null details, and with extra columns named like the operators' results."""
+    rows = documents(spark, texts).selectExpr(
+        "*", "string(NULL) AS lang", "string(doc_id) AS source", "bigint(length(text)) AS n_chars"
+    )
+    names = "kept n_bytes removed component_id n_shingles item_id piece sequence_id row a`b".split()
+    return cluttered(rows.select("*", *(F.lit("extra").alias(name) for name in names)))
+
+
+def kept_by(stage, spark, sample, texts) -> list[tuple[int, str | None]]:
+    """The ids and texts that a stage keeps, having checked that it left the other columns alone."""
+    given = odd_table(spark, texts)
+    result = as_table(stage(spark, given, sample.folder))
+    assert result.dtypes == given.dtypes
+    rows = sorted(rows_of(result), key=lambda row: (row["doc_id"], row["text"] or ""))
+    for row in rows:
+        assert (row["lang"], row["source"]) == (None, str(row["doc_id"]))
+        assert row["n_chars"] == (None if row["text"] is None else len(row["text"]))
+        assert {row[name] for name in given.columns[5:]} == {"extra"}
+    return [(row["doc_id"], row["text"]) for row in rows]
+
+
+def test_the_quality_stage_judges_each_row_alone(spark, sample):
+    labels = {row["doc_id"]: row["quality"] for row in sample.rows("labels")}
+    by_length = sorted(sample.rows("documents"), key=lambda row: row["n_chars"])
+    longest = {labels.get(row["doc_id"]): row["text"] for row in by_length}
+    good = [(100, longest[1]), (100, longest[1]), (101, longest[1])]
+    texts = [*enumerate(odd_texts()), *good, (102, longest[0]), (None, longest[1])]
+    kept = kept_by(corpus_pipeline.keep_good_quality, spark, sample, texts)
+    assert [row for row in kept if row[0] >= 100] == good
+    assert ((0, None) in kept) == ((1, "") in kept)
+
+
+def test_the_near_copy_stage_keeps_the_lowest_id(spark, sample):
+    text = prose(1, 80)
+    first = [*enumerate(odd_texts()), (98, None), (99, ""), (100, text), (100, text)]
+    texts = [(102, f"{text} more"), (101, text), (None, prose(2, 80)), *first]
+    assert kept_by(corpus_pipeline.keep_one_of_near_copies, spark, sample, texts) == first
+
+
+def test_the_passage_stage_changes_only_texts_and_their_lengths(spark, sample):
+    text = prose(1, 80)
+    first = [*enumerate(odd_texts()), (100, f"{text}é")]
+    texts = [(101, text), (102, f"<{text}è>"), (None, prose(2, 80)), *first, *first]
+    kept = kept_by(corpus_pipeline.cut_repeated_passages, spark, sample, texts)
+    assert kept == [*first, (102, "<>")]
+
+
+def test_the_benchmark_stage_drops_every_row_of_a_leak(spark, sample):
+    leak = (101, f"{odd_texts()[-1]} {sample.rows('benchmark')[0]['text']}")
+    clean = [*enumerate(odd_texts()), (100, "fine"), (100, "fine")]
+    texts = [leak, leak, (None, "fine"), *clean]
+    assert kept_by(corpus_pipeline.drop_benchmark_leaks, spark, sample, texts) == clean
+
+
+def test_the_packing_stage_places_every_token_of_every_row(spark, sample):
+    texts = [*enumerate(odd_texts())] * 2
+    given = odd_table(spark, [*texts, (None, "lost")])
+    pieces = corpus_pipeline.pack_sequences(spark, given, sample.folder)
+    placed = dict(pieces.groupBy("doc_id").sum("length").collect())
+    assert placed == {doc_id: 2 * len(token_ids(text)) for doc_id, text in texts}
+
+
 def test_every_stage_takes_effect(spark, sample):
     docs, results = read_table(spark, sample.folder, "documents"), []
     columns = docs.dtypes
