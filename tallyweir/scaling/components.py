@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     linked only to themselves are left out.
     """
     limit = group_limit(links.sparkSession)
-    stars = _contract_within_tasks(links.where("a != b"), seed, limit)
+    stars = contract_within_tasks(links.where("a != b"), seed, limit)
     roots = as_table(stars.groupBy("node").agg(F.collect_set("root").alias("roots")))
     leaders = roots.select("node", F.array_min("roots").alias("leader"))
     remaining = roots.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
@@ -39,8 +39,12 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     return as_table(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
 
 
-def _contract_within_tasks(links: DataFrame, seed: int, limit: int) -> DataFrame:
-    """Each `node` with its `root` among about `limit` links that lie together."""
+def contract_within_tasks(links: DataFrame, seed: int, limit: int) -> DataFrame:
+    """Each `node` with its `root` among about `limit` links that lie together.
+
+    A task sorts its links first, so that a rerun forms the same portions. Otherwise the two ends
+    of a link could get their roots from different attempts, and the link would be lost.
+    """
 
     def contract(held: pa.Table) -> pa.RecordBatch:
         ends = pa.concat_arrays(held["a"].chunks + held["b"].chunks).dictionary_encode()
@@ -71,6 +75,5 @@ def _contract_within_tasks(links: DataFrame, seed: int, limit: int) -> DataFrame
 
     priorities = [F.xxhash64(F.lit(seed), end).alias(f"priority_{end}") for end in ("a", "b")]
     kind = links.schema["a"].dataType.simpleString()
-    return links.select("a", "b", *priorities).mapInArrow(
-        contract_in_portions, f"node {kind}, root {kind}"
-    )
+    ordered = links.select("a", "b").sortWithinPartitions("b", "a").select("*", *priorities)
+    return ordered.mapInArrow(contract_in_portions, f"node {kind}, root {kind}")

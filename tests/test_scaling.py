@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyweir.scaling.components import connected_components
+from tallyweir.scaling.components import connected_components, contract_within_tasks
 from tallyweir.scaling.frames import evaluate_once, look_up, split_by_group_size, top_rows
 from tallyweir.scaling.ordered import OrderedGroups
 from tallyweir.scaling.workspace import (
@@ -105,6 +105,14 @@ def test_components_of_a_chain_a_star_and_pairs(spark, request, in_passes):
         assert {row["node"].split()[0] for row in members} == {name.split()[0]}
 
 
+def test_a_rerun_contraction_gives_the_same_rows_whatever_order_its_links_come_in(spark):
+    """After a lost executor, some readers hold a task's first output and others its second."""
+    chain = spark.range(500).selectExpr("id AS a", "id + 1 AS b").repartition(1)
+    attempts = [as_table(chain.sortWithinPartitions(F.hash("a", F.lit(n)))) for n in range(2)]
+    first, second = (sorted(contract_within_tasks(links, 0, 24).collect()) for links in attempts)
+    assert first == second
+
+
 def test_size_estimates_do_not_compound_from_pass_to_pass(spark):
     rows = spark.range(10)
     for _ in range(4):
