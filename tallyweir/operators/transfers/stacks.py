@@ -4,6 +4,8 @@ A *stack* is an owner's legs of one amount and instant; date-only sources make t
 are a single leg. Suppose that some outgoing and some incoming stacks are exactly each other's
 closest, and that no account occurs on both sides. All their pairs then tie in time and amount, and
 nothing outside can come first. Ids decide, so the n-th outgoing leg gets the n-th incoming one.
+
+Where just two accounts pay each other, no leg fits both directions, and the same holds for each.
 """
 
 from pyspark.sql import DataFrame
@@ -21,25 +23,40 @@ _MEETING = ["owner_id", "meeting"]
 def match_stacks(legs: DataFrame, rule: PairingRule) -> DataFrame:
     """The `owner_id`, `out_txn_id` and `in_txn_id` of all pairs that can be settled this way."""
     members = as_table(look_up(legs, _meetings(legs, rule), _STACK, "inner"))
-    tangled = (
-        members.groupBy(*_MEETING, "account")
-        .agg(F.expr("min(cents) < 0 AND max(cents) > 0 AS on_both_sides"))
-        .where("on_both_sides")
+    sides = look_up(members, _untangled(members), _MEETING, "inner").selectExpr(
+        *_MEETING,
+        "txn_id",
+        "cents < 0 AS is_out",
+        "two_way AND (account = first_account) = (cents < 0) AS direction",
     )
-    sides = members.withColumn("is_out", F.col("cents") < 0)
-    ranked = OrderedGroups.of(sides, [*_MEETING, "is_out"], ["txn_id"]).numbered("rank").rows
+    queues = OrderedGroups.of(sides, [*_MEETING, "direction", "is_out"], ["txn_id"])
     return as_table(
-        ranked.groupBy(*_MEETING, "rank")
+        queues.numbered("rank")
+        .rows.groupBy(*_MEETING, "direction", "rank")
         .agg(
             F.expr("max(if(is_out, txn_id, NULL)) AS out_txn_id"),
             F.expr("max(if(is_out, NULL, txn_id)) AS in_txn_id"),
         )
         .dropna()
-        .join(tangled, _MEETING, "left_anti")
         .select("owner_id", "out_txn_id", "in_txn_id")
     )
 
 
+def _untangled(members: DataFrame) -> DataFrame:
+    """The meetings with no account on both sides, and the `two_way` ones of just two accounts."""
+    return (
+        members.groupBy(*_MEETING, "account")
+        .agg(F.expr("min(cents) < 0 AND max(cents) > 0 AS on_both_sides"))
+        .groupBy(*_MEETING)
+        .agg(
+            F.bool_or("on_both_sides").alias("two_way"),
+            F.min("account").alias("first_account"),
+            F.count("*").alias("accounts"),
+        )
+        .where("NOT two_way OR accounts = 2")
+    )
+
+
 def _meetings(legs: DataFrame, rule: PairingRule) -> DataFrame:
     """The stacks in groups that are each other's closest and nobody else's, by `meeting`."""
     closest = as_table(_closest_stacks(legs, rule))

@@ -123,6 +123,18 @@ def test_two_account_stacks_of_any_height_need_no_blocks(spark, tiny_tasks, monk
     assert pairs == {f"out {i:03d}": f"in {i:03d}" for i in range(height)}
 
 
+def test_stacks_between_two_accounts_in_both_directions_need_no_blocks(
+    spark, tiny_tasks, monkeypatch
+):
+    monkeypatch.delattr(matching, "_cut_into_blocks")
+    random = Random(4)
+    rows = [
+        txn(f"{number:03d}", "2025-08-02", random.choice(["-5", "5"]), random.choice("AAB"))
+        for number in range(500)
+    ]
+    assert_same_rows(match_one_to_one(frame(spark, rows)), by_hand.one_to_one(rows))
+
+
 def test_the_sweep_of_a_crowded_owner_equals_pairing_by_hand(spark):
     random, windows, slacks = Random(3), (0, 1, 4), (0, 3, 20)
     rows = [
