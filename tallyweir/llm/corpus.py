@@ -18,6 +18,11 @@ def valid_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or back quotes."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def identified(documents: DataFrame) -> DataFrame:
     """The rows that have a `doc_id`, with it as a long."""
     return documents.where("doc_id IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast("long"))

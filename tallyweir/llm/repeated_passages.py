@@ -30,7 +30,14 @@ from pyspark.sql.types import StructType
 
 from tallyweir.llm import arrays
 from tallyweir.llm.arrays import Ragged, changes, groups, mix, ranges
-from tallyweir.llm.corpus import group_count, identified, per_cogroup, per_group
+from tallyweir.llm.corpus import (
+    column_named,
+    group_count,
+    identified,
+    per_cogroup,
+    per_group,
+    valid_text,
+)
 from tallyweir.llm.suffix_array import SuffixSorter
 
 # Anchors travel as packed arrays, one row per block and bucket of anchors.
@@ -86,7 +93,7 @@ def remove_repeated_passages(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     spark, result = documents.sparkSession, StructType.fromDDL(_RESULT)
-    others = F.struct(*(f"`{name}`" for name in documents.drop("text", *result.names).columns))
+    others = F.struct(*map(column_named, documents.drop("text", *result.names).columns))
     rows = identified(documents).select(
         "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), others.alias("others")
     )
@@ -114,6 +121,24 @@ def remove_repeated_passages(
     return cleaned.select(["others.*" if name == "others" else name for name in cleaned.columns])
 
 
+def drop_repeated_passages(
+    documents: DataFrame, min_bytes: int = 50, sizes: Sizes = Sizes()
+) -> DataFrame:
+    """The documents with all their columns, and with repeated passages cut out of `text`.
+
+    Cuts are those of `remove_repeated_passages`, widened to whole characters, and rows without a
+    `doc_id` or with a shared one are treated as there. A document that loses all its text goes,
+    while a text that was null or empty stays as it is. Other columns pass through unchanged,
+    whatever their names.
+    """
+    blanked = F.struct("*").withField("text", F.when(F.col("text").isNotNull(), ""))
+    rows = documents.select("doc_id", valid_text().alias("text"), blanked.alias("row"))
+    cleaned = remove_repeated_passages(rows, min_bytes, whole_characters=True, sizes=sizes)
+    text = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
+    left = cleaned.where("n_bytes = 0 OR length(kept) > 0")
+    return left.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
 class _Runs(NamedTuple):
     """Consecutive windows of a document that have the same anchor."""
 
