@@ -105,7 +105,9 @@ def _pack_group(pieces: pa.Table, capacity: int, patience: int) -> pa.Table:
     sizes = np.fromiter(map(len, bins), np.int64)
     first_slots = np.repeat(offsets_of(sizes)[:-1], sizes)
     piece_in = np.empty(len(slots), np.int64)
-    piece_in[np.argsort(slots, kind="stable")] = np.lexsort((pieces["doc_id"].to_numpy(), lengths))
+    # Even repeated rows have a fixed order, so a task that reruns places them as before.
+    ties = [pieces[name].to_numpy() for name in ("sequence_id", "doc_id")]
+    piece_in[np.argsort(slots, kind="stable")] = np.lexsort((*ties, lengths))
     sequence_ids, offsets, filled = np.empty_like(slots), np.empty_like(slots), offsets_of(slots)
     sequence_ids[piece_in] = pieces["sequence_id"].to_numpy()[piece_in[first_slots]]
     offsets[piece_in] = filled[:-1] - filled[first_slots]
