@@ -1,50 +1,69 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns
-they were given.
+they were given, extra ones included, whatever their names. Every stage leaves out rows without a
+`doc_id`, passes on nulls in other columns, takes texts of any length whole, and gives no rows for
+no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.llm import queries
+from tallyweir.llm.corpus import identified
 from tallyweir.llm.decontamination import drop_contaminated
 from tallyweir.llm.near_duplicates import drop_near_duplicates
 from tallyweir.llm.packing import pack_documents
 from tallyweir.llm.queries import read_table, spread
-from tallyweir.llm.repeated_passages import remove_repeated_passages
+from tallyweir.llm.repeated_passages import drop_repeated_passages
 from tallyweir.scaling.workspace import as_table, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    docs = spread(docs)
+    """Drop the documents that the quality classifier rejects.
+
+    Each row is judged by its own text, a null one as empty, so repeated rows share their fate. A
+    score exactly on the threshold keeps the row.
+    """
+    docs = identified(spread(docs))
     return queries.quality_model(spark, docs, sf_dir).keep_good(docs, queries.QUALITY_THRESHOLD)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of near copies."""
+    """Keep the document with the lowest id of each class of near copies.
+
+    Texts that are null or have no words are nobody's copy, and stay. Rows that share an id stay or
+    go together.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document holds too, and drop documents that lose all their text."""
-    cleaned = remove_repeated_passages(docs, queries.REPEAT_BYTES, whole_characters=True)
-    text = F.col("kept").cast("string")
-    return (
-        cleaned.where("n_bytes = 0 OR length(kept) > 0")
-        .withColumns({"text": text, "n_chars": F.length(text).cast("long")})
-        .select(*docs.columns)
-    )
+    """Cut out what a document with a lower id holds too, and drop those that lose all their text.
+
+    `n_chars` is counted anew. Null and empty texts stay as they are, and of rows that share an id,
+    only that with the greatest text goes on.
+    """
+    cleaned = drop_repeated_passages(docs, queries.REPEAT_BYTES)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts hold none. Rows that share an id stay or go together.
+    """
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's pieces with their token ids and their places in the sequences."""
+    """Give each document's pieces with their token ids and their places in the sequences.
+
+    A null or empty text is one piece, the end id. Repeated rows are each packed, pieces of equal
+    length are placed in order of id, and the other columns end here.
+    """
     return pack_documents(spread(docs), queries.vocabulary(), queries.SEQUENCE_TOKENS)
 
 
