@@ -8,13 +8,12 @@ from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.times import EPOCH, time_literal
 from tallyweir.sources.folders import Folder
-from tallyweir.sources.task_files import locate, walk
+from tallyweir.sources.task_files import deliveries_at, entries_of, locate
 
 _LISTING = "path string, micros long, length long"
 _NAMES_PER_BATCH = 10_000
@@ -34,7 +33,8 @@ class RawFolder:
 
         `file_id` follows from path, modification time and length, so a file that is replaced,
         mended or completed is a new one. `arrived_at` is in UTC. A file outside every owner's
-        folder has no `owner_id`.
+        folder has no `owner_id`. A name that is not UTF-8 is listed with escapes and cannot be
+        opened; a folder that cannot be entered is listed as if it were a file.
         """
         files = _list_files(spark, Folder(spark, self.path).path)
         if self.owner_id is None:
@@ -83,7 +83,7 @@ def _list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = locate(folder)
-        paths = [entry.path for entry in files.get_file_info(fs.FileSelector(root))]
+        paths = [entry.path for entry in entries_of(files, root)]
         yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
     def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,7 @@ def _list_files(spark: SparkSession, folder: str) -> DataFrame:
             entry
             for batch in batches
             for top in files.get_file_info(batch["path"].to_pylist())
-            for entry in (walk(files, top.path) if top.type == fs.FileType.Directory else [top])
+            for entry in deliveries_at(files, top)
         )
         while entries := list(islice(found, _NAMES_PER_BATCH)):
             yield pa.record_batch(

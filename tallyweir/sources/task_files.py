@@ -34,6 +34,23 @@ def walk(files: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
             yield entry
 
 
+def entries_of(files: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+    """What lies directly in a folder. Bytes of a name that are not UTF-8 are given as escapes."""
+    return [_with_valid_name(entry) for entry in files.get_file_info(fs.FileSelector(folder))]
+
+
+def deliveries_at(files: fs.FileSystem, entry: fs.FileInfo) -> Iterator[fs.FileInfo]:
+    """The files at or below an entry. A folder that is barred or not found stands for itself."""
+    try:
+        below = entries_of(files, entry.path) if entry.type == fs.FileType.Directory else None
+    except (FileNotFoundError, PermissionError):
+        below = None
+    if below is None:
+        yield entry
+    for child in below or ():
+        yield from deliveries_at(files, child)
+
+
 @contextmanager
 def writing(files: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name, and give the file its real one only when it is complete."""
@@ -43,3 +60,11 @@ def writing(files: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     files.move(draft, path)
+
+
+def _with_valid_name(entry: fs.FileInfo) -> fs.FileInfo:
+    try:
+        path = entry.path
+    except UnicodeDecodeError as error:
+        path = error.object.decode(errors="backslashreplace")
+    return fs.FileInfo(path, entry.type, mtime_ns=entry.mtime_ns, size=entry.size)

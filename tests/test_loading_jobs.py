@@ -1,5 +1,6 @@
 """Loads and upkeep jobs: what they store, and that repeating or resuming them is harmless."""
 
+import os
 import re
 from dataclasses import replace
 from datetime import datetime
@@ -122,6 +123,19 @@ def test_idle_owners_are_flagged_when_the_cutoff_moves_back(spark, raw, ledger,
         assert ledger.read().where("owner_id = 1 AND recurring").count() == recurring
 
 
+def test_names_that_are_not_utf8_are_reported_and_stop_nothing(raw, ledger, settings):
+    # Made-up names in Latin-1, as old archives unpack them.
+    for path in (b"7/summit_card/relev\xe9.csv", b"7/cr\xe9dit/a.csv", b"\xe9/summit_card/a.csv"):
+        bank.deliver(raw, os.fsdecode(path), bank.CARD)
+    result = load(raw, ledger, settings)
+    assert (result.new_rows, result.rejected_by_reason) == (5, {"unreadable": 1})
+    assert column_by(result.outcomes.where("status != 'loaded'"), "file_path", "status") == {
+        r"summit_card/relev\xe9.csv": "rejected",
+        r"cr\xe9dit": "ignored",
+        r"\xe9": "ignored",
+    }
+
+
 def test_every_file_is_accounted_for(raw, ledger, settings, caplog):
     header, thanks, _ = bank.CARD.splitlines()
     files = {
