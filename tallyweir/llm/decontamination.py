@@ -98,7 +98,7 @@ def find_leaks(
     count, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
     found = _document_windows(documents, sorted(widths) or [matching.window])
     n_blocks = max(1, math.ceil(count / matching.block_windows))
-    block = F.pmod(F.xxhash64("item_id", "item_start"), F.lit(n_blocks))
+    block = F.pmod(F.xxhash64(*windows.columns), F.lit(n_blocks))
     hits = reduce(
         DataFrame.unionByName,
         (found.join(F.broadcast(windows.where(block == n)), "key") for n in range(n_blocks)),
