@@ -14,6 +14,7 @@ from tallyweir.operators.periods import months_in, months_near, with_month
 from tallyweir.operators.recurring import OWNER_MERCHANT, RECURRING_MONTH_HITS, merchant_month_hits
 from tallyweir.operators.transfers.pairing import flag_pairs
 from tallyweir.operators.transfers.partners import PairingRule
+from tallyweir.scaling.places import PLACE, RowSet, place_columns
 from tallyweir.scaling.workspace import as_table
 from tallyweir.schema import LEDGER, TXN_KEY
 from tallyweir.sources.keyed_table import FOLDERS_PER_PARTITION
@@ -32,6 +33,7 @@ def raised_flags(
 
     `settled` promises that such a pass would not change `stored` alone. A new pair then includes a
     new row, and a merchant can only begin to recur by gaining one, so nothing else is looked at.
+    Rows that come with their `PLACE` keep it.
     """
     near = recent = stored
     if settled:
@@ -46,27 +48,32 @@ def raised_flags(
     recurring = as_table(hits.where(f"month_hits >= {RECURRING_MONTH_HITS}"))
     unmarked = _together(stored, added, _RECURRENCE_COLUMNS).where("recurring IS NOT TRUE")
     recurs = unmarked.join(recurring, OWNER_MERCHANT, "left_semi")
-    return paired.selectExpr(*ROW_ADDRESS, "'internal_transfer' AS flag").union(
-        recurs.selectExpr(*ROW_ADDRESS, "'recurring'")
+    address = [*ROW_ADDRESS, *place_columns(stored)]
+    return paired.selectExpr(*address, "'internal_transfer' AS flag").union(
+        recurs.selectExpr(*address, "'recurring'")
     )
 
 
 def store_flagged(ledger: Ledger, added: DataFrame, raised: DataFrame, label: str) -> None:
-    """Store the new rows and the `raised` flags in one write, and compact where that is due."""
-    changes = as_table(raised.groupBy(*ROW_ADDRESS).agg(F.collect_set("flag").alias("flags")))
-    rows = (
-        ledger.read(months_in(changes))
-        .join(changes, ROW_ADDRESS)
-        .selectExpr(*LEDGER, "flags", "false AS is_new")
-        .union(added.join(changes, TXN_KEY, "left").selectExpr(*LEDGER, "flags", "true"))
-    )
+    """Store the new rows and the `raised` flags in one write, and compact where that is due.
+
+    Both must have their `PLACE`, by which the flags find their rows.
+    """
+    changes = RowSet.stored(raised, "flag", noting=["month"])
+    stored = ledger.read_placed(months_in(changes.blocks))
+    rows = stored.selectExpr(*LEDGER, *PLACE, "false AS is_new")
+    rows = rows.union(added.selectExpr(*LEDGER, *PLACE, "true"))
+    rows = changes.where("flag = 'internal_transfer'").mark(rows, "pairs")
+    rows = changes.where("flag = 'recurring'").mark(rows, "recurs")
     flags = {
-        name: F.expr(f"if(array_contains(flags, '{name}'), true, {name})")
-        for name in ("internal_transfer", "recurring")
+        "internal_transfer": F.expr("pairs OR internal_transfer"),
+        "recurring": F.expr("recurs OR recurring"),
     }
-    ledger.upsert(rows.withColumns(flags), label, F.col("is_new"))
+    changed = rows.where("is_new OR pairs OR recurs").withColumns(flags)
+    ledger.upsert(changed, label, F.col("is_new"))
     ledger.compact(FOLDERS_PER_PARTITION)
 
 
 def _together(stored: DataFrame, added: DataFrame, columns: Sequence[str]) -> DataFrame:
+    columns = [*columns, *place_columns(stored)]
     return stored.select(*columns).union(with_month(added).select(*columns))

@@ -19,6 +19,7 @@ from tallyweir.operators.recurring import recurrence_cutoff
 from tallyweir.operators.rules import RuleSet
 from tallyweir.operators.transfers.partners import PairingRule
 from tallyweir.scaling.frames import sharing_keys
+from tallyweir.scaling.places import with_places
 from tallyweir.scaling.workspace import as_table, run_together
 from tallyweir.settings import Settings
 from tallyweir.sources.export_folder import RawFolder
@@ -125,10 +126,11 @@ def _load(
     New rows and changed flags are stored in one write, and the manifest after it, so a rerun after
     a stop either does the whole load or finds nothing but duplicates.
     """
-    stored, records = ledger.read(), as_table(read_records(exports, settings.profiles))
+    stored, records = ledger.read_placed(), as_table(read_records(exports, settings.profiles))
     rows = as_ledger_rows(identify(records), settings.rules, time_literal(now), settings.wording)
     known = sharing_keys(stored, records, ["owner_id"])
     added = as_table(new_transactions(rows.drop("file"), known, _DELIVERY_ORDER))
+    added = with_places(added)
     label, settled = _label_load(ledger, settings.pairing, now)
     raised = raised_flags(stored, added, settings.pairing, now, settled)
     _, outcomes = run_together(

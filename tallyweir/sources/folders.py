@@ -27,6 +27,10 @@ class Folder:
         """How many names the path has below the file system's root."""
         return self._location.depth()
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         """Make the folder if it does not exist."""
         self._files.mkdirs(self._location)

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.literals import empty_table
 from tallyweir.scaling.frames import first_rows
+from tallyweir.scaling.places import PLACE, RowSet, place_columns, with_places
 from tallyweir.schema import Schema, ddl
-from tallyweir.sources.folders import Run, Runs
+from tallyweir.sources.folders import Folder, Run, Runs
 
 # Jobs that write again and again fold a partition once it is spread over more folders than this.
 FOLDERS_PER_PARTITION = 12
 
 _SNAPSHOT = "snapshot"
+# In a row of the kind `amended`: the place of the row that it supersedes.
+_AMENDS = {"amends_file": "bigint", "amends_row": "bigint"}
+# Up to this size of table, a bit for each row makes a broadcast of some tens of megabytes at most.
+_BROADCAST_TABLE_BYTES = 16 << 30
 
 
 class _Part(NamedTuple):
@@ -30,9 +35,10 @@ class KeyedTable:
     """A table to which each run writes only the rows that it adds or replaces.
 
     A load changes a few flags in almost every month, so rewriting months would mean rewriting
-    everything. Reading applies the replacements with one anti-join, only in the partitions that
-    have any, and `compact` folds them in. A row's value of `partition`, a number or a plain label,
-    must never change.
+    everything. Reading applies the replacements only in the partitions that have any: by a bitmap
+    if all of them name the place of the row they supersede, and otherwise by an anti-join on the
+    key. `compact` folds them in. A row's value of `partition`, a number or a plain label, must
+    never change, and the table's files must keep their names.
     """
 
     def __init__(
@@ -51,6 +57,13 @@ class KeyedTable:
 
     def read(self, partitions: Iterable[str | int] | None = None) -> DataFrame:
         """The current rows of all or some partitions, unaffected by later writes."""
+        return self.read_placed(partitions).drop(*PLACE)
+
+    def read_placed(self, partitions: Iterable[str | int] | None = None) -> DataFrame:
+        """As `read`, with each row's `PLACE`, which holds until the table's next write.
+
+        Rows that bring it back to `upsert` can later be read without a shuffle.
+        """
         parts = self._live(self._parts())
         if partitions is not None:
             wanted = set(map(str, partitions))
@@ -60,7 +73,8 @@ class KeyedTable:
     def last_change(self) -> DataFrame:
         """The rows that the latest change wrote, with their `kind`: `added` or `replaced`."""
         changes = [run for run in self._runs.finished() if run.label != _SNAPSHOT]
-        return self._scan(changes[-1:]).select(*self._columns, "kind")
+        kind = F.expr("if(kind = 'added', kind, 'replaced') AS kind")
+        return self._scan(changes[-1:]).select(*self._columns, kind)
 
     def labels(self) -> list[str]:
         """The labels of all finished changes, oldest first. Compaction is not a change."""
@@ -86,7 +100,7 @@ class KeyedTable:
         live = self._live(self._parts())
         spread = Counter(part.partition for part in live)
         if crowded := [part for part in live if spread[part.partition] > beyond_folders]:
-            self._write(self._merge(crowded), _SNAPSHOT, F.lit(True))
+            self._write(self._merge(crowded).drop(*PLACE), _SNAPSHOT, F.lit(True))
 
     def superseded_folders(self) -> list[str]:
         """The data folders that compaction has made unnecessary. The runs' markers must stay."""
@@ -95,9 +109,13 @@ class KeyedTable:
         return [self._folder(part.run.path, part.kind, part.partition) for part in superseded]
 
     def _write(self, rows: DataFrame, label: str, is_new: Column) -> Run:
-        kind = F.when(is_new, "added").otherwise("replaced").alias("kind")
+        amends = [
+            F.when(is_new, None).otherwise(F.col(place)).alias(name)
+            for place, name in zip(place_columns(rows), _AMENDS)
+        ]
+        kind = F.when(is_new, "added").otherwise("amended" if amends else "replaced").alias("kind")
         folders = ["kind", *self._partition]
-        arranged = rows.select(*self._columns, kind).hint("rebalance", *folders)
+        arranged = rows.select(*self._columns, *amends, kind).hint("rebalance", *folders)
         # Sorting by the leading key lets a filter on it skip most of each file.
         writer = arranged.sortWithinPartitions(*folders, self._key[0]).write.format("parquet")
         return self._runs.write(writer.partitionBy(*folders), label)
@@ -119,15 +137,22 @@ class KeyedTable:
         return [part for part in parts if part.run >= start.get(part.partition, part.run)]
 
     def _merge(self, parts: Sequence[_Part]) -> DataFrame:
-        replacing = [part for part in parts if part.kind == "replaced"]
-        changed = {part.partition for part in replacing}
-        rows = self._rows([part for part in parts if part.partition not in changed])
-        if changed:
-            added = [part for part in parts if part.partition in changed and part.kind == "added"]
-            replacements = self._rows(replacing)
-            rows = rows.unionByName(self._rows(added).join(replacements, self._key, "left_anti"))
+        by_key = {part.partition for part in parts if part.kind == "replaced"}
+        rows = self._merge_by_place([part for part in parts if part.partition not in by_key])
+        if changed := [part for part in parts if part.partition in by_key]:
+            added = self._rows([part for part in changed if part.kind == "added"])
+            replacements = self._rows([part for part in changed if part.kind != "added"])
+            rows = rows.unionByName(added.join(replacements, self._key, "left_anti"))
             rows = rows.unionByName(first_rows(replacements, self._key, [F.desc("run")]))
-        return rows.select(*self._columns)
+        return rows.select(*self._columns, *PLACE)
+
+    def _merge_by_place(self, parts: Sequence[_Part]) -> DataFrame:
+        rows, amending = self._rows(parts), [part for part in parts if part.kind == "amended"]
+        if not amending:
+            return rows
+        size = sum(Folder(self.spark, path).size() for path in {part.run.path for part in parts})
+        superseded = self._rows(amending).select(*_AMENDS).toDF(*PLACE)
+        return RowSet.of(superseded, small=size <= _BROADCAST_TABLE_BYTES).omit(rows)
 
     def _rows(self, parts: Sequence[_Part]) -> DataFrame:
         wanted = [f"{part.run.number}/{part.kind}/{part.partition}".rstrip("/") for part in parts]
@@ -135,8 +160,8 @@ class KeyedTable:
         return self._scan(sorted({part.run for part in parts})).where(folder.isin(wanted))
 
     def _scan(self, runs: Sequence[Run]) -> DataFrame:
-        columns = {**self._columns, "run": "string", "kind": "string"}
+        columns = {**self._columns, **_AMENDS, "run": "string", "kind": "string"}
         if not runs:
-            return empty_table(self.spark, columns)
+            return empty_table(self.spark, columns | dict.fromkeys(PLACE, "bigint"))
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._runs.path)
-        return reader.parquet(*(run.path for run in runs))
+        return with_places(reader.parquet(*(run.path for run in runs)), "kind", *self._partition)
