@@ -13,7 +13,7 @@ from tallyweir.functions.predicates import is_real
 from tallyweir.operators.periods import months_in, months_near, with_month
 from tallyweir.operators.recurring import OWNER_MERCHANT, RECURRING_MONTH_HITS, merchant_month_hits
 from tallyweir.operators.transfers.pairing import flag_pairs
-from tallyweir.operators.transfers.partners import PairingRule
+from tallyweir.operators.transfers.partners import PairingRule, pairable
 from tallyweir.scaling.places import PLACE, RowSet, place_columns
 from tallyweir.scaling.workspace import as_table
 from tallyweir.schema import LEDGER, TXN_KEY
@@ -42,7 +42,7 @@ def raised_flags(
         near = near.join(gaining, "owner_id", "left_semi")
         recent = stored.join(gaining, OWNER_MERCHANT, "left_semi")
     legs = _together(near, added, PAIRING_COLUMNS).where(is_real())
-    paired = flag_pairs(legs, pairing).where("newly_flagged")
+    paired = flag_pairs(pairable(legs, pairing), pairing).where("newly_flagged")
 
     hits = merchant_month_hits(_together(recent, added, _RECURRENCE_COLUMNS), now)
     recurring = as_table(hits.where(f"month_hits >= {RECURRING_MONTH_HITS}"))

@@ -5,15 +5,17 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyweir.functions.predicates import is_transfer
+from tallyweir.functions.predicates import is_real, is_transfer
 from tallyweir.functions.text import TransferWording
 from tallyweir.operators.enrich import backfilled_rows
 from tallyweir.operators.migration import only_in_legacy
 from tallyweir.operators.recurring import flag_recurring, merchant_month_hits
 from tallyweir.operators.rules import RuleSet, recategorised_rows
 from tallyweir.operators.transfers.pairing import flag_pairs
-from tallyweir.operators.transfers.partners import PairingRule
+from tallyweir.operators.transfers.partners import PairingRule, pairable
+from tallyweir.scaling.places import fetch
 from tallyweir.scaling.workspace import materialise
 from tallyweir.schema import TXN_KEY
 from tallyweir.sources.ledger import Ledger
@@ -32,7 +34,9 @@ class MigrationResult:
 
 def pair_transfers(ledger: Ledger, rule: PairingRule = PairingRule()) -> DataFrame:
     """Flag the transfer pairs of the whole ledger. Returns the rows that this flagged."""
-    flagged = ledger.upsert(flag_pairs(ledger.read(), rule).where("newly_flagged"))
+    rows = ledger.read_placed().where(is_real())
+    paired = fetch(rows, flag_pairs(pairable(rows, rule), rule).where("newly_flagged"))
+    flagged = ledger.upsert(paired.withColumn("internal_transfer", F.lit(True)))
     count_transfers(ledger)
     return flagged
 

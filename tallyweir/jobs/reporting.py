@@ -52,14 +52,18 @@ def report_month(
     few owners, `file_per_owner` writes them as text files instead.
     """
     summary = materialise(summaries.report_summary_of_month(ledger, month))
-    _publish_reports(summary, in_month(ledger, month), folder, [month], file_per_owner)
+    documents = render_reports(summary, *_export_tables(in_month(ledger, month), folder, [month]))
+    _publish_documents(documents, folder, [month], file_per_owner)
     return summary
 
 
 def report_all_months(ledger: DataFrame, folder: str, file_per_owner: bool = False) -> DataFrame:
     """As `report_month` for each owner and month that has a row. Returns the documents."""
     summary = materialise(summaries.report_summary(ledger))
-    return _publish_reports(summary, ledger, folder, months_in(summary), file_per_owner)
+    months = months_in(summary)
+    documents = materialise(render_reports(summary, *_export_tables(ledger, folder, months)))
+    _publish_documents(documents, folder, months, file_per_owner)
+    return documents
 
 
 def reissue_reports(ledger: DataFrame, folder: str, file_per_owner: bool = False) -> DataFrame:
@@ -82,8 +86,9 @@ def reissue_reports(ledger: DataFrame, folder: str, file_per_owner: bool = False
     reports = reports.selectExpr(*OWNER_MONTH, status, "previous_net", "net")
     if months := months_in(reports.where("status != 'kept'")):
         due = F.col("month").isin(months)
-        rows = with_month(ledger).where(due)
-        _publish_reports(summary.where(due), rows, folder, months, file_per_owner)
+        tables = _export_tables(with_month(ledger).where(due), folder, months)
+        documents = render_reports(summary.where(due), *tables)
+        _publish_documents(documents, folder, months, file_per_owner)
         issued.publish(current)
     logger.info("Published the reports of %d months", len(months))
     return reports
@@ -129,25 +134,26 @@ def diagnose(ledger: DataFrame, month: str, folder: str) -> DataFrame:
     return _publish_all(tables, folder)["profile"]
 
 
-def _publish_reports(
-    summary: DataFrame, rows: DataFrame, folder: str, months: Sequence[str], file_per_owner: bool
-) -> DataFrame:
-    spark = rows.sparkSession
-    categories, merchants = run_together(
-        spark,
+def _export_tables(rows: DataFrame, folder: str, months: Sequence[str]) -> list[DataFrame]:
+    return run_together(
+        rows.sparkSession,
         lambda: export_category_totals(rows, folder, months),
         lambda: export_top_merchants(rows, folder, months),
     )
-    documents = materialise(render_reports(summary, categories, merchants))
+
+
+def _publish_documents(
+    documents: DataFrame, folder: str, months: Sequence[str], file_per_owner: bool
+) -> None:
+    spark, reports = documents.sparkSession, documents.select(*OWNER_MONTH, "report")
     output = MonthlyOutput(spark, f"{folder}/report", "text" if file_per_owner else "parquet")
     subfolders = ["owner_id"] if file_per_owner else []
-    output.publish(documents.select(*OWNER_MONTH, "report"), ["owner_id"], months, subfolders)
-    return documents
+    output.publish(reports, ["owner_id"], months, subfolders, regroup=False)
 
 
 def _export_csv(table: DataFrame, path: str, months: Sequence[str]) -> DataFrame:
-    table = materialise(table)
-    MonthlyOutput(table.sparkSession, path).publish(table, _TABLE_ORDER, months)
+    table = as_table(table)
+    MonthlyOutput(table.sparkSession, path).publish(table, _TABLE_ORDER, months, regroup=False)
     return table
 
 

@@ -67,7 +67,8 @@ def _table_lines(table: DataFrame, name: str, *numbers: str) -> DataFrame:
     line = F.format_string("| %s |\n", F.concat_ws(" | ", _table_cell(name), *numbers))
     in_order = F.sort_array(F.collect_list(F.struct("position", line.alias("line"))))
     lines = F.array_join(in_order["line"], "").alias(f"{name}_lines")
-    return table.groupBy(*OWNER_MONTH).agg(lines)
+    # The lines are far larger than the stored table suggests, so they must not be broadcast.
+    return table.groupBy(*OWNER_MONTH).agg(lines).hint("merge")
 
 
 def _table_cell(name: str) -> Column:

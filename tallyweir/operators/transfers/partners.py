@@ -17,6 +17,7 @@ from tallyweir.functions.money import cents
 from tallyweir.functions.times import day_number, epoch_micros
 from tallyweir.scaling.frames import look_up
 from tallyweir.scaling.ordered import OrderedGroups
+from tallyweir.scaling.places import sieve
 from tallyweir.scaling.workspace import materialise
 from tallyweir.schema import TXN_KEY
 
@@ -24,6 +25,7 @@ SPOT = ["owner_id", "cents", "day"]
 CELL = [*SPOT, "account"]
 LEG = [*CELL, "txn_id", "micros"]
 
+_BANDS = ["_amounts", "_days", "owner_id"]
 # When pairs are listed, a cell is dealt out in shards of about this many rows.
 _SHARD_ROWS = 64
 
@@ -59,25 +61,23 @@ def join_facing(
     Accounts are not compared. The right side must be spots or cells, not single transactions.
     """
     slack, window = rule.tolerance_cents, rule.window_days
-    amounts, days = 4 * slack + 1, 4 * window + 1
-    amount_bands = f"sequence((-cents - {slack}) div {amounts}, (-cents + {slack}) div {amounts})"
-    day_bands = f"sequence((day - {window}) div {days}, (day + {window}) div {days})"
-    probes = left.selectExpr("*", f"explode({amount_bands}) AS _amounts")
-    probes = probes.selectExpr("*", f"explode({day_bands}) AS _days")
-    targets = right.selectExpr(
-        "owner_id",
-        *also_on,
-        f"cents div {amounts} AS _amounts",
-        f"day div {days} AS _days",
-        "struct(*) AS other",
-    )
+    targets = right.selectExpr("owner_id", *also_on, *_own_bands(rule), "struct(*) AS other")
     return (
-        probes.join(targets, ["_amounts", "_days", "owner_id", *also_on])
+        _probes(left, rule)
+        .join(targets, [*_BANDS, *also_on])
         .where(f"abs(cents + other.cents) <= {slack} AND abs(day - other.day) <= {window}")
         .drop("_amounts", "_days")
     )
 
 
+def pairable(ledger: DataFrame, rule: PairingRule) -> DataFrame:
+    """The rows that may have a partner. Most outflows face no inflow, and are left out."""
+    legs, is_outflow = as_legs(ledger), F.col("cents") < -rule.tolerance_cents
+    inflows, outflows = legs.where(~is_outflow), legs.where(is_outflow)
+    faced = sieve(outflows.selectExpr("*", *_own_bands(rule)), _probes(inflows, rule), _BANDS)
+    return inflows.select(*ledger.columns).union(faced.select(*ledger.columns))
+
+
 def account_range() -> list[Column]:
     """Aggregates: the first and last account by name.
 
@@ -164,6 +164,24 @@ def partner_pairs(legs: DataFrame, among: DataFrame, rule: PairingRule) -> DataF
     return asks.join(offers.hint("merge"), [*CELL, "shard"]).select("owner_id", "leg", "partner")
 
 
+def _band_widths(rule: PairingRule) -> tuple[int, int]:
+    return 4 * rule.tolerance_cents + 1, 4 * rule.window_days + 1
+
+
+def _own_bands(rule: PairingRule) -> list[str]:
+    amounts, days = _band_widths(rule)
+    return [f"cents div {amounts} AS _amounts", f"day div {days} AS _days"]
+
+
+def _probes(legs: DataFrame, rule: PairingRule) -> DataFrame:
+    """Each leg once for every pair of bands in which a partner could lie."""
+    slack, window, (amounts, days) = rule.tolerance_cents, rule.window_days, _band_widths(rule)
+    amount_bands = f"sequence((-cents - {slack}) div {amounts}, (-cents + {slack}) div {amounts})"
+    day_bands = f"sequence((day - {window}) div {days}, (day + {window}) div {days})"
+    probes = legs.selectExpr("*", f"explode({amount_bands}) AS _amounts")
+    return probes.selectExpr("*", f"explode({day_bands}) AS _days")
+
+
 def _facing_accounts(legs: DataFrame, rule: PairingRule) -> DataFrame:
     """Per spot, the `account_range` over all the spots that it faces."""
     spots = legs.groupBy(*SPOT).agg(*account_range())

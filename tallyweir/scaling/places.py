@@ -83,3 +83,18 @@ class RowSet:
     def omit(self, rows: DataFrame) -> DataFrame:
         """The rows whose places are not in the set."""
         return self.mark(rows, "_in_set").where("NOT _in_set").drop("_in_set")
+
+
+def fetch(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """`chosen`, a subset of `rows`. If they have places, only the deciding columns are shuffled."""
+    return RowSet.stored(chosen).keep(rows) if place_columns(rows) else chosen
+
+
+def sieve(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose `keys` occur in `others`, and a few more: only short hashes are compared."""
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    wanted = others.select(digest.alias("_digest")).distinct()
+    # Spark would size the hashes by the compressed files they come from, and broadcast millions.
+    wanted = wanted.select(F.hash("_digest").alias("_slot")).hint("merge")
+    hits = rows.withColumn("_slot", F.hash(digest)).join(wanted, "_slot", "left_semi")
+    return fetch(rows, hits.drop("_slot"))

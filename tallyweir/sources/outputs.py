@@ -19,7 +19,8 @@ _WRITE_OPTIONS = {
         "escape": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
-    }
+    },
+    "parquet": {"compression": "zstd"},
 }
 # With a null marker that never occurs, a bare empty cell is null and a quoted one stays empty.
 _READ_OPTIONS = {"csv": {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}}
@@ -76,13 +77,16 @@ class MonthlyOutput:
         order: Sequence[str],
         months: Iterable[str] = (),
         subfolders: Sequence[str] = (),
+        regroup: bool = True,
     ) -> None:
         """Replace the months in `rows`. Any of `months` that has no rows is replaced by nothing.
 
         Files are sorted by `order`, and `subfolders` names columns that divide a month further.
+        Without `regroup` nothing is shuffled, and each task writes a file for each of its months.
         """
         options = _WRITE_OPTIONS.get(self._format, {})
-        arranged = rows.hint("rebalance", "month").sortWithinPartitions("month", *order)
+        arranged = rows.hint("rebalance", "month") if regroup else rows
+        arranged = arranged.sortWithinPartitions("month", *order)
         writer = arranged.write.format(self._format).partitionBy("month", *subfolders)
         edition = Folder(self._spark, self._editions.write(writer.options(**options)).path)
         covered = {f"month={month}" for month in months}

@@ -4,16 +4,19 @@ import re
 import shutil
 from contextlib import redirect_stdout
 from io import StringIO
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallyweir.jobs import load
+from tallyweir.jobs import load, maintenance, reporting
+from tallyweir.operators.transfers import pairing
+from tallyweir.operators.transfers.partners import PairingRule, pairable
 from tallyweir.scaling import places
 from tallyweir.settings import Settings
 from tallyweir.sources.ledger import Ledger
-from tests.support import bank
+from tests.support import bank, by_hand
 from tests.support.data import column_by, frame, session_settings, txn
 
 
@@ -106,3 +109,32 @@ def test_a_row_set_finds_its_rows_across_blocks_and_files(
     chosen = places.RowSet.stored(numbers.where("id % 7 = 0 AND id >= 3500"))
     assert sorted(row.id for row in chosen.keep(numbers).collect()) == list(range(3500, 20_000, 7))
     assert chosen.omit(numbers).count() == 20_000 - len(range(3500, 20_000, 7))
+
+
+def test_pairing_and_reissuing_move_no_row_or_report_needlessly(ledger, moved, tmp_path):
+    assert {row.txn_id for row in maintenance.pair_transfers(ledger).collect()} == {"out", "in"}
+    assert not moved.shuffles_of("txn_id", "cents")
+    moved.forget()
+    reports = reporting.reissue_reports(ledger.read(), f"{tmp_path}/reports")
+    assert column_by(reports, "month", "net") == {"2025-07": 0, "2025-08": -70}
+    assert not moved.shuffles_of("txn_id") + moved.shuffles_of("report")
+    assert not moved.shuffles_of("position", "total")
+
+
+@pytest.mark.parametrize(("window", "slack"), [(0, 0), (3, 1), (1, 4)])
+def test_leaving_out_unfaced_outflows_loses_no_pair(spark, window, slack):
+    random, rule = Random(7), PairingRule(window, slack * by_hand.CENT)
+    rows = [
+        txn(
+            str(number),
+            random.choice(["1969-12-28", "1969-12-31", "1970-01-01", "1970-01-13", "1970-01-14"]),
+            f"{random.randint(-120, 30) / 100:.2f}",
+            random.choice("AB"),
+            internal_transfer=None,
+        )
+        for number in range(400)
+    ]
+    kept = pairable(frame(spark, rows), rule)
+    assert kept.count() < len(rows)
+    flagged = pairing.flag_pairs(kept, rule).where("newly_flagged")
+    assert flagged.count() == len(by_hand.newly_paired(rows, window, slack)) > 0
