@@ -14,6 +14,7 @@ from tallyweir.operators.periods import months_in, months_near, with_month
 from tallyweir.operators.recurring import OWNER_MERCHANT, RECURRING_MONTH_HITS, merchant_month_hits
 from tallyweir.operators.transfers.pairing import flag_pairs
 from tallyweir.operators.transfers.partners import PairingRule, pairable
+from tallyweir.scaling.frames import sharing_keys
 from tallyweir.scaling.places import PLACE, RowSet, place_columns
 from tallyweir.scaling.workspace import as_table
 from tallyweir.schema import LEDGER, TXN_KEY
@@ -37,10 +38,9 @@ def raised_flags(
     """
     near = recent = stored
     if settled:
-        gaining = as_table(added.select(*OWNER_MERCHANT).distinct())
+        stored = sharing_keys(stored, added, ["owner_id"])
         near = stored.where(F.col("month").isin(months_near(added, pairing.window_days)))
-        near = near.join(gaining, "owner_id", "left_semi")
-        recent = stored.join(gaining, OWNER_MERCHANT, "left_semi")
+        recent = sharing_keys(stored, added, OWNER_MERCHANT)
     legs = _together(near, added, PAIRING_COLUMNS).where(is_real())
     paired = flag_pairs(pairable(legs, pairing), pairing).where("newly_flagged")
 

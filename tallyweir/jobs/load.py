@@ -11,14 +11,13 @@ from tallyweir.functions.text import TransferWording
 from tallyweir.functions.times import time_literal
 from tallyweir.jobs.flags import raised_flags, store_flagged
 from tallyweir.jobs.maintenance import count_transfers
-from tallyweir.operators.dedupe import new_transactions
+from tallyweir.operators.dedupe import new_transactions, possible_repeats
 from tallyweir.operators.enrich import as_ledger_rows, identify
 from tallyweir.operators.exports.files import is_export
 from tallyweir.operators.exports.outcomes import file_outcomes, read_records
 from tallyweir.operators.recurring import recurrence_cutoff
 from tallyweir.operators.rules import RuleSet
 from tallyweir.operators.transfers.partners import PairingRule
-from tallyweir.scaling.frames import sharing_keys
 from tallyweir.scaling.places import with_places
 from tallyweir.scaling.workspace import as_table, run_together
 from tallyweir.settings import Settings
@@ -110,8 +109,9 @@ def append_staged(
     wording: TransferWording = TransferWording(),
 ) -> DataFrame:
     """Add the typed rows that the ledger does not hold yet, without pairing, and return them."""
-    known = sharing_keys(ledger.read(), staged, ["owner_id"])
-    fresh = as_table(new_transactions(identify(staged), known, ["row_id"]))
+    identified = identify(staged)
+    known = possible_repeats(ledger.read_placed(), identified)
+    fresh = as_table(new_transactions(identified, known, ["row_id"]))
     added = ledger.append(as_ledger_rows(fresh, rules, time_literal(now), wording))
     ledger.compact(FOLDERS_PER_PARTITION)
     logger.info("Appended %d new rows", added.count())
@@ -128,7 +128,7 @@ def _load(
     """
     stored, records = ledger.read_placed(), as_table(read_records(exports, settings.profiles))
     rows = as_ledger_rows(identify(records), settings.rules, time_literal(now), settings.wording)
-    known = sharing_keys(stored, records, ["owner_id"])
+    known = possible_repeats(stored, identify(records))
     added = as_table(new_transactions(rows.drop("file"), known, _DELIVERY_ORDER))
     added = with_places(added)
     label, settled = _label_load(ledger, settings.pairing, now)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.text import or_empty
 from tallyweir.operators.enrich import identify, is_valid
-from tallyweir.scaling.frames import first_rows
+from tallyweir.scaling.frames import first_rows, sharing_keys
+from tallyweir.scaling.places import fetch, sieve
 from tallyweir.schema import TXN_KEY
 
 
@@ -20,6 +21,12 @@ def new_transactions(identified: DataFrame, ledger: DataFrame, order: Sequence[s
     return first_rows(identified, TXN_KEY, order).join(ledger, TXN_KEY, "left_anti")
 
 
+def possible_repeats(ledger: DataFrame, identified: DataFrame) -> DataFrame:
+    """The ledger rows that a delivery may repeat. The ids of the others are never shuffled."""
+    of_owners = sharing_keys(ledger, identified, ["owner_id"])
+    return fetch(ledger, sieve(of_owners, identified, TXN_KEY))
+
+
 def first_copies(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each delivered transaction's first copy, its number of copies, and whether it is stored."""
     firsts = (

@@ -17,7 +17,7 @@ from tallyweir.functions.money import cents
 from tallyweir.functions.times import day_number, epoch_micros
 from tallyweir.scaling.frames import look_up
 from tallyweir.scaling.ordered import OrderedGroups
-from tallyweir.scaling.places import sieve
+from tallyweir.scaling.places import fetch, sieve
 from tallyweir.scaling.workspace import materialise
 from tallyweir.schema import TXN_KEY
 
@@ -75,7 +75,7 @@ def pairable(ledger: DataFrame, rule: PairingRule) -> DataFrame:
     legs, is_outflow = as_legs(ledger), F.col("cents") < -rule.tolerance_cents
     inflows, outflows = legs.where(~is_outflow), legs.where(is_outflow)
     faced = sieve(outflows.selectExpr("*", *_own_bands(rule)), _probes(inflows, rule), _BANDS)
-    return inflows.select(*ledger.columns).union(faced.select(*ledger.columns))
+    return fetch(ledger, inflows.select(*ledger.columns).union(faced.select(*ledger.columns)))
 
 
 def account_range() -> list[Column]:

@@ -97,4 +97,4 @@ def sieve(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Spark would size the hashes by the compressed files they come from, and broadcast millions.
     wanted = wanted.select(F.hash("_digest").alias("_slot")).hint("merge")
     hits = rows.withColumn("_slot", F.hash(digest)).join(wanted, "_slot", "left_semi")
-    return fetch(rows, hits.drop("_slot"))
+    return hits.drop("_slot")

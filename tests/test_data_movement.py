@@ -138,3 +138,16 @@ def test_leaving_out_unfaced_outflows_loses_no_pair(spark, window, slack):
     assert kept.count() < len(rows)
     flagged = pairing.flag_pairs(kept, rule).where("newly_flagged")
     assert flagged.count() == len(by_hand.newly_paired(rows, window, slack)) > 0
+
+
+def test_a_later_load_compares_ids_only_with_possible_repeats(load_file, monkeypatch):
+    def compare(rows, known, order, original=load.new_transactions):
+        compared.append(known.count())
+        return original(rows, known, order)
+
+    compared = []
+    header, repeated, _ = bank.CARD.splitlines()
+    load_file("1/summit_card/a.csv", bank.CARD)
+    monkeypatch.setattr(load, "new_transactions", compare)
+    assert load_file("1/summit_card/b.csv", f"{header}\n{repeated}\n9/8/2025,A,-1").new_rows == 1
+    assert compared == [1]
