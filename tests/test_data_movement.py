@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyweir.jobs import load, maintenance, reporting
+from tallyweir.operators.rules import RuleSet
 from tallyweir.operators.transfers import pairing
 from tallyweir.operators.transfers.partners import PairingRule, pairable
 from tallyweir.scaling import places
@@ -151,3 +152,10 @@ def test_a_later_load_compares_ids_only_with_possible_repeats(load_file, monkeyp
     monkeypatch.setattr(load, "new_transactions", compare)
     assert load_file("1/summit_card/b.csv", f"{header}\n{repeated}\n9/8/2025,A,-1").new_rows == 1
     assert compared == [1]
+
+
+def test_rows_are_not_shuffled_to_look_up_no_rules(spark, moved):
+    rows = frame(spark, [txn("a", "2025-08-01", "-5", merchant="GYM", category="Sport")])
+    categorised = RuleSet(spark).categorise(rows)
+    assert not moved.note(categorised).shuffles
+    assert column_by(categorised, "merchant", "category") == {"GYM": None}
