@@ -70,7 +70,7 @@ def store_flagged(ledger: Ledger, added: DataFrame, raised: DataFrame, label: st
         "recurring": F.expr("recurs OR recurring"),
     }
     changed = rows.where("is_new OR pairs OR recurs").withColumns(flags)
-    ledger.upsert(changed, label, F.col("is_new"))
+    ledger.upsert(changed, label, F.col("is_new"), regroup=False)
     ledger.compact(FOLDERS_PER_PARTITION)
 
 

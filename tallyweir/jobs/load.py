@@ -112,7 +112,7 @@ def append_staged(
     identified = identify(staged)
     known = possible_repeats(ledger.read_placed(), identified)
     fresh = as_table(new_transactions(identified, known, ["row_id"]))
-    added = ledger.append(as_ledger_rows(fresh, rules, time_literal(now), wording))
+    added = ledger.append(as_ledger_rows(fresh, rules, time_literal(now), wording), regroup=False)
     ledger.compact(FOLDERS_PER_PARTITION)
     logger.info("Appended %d new rows", added.count())
     return added

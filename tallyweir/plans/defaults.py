@@ -21,5 +21,5 @@ TRAINING_CUTOFF = datetime(2025, 6, 1)
 def working_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     """A stored copy of the input ledger, for a query to change."""
     ledger = Ledger(spark, scratch_folder(spark, "ledger"))
-    ledger.append(Tables(spark, data_dir).ledger())
+    ledger.append(Tables(spark, data_dir).ledger(), regroup=False)
     return ledger

@@ -80,19 +80,25 @@ class KeyedTable:
         """The labels of all finished changes, oldest first. Compaction is not a change."""
         return [run.label for run in self._runs.finished() if run.label != _SNAPSHOT]
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def append(self, rows: DataFrame, label: str = "", regroup: bool = True) -> DataFrame:
         """As `upsert`, for rows whose keys the table does not hold yet."""
-        return self.upsert(rows, label, is_new=F.lit(True))
+        return self.upsert(rows, label, is_new=F.lit(True), regroup=regroup)
 
-    def upsert(self, rows: DataFrame, label: str = "", is_new: Column | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, label: str = "", is_new: Column | None = None, regroup: bool = True
+    ) -> DataFrame:
         """Add or replace rows by key, all or none, and return them as stored.
 
         Columns are matched by name. Marking the rows whose keys are known to be new makes reading
         cheaper. If the label was written before, nothing is written and the earlier rows are
         returned, which makes a replayed piece of work harmless.
+
+        Without `regroup` nothing is shuffled, and each task writes a file for each partition that
+        it has rows of. That suits rows which come straight from large files.
         """
+        is_new = F.lit(False) if is_new is None else is_new
         earlier = [run for run in self._runs.finished() if run.label == label] if label else []
-        runs = earlier or [self._write(rows, label, F.lit(False) if is_new is None else is_new)]
+        runs = earlier or [self._write(rows, label, is_new, regroup)]
         return self._scan(runs).select(*self._columns)
 
     def compact(self, beyond_folders: int = 1) -> None:
@@ -108,17 +114,19 @@ class KeyedTable:
         superseded = sorted(set(parts) - set(self._live(parts)))
         return [self._folder(part.run.path, part.kind, part.partition) for part in superseded]
 
-    def _write(self, rows: DataFrame, label: str, is_new: Column) -> Run:
+    def _write(self, rows: DataFrame, label: str, is_new: Column, regroup: bool = True) -> Run:
         amends = [
             F.when(is_new, None).otherwise(F.col(place)).alias(name)
             for place, name in zip(place_columns(rows), _AMENDS)
         ]
         kind = F.when(is_new, "added").otherwise("amended" if amends else "replaced").alias("kind")
         folders = ["kind", *self._partition]
-        arranged = rows.select(*self._columns, *amends, kind).hint("rebalance", *folders)
+        arranged = rows.select(*self._columns, *amends, kind)
+        if regroup:
+            arranged = arranged.hint("rebalance", *folders)
         # Sorting by the leading key lets a filter on it skip most of each file.
         writer = arranged.sortWithinPartitions(*folders, self._key[0]).write.format("parquet")
-        return self._runs.write(writer.partitionBy(*folders), label)
+        return self._runs.write(writer.option("compression", "zstd").partitionBy(*folders), label)
 
     def _folder(self, run: str, kind: str, partition: str) -> str:
         return "/".join([run, f"kind={kind}", *(f"{name}={partition}" for name in self._partition)])

@@ -18,6 +18,8 @@ class Ledger(KeyedTable):
         super().__init__(spark, f"{folder}/transactions", columns, TXN_KEY, partition="month")
         self.folder = folder
 
-    def upsert(self, rows: DataFrame, label: str = "", is_new: Column | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, label: str = "", is_new: Column | None = None, regroup: bool = True
+    ) -> DataFrame:
         """Add or replace transactions, filing each under the month of its `posted_at`."""
-        return super().upsert(rows.withColumn("month", month_label()), label, is_new)
+        return super().upsert(rows.withColumn("month", month_label()), label, is_new, regroup)

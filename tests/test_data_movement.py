@@ -14,6 +14,7 @@ from tallyweir.jobs import load, maintenance, reporting
 from tallyweir.operators.rules import RuleSet
 from tallyweir.operators.transfers import pairing
 from tallyweir.operators.transfers.partners import PairingRule, pairable
+from tallyweir.plans.defaults import working_ledger
 from tallyweir.scaling import places
 from tallyweir.settings import Settings
 from tallyweir.sources.ledger import Ledger
@@ -159,3 +160,10 @@ def test_rows_are_not_shuffled_to_look_up_no_rules(spark, moved):
     categorised = RuleSet(spark).categorise(rows)
     assert not moved.note(categorised).shuffles
     assert column_by(categorised, "merchant", "category") == {"GYM": None}
+
+
+def test_copies_and_loads_are_written_without_regrouping(spark, odd, load_file, moved):
+    assert working_ledger(spark, odd.folder).read().count() == len(odd.rows("ledger_txns"))
+    assert not moved.shuffles
+    assert load_file("7/summit_card/a.csv", bank.CARD).new_rows == 2
+    assert not moved.shuffles_of("txn_id", "kind")
