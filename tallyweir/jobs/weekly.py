@@ -10,12 +10,12 @@ from tallyweir.functions.predicates import is_real
 from tallyweir.functions.text import TransferWording
 from tallyweir.functions.times import DAY_MICROS, EPOCH, epoch_micros, time_literal
 from tallyweir.jobs.flags import PAIRING_COLUMNS, store_flagged
-from tallyweir.operators.dedupe import new_transactions
+from tallyweir.operators.dedupe import new_transactions, possible_repeats
 from tallyweir.operators.enrich import as_ledger_rows, identify
 from tallyweir.operators.periods import months_near, with_month
 from tallyweir.operators.rules import RuleSet
 from tallyweir.operators.transfers.pairing import flag_pairs_in_steps
-from tallyweir.operators.transfers.partners import PairingRule
+from tallyweir.operators.transfers.partners import PairingRule, pairable
 from tallyweir.scaling.frames import sharing_keys
 from tallyweir.scaling.places import PLACE, with_places
 from tallyweir.scaling.workspace import as_table
@@ -82,16 +82,17 @@ def _due_rows(rows: DataFrame, ledger: Ledger, until: datetime) -> DataFrame:
 
 def _do_runs(steps: list[int], rows: DataFrame, ledger: Ledger, pairing: PairingRule) -> None:
     stored, delivered = ledger.read_placed(), rows.where(F.col("step").isin(steps))
-    known = sharing_keys(stored, delivered, ["owner_id"])
+    known = possible_repeats(stored, delivered)
     added = as_table(with_month(new_transactions(delivered, known, ["step", "row_id"])))
     added = with_places(added)
 
     # After a run with the same rule, every new pair includes a new row.
     kind = f"{_LABEL}{pairing.window_days}_{pairing.tolerance_cents}_"
     if any(label.startswith(kind) for label in ledger.labels()[-1:]):
-        stored = known.where(F.col("month").isin(months_near(added, pairing.window_days)))
+        stored = sharing_keys(stored, delivered, ["owner_id"])
+        stored = stored.where(F.col("month").isin(months_near(added, pairing.window_days)))
     legs = stored.selectExpr(*PAIRING_COLUMNS, *PLACE, f"bigint({steps[0]}) AS step")
-    legs = legs.union(added.select(*legs.columns)).where(is_real())
+    legs = pairable(legs.union(added.select(*legs.columns)).where(is_real()), pairing)
     paired = flag_pairs_in_steps(legs, pairing).where("flagged_in IS NOT NULL")
     paired = as_table(paired.select("owner_id", "month", *PLACE, "flagged_in"))
     paired = paired.withColumn("flag", F.lit("internal_transfer"))

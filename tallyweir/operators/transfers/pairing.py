@@ -51,7 +51,8 @@ def flag_pairs_in_steps(ledger: DataFrame, rule: PairingRule = PairingRule()) ->
     Adds `flagged_in`, the step in which a row is paired, or null. Two partners meet in the later
     of their steps, unless one was flagged before. Starting from "none was", each pass settles at
     least one more step, and often several. The passes touch only cells that have a partner, so
-    the ledger is not read again for every step.
+    the ledger is not read again for every step. Cells compress so well that Spark would take
+    millions for a small table and collect them in every pass, so their joins ask for a shuffle.
     """
     legs = as_legs(ledger)
     node = [*CELL, "step"]
@@ -61,7 +62,7 @@ def flag_pairs_in_steps(ledger: DataFrame, rule: PairingRule = PairingRule()) ->
         spots = cells.groupBy(*SPOT, "step", "flagged_in").agg(*account_range())
         meeting = "if(other.flagged_in < step, NULL, greatest(step, other.step))"
         revised = as_table(
-            join_facing(cells, spots, rule)
+            join_facing(cells, spots.hint("merge"), rule)
             .where(_IN_OTHER_ACCOUNT)
             .groupBy(*node, F.col("flagged_in").alias("assumed"))
             .agg(F.expr(f"bigint(min({meeting})) AS flagged_in"))
@@ -70,7 +71,7 @@ def flag_pairs_in_steps(ledger: DataFrame, rule: PairingRule = PairingRule()) ->
         if revised.where("NOT assumed <=> flagged_in").isEmpty():
             break
     return (
-        look_up(legs, cells, node)
+        look_up(legs, cells.hint("merge"), node)
         .withColumn("flagged_in", F.when(is_real(), F.col("flagged_in")))
         .withColumn("internal_transfer", F.expr("flagged_in IS NOT NULL OR internal_transfer"))
         .drop(*_LEG_NUMBERS)

@@ -167,3 +167,11 @@ def test_copies_and_loads_are_written_without_regrouping(spark, odd, load_file,
     assert not moved.shuffles
     assert load_file("7/summit_card/a.csv", bank.CARD).new_rows == 2
     assert not moved.shuffles_of("txn_id", "kind")
+
+
+def test_pairing_in_steps_broadcasts_no_cells(spark, ledger, moved):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        paired = pairing.flag_pairs_in_steps(ledger.read().withColumn("step", F.month("posted_at")))
+        moved.note(paired)
+    assert moved.shuffles and not moved.broadcasts
+    assert column_by(paired, "txn_id", "flagged_in") == {"out": 8, "in": 8, "alone": None}
