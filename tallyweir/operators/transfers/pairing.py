@@ -86,12 +86,12 @@ def sweep_settings(
     """What `flag_pairs` would flag under each combination of window and tolerance.
 
     Per tolerance, one join finds how many days away a cell's closest partner is, which decides
-    all the windows.
+    all the windows. Rows that are out of reach even of the widest setting are left out first.
     """
-    legs = as_legs(ledger.where(is_real()))
-    cells = legs.groupBy(*CELL).agg(F.count("*").alias("n"), F.sum(F.abs("amount")).alias("amount"))
     slacks = {value: PairingRule(tolerance=value).tolerance_cents for value in tolerances}
-    reached = days_to_partners(cells, sorted(set(slacks.values())), max(windows))
+    legs = _roughly_partnered(as_legs(ledger.where(is_real())), max(slacks.values()), max(windows))
+    cells = legs.groupBy(*CELL).agg(F.count("*").alias("n"), F.sum(F.abs("amount")).alias("amount"))
+    reached = days_to_partners(as_table(cells), sorted(set(slacks.values())), max(windows))
     columns = {"window_days": "int", "amount_tolerance": MONEY, "tolerance_cents": "bigint"}
     settings = [
         {"window_days": window, "amount_tolerance": str(tolerance), "tolerance_cents": slack}
@@ -140,7 +140,24 @@ def days_to_partners(cells: DataFrame, slacks: Sequence[int], window: int) -> Da
     probes = probes.selectExpr("*", f"explode({period}) AS days")
     partners = "filter(offers, o -> o.account != account AND abs(o.cents + cents) <= slack)"
     return (
-        look_up(probes, tiles, _TILE, "inner")
+        look_up(probes, tiles.hint("merge"), _TILE, "inner")
         .groupBy(*cells.columns)
         .agg(F.expr(f"min(array_min(transform({partners}, o -> abs(o.day - day)))) AS days_away"))
     )
+
+
+def _roughly_partnered(legs: DataFrame, slack: int, window: int) -> DataFrame:
+    """All legs with a partner within `slack` cents and `window` days, and some that come close.
+
+    Counted in units of that size, partners are at most one unit apart, however wide the setting.
+    """
+    rough = legs.selectExpr(
+        "owner_id",
+        "account",
+        "amount",
+        "struct(cents, day) AS exact",
+        f"cents div {max(slack, 1)} AS cents",
+        f"day div {max(window, 1)} AS day",
+    )
+    marked = mark_partnered(rough, rough, PairingRule(window_days=1, tolerance=Decimal("0.01")))
+    return marked.where("has_partner").select("owner_id", "account", "amount", "exact.*")

@@ -175,3 +175,17 @@ def test_pairing_in_steps_broadcasts_no_cells(spark, ledger, moved):
         moved.note(paired)
     assert moved.shuffles and not moved.broadcasts
     assert column_by(paired, "txn_id", "flagged_in") == {"out": 8, "in": 8, "alone": None}
+
+
+def test_the_sweep_tries_its_settings_only_on_rows_within_reach(spark, monkeypatch):
+    def measure(cells, slacks, window, original=pairing.days_to_partners):
+        tried.extend(row.cents for row in cells.collect())
+        return original(cells, slacks, window)
+
+    tried = []
+    monkeypatch.setattr(pairing, "days_to_partners", measure)
+    at_the_limit = [txn("a", "2025-08-01", "-10.49"), txn("b", "2025-08-15", "9.99", "Card")]
+    beyond = [txn("c", "2025-08-01", "-70"), txn("d", "2025-11-01", "10.49", "Card")]
+    sweep = pairing.sweep_settings(frame(spark, at_the_limit + beyond))
+    assert column_by(sweep.where("flagged_rows > 0"), "window_days", "flagged_rows") == {14: 2}
+    assert sorted(tried) == [-1049, 999]
