@@ -18,7 +18,7 @@ from tallyweir.operators.exports.outcomes import file_outcomes, read_records
 from tallyweir.operators.recurring import recurrence_cutoff
 from tallyweir.operators.rules import RuleSet
 from tallyweir.operators.transfers.partners import PairingRule
-from tallyweir.scaling.places import with_places
+from tallyweir.scaling.places import PLACE, fetch, with_places
 from tallyweir.scaling.workspace import as_table, run_together
 from tallyweir.settings import Settings
 from tallyweir.sources.export_folder import RawFolder
@@ -127,9 +127,10 @@ def _load(
     a stop either does the whole load or finds nothing but duplicates.
     """
     stored, records = ledger.read_placed(), as_table(read_records(exports, settings.profiles))
-    rows = as_ledger_rows(identify(records), settings.rules, time_literal(now), settings.wording)
-    known = possible_repeats(stored, identify(records))
-    added = as_table(new_transactions(rows.drop("file"), known, _DELIVERY_ORDER))
+    identified = identify(with_places(records)).drop("file")
+    known = possible_repeats(stored, identified)
+    fresh = fetch(identified, new_transactions(identified, known, _DELIVERY_ORDER)).drop(*PLACE)
+    added = as_table(as_ledger_rows(fresh, settings.rules, time_literal(now), settings.wording))
     added = with_places(added)
     label, settled = _label_load(ledger, settings.pairing, now)
     raised = raised_flags(stored, added, settings.pairing, now, settled)

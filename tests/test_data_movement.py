@@ -189,3 +189,11 @@ def test_the_sweep_tries_its_settings_only_on_rows_within_reach(spark, monkeypat
     sweep = pairing.sweep_settings(frame(spark, at_the_limit + beyond))
     assert column_by(sweep.where("flagged_rows > 0"), "window_days", "flagged_rows") == {14: 2}
     assert sorted(tried) == [-1049, 999]
+
+
+def test_copies_are_told_apart_without_shuffling_their_text(load_file, moved):
+    twice = bank.CARD + bank.CARD.splitlines()[1]
+    outcome = load_file("7/summit_card/a.csv", twice).outcomes.first()
+    assert (outcome.valid_rows, outcome.new_rows) == (3, 2)
+    assert len(moved.shuffles_of("txn_id", "description_raw")) <= 1
+    assert not moved.shuffles_of("txn_id", "category")
